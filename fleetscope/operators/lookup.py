@@ -30,6 +30,20 @@ def lookup_types(clean: DataFrame, exclusions: DataFrame | None = None) -> DataF
     return types.join(excluded, F.upper(types["aircraft_type"]) == excluded["_excluded"], "left_anti")
 
 
+def source_types(patch: DataFrame, json_names: DataFrame, feed: DataFrame, pages: DataFrame,
+                 exclusions: DataFrame | None = None) -> DataFrame:
+    """Every designator some name source knows, minus the exclusion list.
+
+    A type outside this set has no name and so no year, exactly like a type
+    missing from the lookup result, so resolving this set gives every fleet
+    type its lookup result without first scanning the fleet. Its size is
+    bounded by the source tables, not by the fleet.
+    """
+    keys = (patch.select("aircraft_type").unionByName(json_names.select("aircraft_type"))
+            .unionByName(feed.select("aircraft_type")).unionByName(pages.select("aircraft_type")))
+    return lookup_types(keys, exclusions)
+
+
 def clean_patch(patches: DataFrame) -> DataFrame:
     """The manual patch with trimmed keys and names, keeping the first entry (lowest row_id) per type."""
     t = strip_ws("aircraft_type")

@@ -346,3 +346,73 @@ def score_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster of each submitted airline profile, from the stored scaler and classifier."""
     w = _w(spark, tables_dir)
     return segment.score_profiles(w.tables.airline_profiles, w.scaler, w.training_points, w.knn_k)
+
+
+# --- jobs with sinks ----------------------------------------------------------------------
+
+def export_modernity_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the four report CSVs to a fresh folder and return the rows each file got."""
+    from fleetscope.plans import jobs
+
+    return jobs.export_modernity_reports(_w(spark, tables_dir), jobs.run_dir(spark, "reports"))
+
+
+def fleet_table_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the enriched fleet as the typed reporting table and return it as stored."""
+    from fleetscope.plans import jobs
+
+    return jobs.save_fleet_table(_w(spark, tables_dir).enriched, jobs.run_dir(spark, "fleet-table"))
+
+
+def year_cache_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge this run's new entry years into the year cache and return the new snapshot."""
+    from fleetscope.plans import jobs
+
+    return jobs.upsert_year_cache(_w(spark, tables_dir), jobs.run_dir(spark, "year-cache"))
+
+
+def segmentation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The elbow curve, accuracy and confusion matrix record, written as JSON and read back."""
+    from fleetscope.plans import jobs
+
+    w = _w(spark, tables_dir)
+    record = jobs.segmentation_record(w.elbow, w.accuracy, w.confusion)
+    return jobs.write_segmentation_metrics(record, jobs.run_dir(spark, "metrics"))
+
+
+def segment_airlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole segmentation job, every artefact saved; returns the saved clusters table."""
+    from fleetscope.plans import jobs
+
+    return jobs.segment_airlines(_w(spark, tables_dir), jobs.run_dir(spark, "segments"))
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+def clean_fleet_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the fleet rows as a stream into a fresh table and return the table once all rows are in."""
+    from fleetscope.plans import jobs
+    from fleetscope.sources.tables import table_path
+    from fleetscope.streaming import fleet_stream
+
+    run = jobs.run_dir(spark, "clean-stream")
+    rows = fleet_stream.read_fleet_stream(spark, table_path(tables_dir, "fleet_rows"))
+    q = fleet_stream.start_clean_fleet_stream(rows, f"{run}/table", f"{run}/checkpoint")
+    q.awaitTermination()
+    return fleet_stream.read_clean_fleet_table(spark, f"{run}/table")
+
+
+def modernity_by_airline_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-airline modernity counts kept by a stream over the fleet rows, read once all rows are in."""
+    from fleetscope.plans import jobs
+    from fleetscope.sources.tables import table_path
+    from fleetscope.streaming import fleet_stream
+
+    w = _w(spark, tables_dir)
+    run = jobs.run_dir(spark, "airline-stream")
+    rows = fleet_stream.read_fleet_stream(spark, table_path(tables_dir, "fleet_rows"))
+    catalog = segment._checkpointed(w.catalog)
+    q = fleet_stream.start_airline_report_stream(rows, catalog, w.region_map, f"{run}/table",
+                                                 f"{run}/checkpoint", w.as_of_year)
+    q.awaitTermination()
+    return fleet_stream.read_airline_report_table(spark, f"{run}/table")

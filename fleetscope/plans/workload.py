@@ -102,6 +102,14 @@ class FleetWorkload:
     def resolved(self) -> DataFrame:
         return lookup.type_entry_years(self.resolution)
 
+    @cached_property
+    def catalog(self) -> DataFrame:
+        """Lookup result for every designator the sources know; independent of the fleet."""
+        types = lookup.source_types(self.patch, self.json_names, self.feed_names, self.page_names,
+                                    self.tables.type_exclusions)
+        names = lookup.type_model_names(types, self.patch, self.json_names, self.feed_names, self.page_names)
+        return lookup.type_entry_years(lookup.resolve_types(names, self.tables.year_cache, self.tables.api_responses))
+
     @cached_property
     def year_cache_snapshot(self) -> DataFrame:
         return lookup.year_cache_upsert(self.tables.year_cache, self.resolved)
@@ -117,7 +125,7 @@ class FleetWorkload:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrich.enrich_fleet(self.clean, self.resolved, self.region_map)
+        return enrich.enrich_fleet(self.clean, self.catalog, self.region_map)
 
     # --- report views ---------------------------------------------------------
     @cached_property
@@ -163,7 +171,7 @@ class FleetWorkload:
 
     @cached_property
     def profile(self) -> DataFrame:
-        return quality.type_profile(self.inventory, self.enriched, self.resolved)
+        return quality.type_profile(self.inventory, self.enriched, self.catalog)
 
     @cached_property
     def triage(self) -> DataFrame:
