@@ -162,3 +162,44 @@ def clean_fleet(raw: DataFrame, now: _dt.datetime | Column | None = None,
     """Scraped rows -> clean fleet: canonical columns, tidy text, no blank keys, no duplicates."""
     tidy = drop_blank_keys(tidy_fleet_rows(conform_columns(raw, synonyms, forced)))
     return stamp_cleaned_at(dedup_fleet(tidy), now).select(*CLEAN_COLUMNS)
+
+
+# The clean fleet in DuckDB SQL (without cleaned_at), the shared start of the
+# reference queries below. The white-space class matches Java's Unicode \s.
+CLEAN_FLEET_SQL_CTE = r"""
+collapsed AS (
+  SELECT row_id,
+    trim(regexp_replace(operator, '[\s\pZ\x{0b}\x{85}]+', ' ', 'g')) AS airline_name,
+    trim(regexp_replace(nation, '[\s\pZ\x{0b}\x{85}]+', ' ', 'g')) AS country,
+    trim(regexp_replace(aircraft, '[\s\pZ\x{0b}\x{85}]+', ' ', 'g')) AS aircraft_type,
+    trim(regexp_replace(tail_number, '[\s\pZ\x{0b}\x{85}]+', ' ', 'g')) AS registration,
+    trim(regexp_replace(serial, '[\s\pZ\x{0b}\x{85}]+', ' ', 'g')) AS msn,
+    regexp_replace(fleet_size, '^[\s\pZ\x{0b}\x{85}]+|[\s\pZ\x{0b}\x{85}]+$', '', 'g') AS fs
+  FROM fleet_rows
+),
+tidy AS (
+  SELECT row_id,
+    CASE WHEN airline_name IN ('', 'nan', 'NaN', 'None') THEN NULL ELSE airline_name END AS airline_name,
+    CASE WHEN country IN ('', 'nan', 'NaN', 'None') THEN NULL ELSE country END AS country,
+    CASE WHEN aircraft_type IN ('', 'nan', 'NaN', 'None') THEN NULL ELSE aircraft_type END AS aircraft_type,
+    CASE WHEN registration IN ('', 'nan', 'NaN', 'None') THEN NULL ELSE registration END AS registration,
+    CASE WHEN msn IN ('', 'nan', 'NaN', 'None') THEN NULL ELSE msn END AS msn,
+    CASE WHEN regexp_full_match(fs, '[+-]?([0-9]+(\.0*)?|\.0+)') THEN
+      CASE WHEN regexp_matches(regexp_extract(fs, '^[+-]?[0-9]*'), '[0-9]')
+           THEN TRY_CAST(regexp_extract(fs, '^[+-]?[0-9]*') AS INTEGER) ELSE 0 END
+    END AS total_fleet_size
+  FROM collapsed
+),
+clean AS (
+  SELECT * FROM tidy
+  WHERE airline_name IS NOT NULL AND aircraft_type IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY airline_name, registration IS NOT NULL, coalesce(registration, aircraft_type)
+    ORDER BY row_id) = 1
+)
+"""
+
+# Clean fleet rows without the processing time stamp.
+CLEAN_FLEET_ROWS_SQL = ("WITH " + CLEAN_FLEET_SQL_CTE +
+                        "SELECT row_id, airline_name, country, aircraft_type, registration, msn, total_fleet_size "
+                        "FROM clean")

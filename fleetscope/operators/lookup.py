@@ -299,3 +299,65 @@ def enrichment_stats(resolution: DataFrame) -> DataFrame:
         F.count_if(s == "wiki_lead").alias("wiki_lead_hits"),
         F.count_if(F.col("lookup_error")).alias("errors"),
     )
+
+
+# Reference SQL (DuckDB) for the lookup steps that need no payload parsing.
+def _with_clean(body: str) -> str:
+    from fleetscope.operators.clean import CLEAN_FLEET_SQL_CTE
+
+    return "WITH " + CLEAN_FLEET_SQL_CTE + body
+
+
+LOOKUP_TYPES_SQL = _with_clean(r"""
+SELECT DISTINCT t.aircraft_type FROM clean t
+WHERE NOT EXISTS (
+  SELECT 1 FROM type_exclusions e
+  WHERE upper(regexp_replace(e.aircraft_type, '^[\s\pZ\x{0b}\x{85}]+|[\s\pZ\x{0b}\x{85}]+$', '', 'g'))
+        = upper(t.aircraft_type))
+""")
+
+CLEAN_PATCH_SQL = r"""
+WITH p AS (
+  SELECT row_id,
+    regexp_replace(aircraft_type, '^[\s\pZ\x{0b}\x{85}]+|[\s\pZ\x{0b}\x{85}]+$', '', 'g') AS aircraft_type,
+    regexp_replace(model_name_manual, '^[\s\pZ\x{0b}\x{85}]+|[\s\pZ\x{0b}\x{85}]+$', '', 'g') AS model_name_manual
+  FROM type_patches
+)
+SELECT aircraft_type, arg_min(model_name_manual, row_id) AS model_name_manual
+FROM p
+WHERE aircraft_type IS NOT NULL AND aircraft_type <> '' AND model_name_manual IS NOT NULL
+  AND model_name_manual <> '' AND lower(model_name_manual) <> 'nan'
+GROUP BY aircraft_type
+"""
+
+AUTOGEN_PATCH_SQL = _with_clean(r"""
+, codes AS (
+  SELECT DISTINCT upper(regexp_replace(aircraft_type, '^[\s\pZ\x{0b}\x{85}]+|[\s\pZ\x{0b}\x{85}]+$', '', 'g')) AS c
+  FROM clean
+)
+SELECT c AS aircraft_type,
+  CASE WHEN starts_with(c, 'P28') THEN 'Piper PA-28'
+       WHEN starts_with(c, 'PA3') OR starts_with(c, 'P31') THEN 'Piper PA-31 Navajo'
+       WHEN starts_with(c, 'C4') THEN 'Cessna 400 series'
+       WHEN starts_with(c, 'BE') THEN 'Beechcraft aircraft'
+       WHEN starts_with(c, 'UH') THEN 'Bell helicopter'
+       WHEN c = 'MA60' THEN 'Xian MA60' END AS model_name_manual
+FROM codes
+WHERE starts_with(c, 'P28') OR starts_with(c, 'PA3') OR starts_with(c, 'P31') OR starts_with(c, 'C4')
+   OR starts_with(c, 'BE') OR starts_with(c, 'UH') OR c = 'MA60'
+""")
+
+MERGE_PATCHES_SQL = r"""
+WITH generated AS (""" + AUTOGEN_PATCH_SQL + r"""),
+stacked AS (
+  SELECT aircraft_type, model_name_manual, 0 AS p, CAST(0 AS BIGINT) AS o FROM generated
+  UNION ALL
+  SELECT regexp_replace(aircraft_type, '^[\s\pZ\x{0b}\x{85}]+|[\s\pZ\x{0b}\x{85}]+$', '', 'g'),
+         regexp_replace(model_name_manual, '^[\s\pZ\x{0b}\x{85}]+|[\s\pZ\x{0b}\x{85}]+$', '', 'g'),
+         1, row_id
+  FROM type_patches
+)
+SELECT aircraft_type, model_name_manual FROM stacked
+WHERE aircraft_type IS NOT NULL AND aircraft_type <> '' AND model_name_manual IS NOT NULL AND model_name_manual <> ''
+QUALIFY row_number() OVER (PARTITION BY aircraft_type ORDER BY p DESC, o DESC) = 1
+"""

@@ -225,3 +225,78 @@ def top_missing_types(triage: DataFrame, n: int = 60) -> DataFrame:
     return top_k(missing, [F.col("rows").desc(), F.col("aircraft_type").asc()], n).select(
         "rank", "aircraft_type", "rows", "guess_category", "suggested_action"
     )
+
+
+def fleet_quality_report(enriched: DataFrame, min_fleet: int = 5, n: int = 20) -> DataFrame:
+    """The full quality report of the enriched fleet as one long table.
+
+    Rows are (section, item, metric, value): the fleet's shape, year
+    coverage, airline volumes, the region distribution, the worst-covered
+    types and airlines, and type gaps. Each section is one aggregation; the
+    sections are stacked with a union.
+    """
+    def long(df: DataFrame, section: str, item, metrics: list[str]) -> DataFrame:
+        pairs = ", ".join(f"'{m}', cast({m} as double)" for m in metrics)
+        return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"),
+                         F.expr(f"stack({len(metrics)}, {pairs}) as (metric, value)"))
+
+    shape = enriched.agg(F.count("*").alias("rows")).withColumn("columns", F.lit(len(enriched.columns)))
+    cov = year_coverage(enriched)
+    vol = airline_volume_summary(enriched, min_fleet)
+    reg = region_distribution(enriched)
+    wt = worst_coverage_types(enriched, n)
+    wa = worst_coverage_airlines(enriched, 50, n)
+    gaps = type_year_gaps(enriched)
+    parts = [
+        long(shape, "shape", F.lit(None), ["rows", "columns"]),
+        long(cov, "year_coverage", F.lit(None), ["rows", "null_years", "numeric_years", "plausible_years",
+                                                  "null_share", "numeric_share", "plausible_share",
+                                                  "min_plausible", "max_plausible"]),
+        long(vol, "airline_volume", F.lit(None), ["airlines", "airlines_at_min", "min_fleet"]),
+        long(reg, "region_distribution", F.col("region"), ["rows", "share"]),
+        long(wt, "worst_types", F.col("aircraft_type"), ["rank", "rows", "with_year", "share_with_year"]),
+        long(wa, "worst_airlines", F.col("airline_name"), ["rank", "rows", "with_year", "share_with_year"]),
+        long(gaps, "type_gaps", F.lit(None), ["types", "types_with_gap"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def type_curation_round(clean: DataFrame, enriched: DataFrame, manual: DataFrame) -> DataFrame:
+    """One curation round as a long table: guess names, merge with the manual patch, fill, report.
+
+    Rows are (section, aircraft_type, metric, value): the fill's gain figures,
+    then each designator still lacking a name with its row count.
+    """
+    from fleetscope.operators.lookup import autogen_patch, merge_patches
+
+    merged = merge_patches(autogen_patch(clean), manual)
+    filled = fill_missing_names(enriched, merged)
+    gain = patch_gain(filled).select(
+        F.lit("gain").alias("section"), F.lit(None).cast("string").alias("aircraft_type"),
+        F.expr("stack(5, 'rows', rows, 'missing_before', missing_before, 'fillable', fillable, "
+               "'missing_after', missing_after, 'gain', gain) as (metric, value)"))
+    missing = still_missing_types(filled).select(
+        F.lit("still_missing").alias("section"), "aircraft_type", F.lit("rows").alias("metric"),
+        F.col("rows").alias("value"))
+    return gain.unionByName(missing)
+
+
+# Reference SQL (DuckDB) for the reports that depend on the clean fleet only.
+def _with_clean(body: str) -> str:
+    from fleetscope.operators.clean import CLEAN_FLEET_SQL_CTE
+
+    return "WITH " + CLEAN_FLEET_SQL_CTE + body
+
+
+TYPE_INVENTORY_SQL = _with_clean("""
+SELECT aircraft_type, count(*) AS rows,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, aircraft_type) AS INTEGER) AS rank
+FROM clean GROUP BY aircraft_type
+""")
+
+DISTINCT_COUNTRIES_SQL = _with_clean("""
+SELECT country, count(*) AS rows FROM clean WHERE country IS NOT NULL GROUP BY country
+""")

@@ -6,10 +6,11 @@ Design notes
   (4 means and 4 deviations), K-means centres (k x 4), per-cluster counts,
   the 4 x 4 covariance matrix, and histogram counts for the split. Every
   per-airline computation is a DataFrame job.
-* K-means uses MLlib; the starts run concurrently from a thread pool, and the
-  winner is polished with Lloyd steps written as DataFrame aggregations until
-  the partition is stable (every airline at its nearest centre, every centre
-  the mean of its members).
+* K-means runs all starts (and, for the elbow curve, all k) together: the
+  small airline table is replicated once per run and every k-means++ seeding
+  step and every Lloyd step is one aggregation over all runs. The winner is
+  polished until the partition is stable (every airline at its nearest
+  centre, every centre the mean of its members).
 * k-NN is exact without an all-pairs join. Training points are deduplicated
   by vector (keeping the k smallest names per vector, which is all a query can
   ever use), then searched on a multi-level grid: each query vector looks at
@@ -21,8 +22,8 @@ Design notes
 from __future__ import annotations
 
 import itertools
+import os
 import math
-from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 
 import numpy as np
@@ -73,18 +74,27 @@ def standardize(features: DataFrame, stats: dict[str, tuple[float, float]], key:
 
 
 def scaled_airline_features(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Standardised features of all scored airlines, and the scaler table used."""
-    feats = feature_matrix(scores)
-    stats = scaler_stats(feats)
+    """Standardised features of all scored airlines, and the scaler table used.
+
+    The feature table is materialised once, so the statistics pass and the
+    scaling pass do not both recompute the fleet aggregation.
+    """
+    feats = _checkpointed(feature_matrix(scores))
+    stats = _checkpointed(scaler_stats(feats))
     return standardize(feats, _stats_dict(stats)), stats
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise a small intermediate in the shared checkpoint folder, cutting its lineage."""
-    from fleetscope.session import checkpoint_root
+    """Materialise a small intermediate as a Parquet table in the shared checkpoint folder.
+
+    The table is computed once, written, and read back, which cuts its
+    lineage; a lost executor re-reads the files instead of recomputing.
+    """
+    from fleetscope.session import fresh_dir
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 # --- K-means ---------------------------------------------------------------
@@ -140,22 +150,104 @@ def polish_partition(z: DataFrame, centres: np.ndarray, max_steps: int = 100) ->
     return centres, _assign(z, centres)
 
 
-def _fit_kmeans(vectors: DataFrame, k: int, seed: int, max_iter: int):
-    from pyspark.ml.clustering import KMeans
+def _sq_dist_to(centre) -> Column:
+    """Squared distance from the row's z vector to an array-valued centre."""
+    out = None
+    for i, zc in enumerate(ZCOLS):
+        term = (F.col(zc) - centre[i]) * (F.col(zc) - centre[i])
+        out = term if out is None else out + term
+    return out
+
+
+def _uniform(seed: int, *parts) -> Column:
+    """A deterministic uniform draw in (0, 1) from a seeded hash of ``parts``."""
+    h = F.xxhash64(F.lit(seed), *parts)
+    return (F.abs(h % F.lit(1 << 52)) + F.lit(1)).cast("double") / F.lit(float((1 << 52) + 2))
 
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", initMode="k-means||").fit(vectors)
-    return model.summary.trainingCost, np.array(model.clusterCenters())
 
+def kmeans_multi(z: DataFrame, ks: list[int], starts: int = 10, seed: int = 42, max_iter: int = 100,
+                 tol: float = 1e-4, initial: dict[int, np.ndarray] | None = None) -> dict[int, tuple[float, np.ndarray]]:
+    """Best-of-``starts`` K-means for every k in ``ks``, all fits advancing together.
 
-def kmeans_best_of(z: DataFrame, k: int, starts: int = 10, seed: int = 42, max_iter: int = 100,
-                   parallelism: int = 4) -> tuple[float, np.ndarray]:
-    """Lowest-cost MLlib K-means fit among ``starts`` seeds (run concurrently)."""
-    from pyspark.ml.feature import VectorAssembler
+    Every (k, start) pair is a "run". The airline table is replicated once
+    per run (runs x airlines rows, a small multiple of a small table), so each
+    k-means++ seeding step and each Lloyd step is a single aggregation over
+    all runs. Centres travel in a tiny broadcast table keyed by run. Returns,
+    per k, the lowest within-cluster sum of squares and its centres.
 
-    vectors = VectorAssembler(inputCols=list(ZCOLS), outputCol="features").transform(z).select("features")
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, starts))) as pool:
-        fits = list(pool.map(lambda s: _fit_kmeans(vectors, k, seed + s, max_iter), range(starts)))
-    return min(fits, key=lambda t: t[0])
+    A run stops once no centre moves by more than ``tol``; with ``tol=0`` it
+    stops only at a fixed point. ``initial`` (k -> centres) skips seeding and
+    runs one refinement per k from the given centres.
+    """
+    spark = z.sparkSession
+    if initial is not None:
+        ks, starts = sorted(initial), 1
+    runs = [(r, k, s) for r, (k, s) in enumerate((k, s) for k in ks for s in range(starts))]
+    if not runs:
+        return {}
+    kmax = max(ks)
+    k_of = {r: k for r, k, _ in runs}
+    rep = z.select("airline_name", *ZCOLS).withColumn(
+        "_run", F.explode(F.array(*[F.lit(r) for r, _, _ in runs]))).persist()
+    vec = F.array(*[F.col(c) for c in ZCOLS])
+
+    def with_distances(df: DataFrame, centres: dict[int, list[list[float]]]) -> DataFrame:
+        # Centres travel as data in a tiny broadcast table keyed by run, so every
+        # step reuses the same generated code.
+        rows = [(r, [list(map(float, c)) for c in cs]) for r, cs in centres.items()]
+        table = F.broadcast(spark.createDataFrame(rows, "_run int, _centres array<array<double>>"))
+        d = df.join(table, "_run").withColumn("_dists", F.transform("_centres", _sq_dist_to))
+        d = d.withColumn("_d2", F.array_min("_dists"))
+        return d.withColumn("_cluster", (F.array_position("_dists", F.col("_d2")) - 1).cast("int"))
+
+    # k-means++ seeding: the first centre uniformly, then each next one with
+    # probability proportional to the squared distance to the chosen ones.
+    if initial is not None:
+        centres = {r: [list(map(float, c)) for c in initial[k]] for r, k, _ in runs}
+        kmax = 1
+    first = [] if initial is not None else rep.groupBy("_run").agg(F.min_by(vec, _uniform(seed, F.col("_run"), F.lit(0), F.col("airline_name")))
+                                    .alias("_c")).collect()
+    if initial is None:
+        centres = {row["_run"]: [list(row["_c"])] for row in first}
+    for step in range(1, kmax):
+        active = [r for r in centres if k_of[r] > step]
+        if not active:
+            break
+        d = with_distances(rep.where(F.col("_run").isin(active)), {r: centres[r] for r in active})
+        race = -F.log(_uniform(seed, F.col("_run"), F.lit(step), F.col("airline_name"))) / F.col("_d2")
+        picks = d.where(F.col("_d2") > 0).groupBy("_run").agg(F.min_by(vec, race).alias("_c")).collect()
+        got = {row["_run"]: list(row["_c"]) for row in picks}
+        for r in active:
+            centres[r].append(got.get(r, centres[r][0]))
+    # Lloyd steps for all unconverged runs at once.
+    cost: dict[int, float] = {}
+    iterations = 0
+    active = set(centres)
+    for _ in range(max_iter):
+        if not active:
+            break
+        iterations += 1
+        d = with_distances(rep.where(F.col("_run").isin(sorted(active))), {r: centres[r] for r in active})
+        stats = d.groupBy("_run", "_cluster").agg(
+            F.count("*").alias("_n"), F.sum("_d2").alias("_sse"), *[F.avg(c).alias(c) for c in ZCOLS]).collect()
+        new = {r: [list(c) for c in centres[r]] for r in active}
+        sse: dict[int, float] = {r: 0.0 for r in active}
+        for row in stats:
+            new[row["_run"]][row["_cluster"]] = [row[c] for c in ZCOLS]
+            sse[row["_run"]] += row["_sse"]
+        for r in list(active):
+            cost[r] = sse[r]
+            if np.max(np.abs(np.array(new[r]) - np.array(centres[r]))) <= max(tol, 1e-12):
+                active.discard(r)
+            centres[r] = new[r]
+    rep.unpersist()
+    if os.environ.get("FLEETSCOPE_TRACE"):
+        print(f"kmeans runs={len(runs)} iterations={iterations}", flush=True)
+    best: dict[int, tuple[float, np.ndarray]] = {}
+    for r, k, _ in runs:
+        if k not in best or cost[r] < best[k][0]:
+            best[k] = (cost[r], np.array(centres[r]))
+    return best
 
 
 def _order_centres(centres: np.ndarray) -> np.ndarray:
@@ -172,7 +264,8 @@ def kmeans_clusters(z: DataFrame, k: int = 4, starts: int = 10, seed: int = 42)
     if kk == 1:
         centres = np.array([[r[c] for c in ZCOLS] for r in z.agg(*[F.avg(c).alias(c) for c in ZCOLS]).collect()])
     else:
-        _, centres = kmeans_best_of(z, kk, starts, seed)
+        _, centres = kmeans_multi(z, [kk], starts, seed)[kk]
+        _, centres = kmeans_multi(z, [], initial={kk: centres}, tol=0.0)[kk]
     centres, _ = polish_partition(z, centres)
     centres = _order_centres(centres)
     return _assign(z, centres).drop("_d2"), centres
@@ -186,15 +279,19 @@ def elbow_curve(z: DataFrame, ks=range(1, 10), starts: int = 10, seed: int = 42)
     n = int(stats["n"])
     nonconstant = sum(1 for c in ZCOLS if (stats[c] or 0.0) > 0.0)
     distinct = z.select(*ZCOLS).distinct().limit(max(ks) + 1).count()
+    fitted = [k for k in ks if k > 1 and n > 0 and distinct > k]
+    best = kmeans_multi(z, fitted, starts, seed) if fitted else {}
+    if best:
+        # Refine every k's winner to a fixed point in one set of passes.
+        best = kmeans_multi(z, [], initial={k: c for k, (_, c) in best.items()}, tol=0.0)
     rows = []
     for k in ks:
         if k == 1 or n == 0:
             inertia = float(n * nonconstant)
-        elif distinct <= k:
+        elif k not in best:
             inertia = 0.0
         else:
-            _, centres = kmeans_best_of(z, k, starts, seed)
-            centres, assigned = polish_partition(z, centres)
+            centres, assigned = polish_partition(z, best[k][1])
             inertia = float(assigned.agg(F.sum("_d2")).first()[0] or 0.0)
         rows.append((int(k), inertia))
     return spark.createDataFrame(rows, "k int, inertia double")
@@ -302,32 +399,31 @@ def knn_neighbours(train: DataFrame, queries: DataFrame, k: int = 5, approximate
     # No query ever needs more than k rows of one identical vector: keep the k smallest names.
     tr = tr.withColumn("_r", F.row_number().over(Window.partitionBy(*ZCOLS).orderBy("_t_name"))).where(
         F.col("_r") <= k).drop("_r")
-    tr = _checkpointed(tr)
+    tr = tr.persist()
     qv = queries.select(*ZCOLS).distinct().withColumn("_qid", F.struct(*ZCOLS))
     stats = tr.agg(F.count("*").alias("n"), *[F.min(z).alias(f"lo{i}") for i, z in enumerate(ZCOLS)],
                    *[F.max(z).alias(f"hi{i}") for i, z in enumerate(ZCOLS)]).first()
     n = int(stats["n"])
-    empty = spark.createDataFrame([], "_qid struct<z_fleet_size:double,z_diversity_score:double,"
-                                      "z_modernity_index:double,z_new_gen_share:double>, _t_label int, _d2 double")
     if n == 0:
-        return empty
+        return spark.createDataFrame([], "_qid struct<z_fleet_size:double,z_diversity_score:double,"
+                                         "z_modernity_index:double,z_new_gen_share:double>, _t_label int, _d2 double")
     kk = min(k, n)
     lo = [float(stats[f"lo{i}"]) for i in range(len(ZCOLS))]
     span = max(float(stats[f"hi{i}"]) - lo[i] for i in range(len(ZCOLS))) or 1.0
-    levels = max(1, math.ceil(math.log2(max(n, 2)) / (4 if approximate else 2)))
-    h = span / (2 ** levels)
-    pending = _checkpointed(qv)
+    # Start near one training vector per cell for evenly spread data.
+    h = span / (2 ** max(1, math.ceil(math.log2(max(n, 2)) / len(ZCOLS))))
+    pending = qv.persist()
     found: list[DataFrame] = []
-    for _ in range(200):
-        if pending.limit(1).count() == 0:
-            break
-        cand = _checkpointed(_neighbour_candidates(pending, tr, h, lo, kk))
-        summary = cand.groupBy("_qid").agg(F.count("*").alias("_n"), F.max("_d2").alias("_dk"))
-        bound = (h * (1 - 1e-9)) ** 2
-        ok = (F.col("_n") >= kk) & ((F.col("_dk") <= F.lit(bound)) | F.lit(approximate))
-        done = summary.where(ok).select("_qid")
-        found.append(cand.join(done, "_qid").select("_qid", "_t_label", "_d2"))
-        pending = _checkpointed(pending.join(done, "_qid", "left_anti"))
+    per_query = Window.partitionBy("_qid")
+    while not pending.isEmpty():
+        cand = _neighbour_candidates(pending, tr, h, lo, kk)
+        cand = cand.withColumn("_n", F.count("*").over(per_query)).withColumn("_dk", F.max("_d2").over(per_query))
+        # Resolved once k candidates are found and the k-th lies within one cell width:
+        # every unsearched training vector is farther than that.
+        ok = (F.col("_n") >= kk) & ((F.col("_dk") <= F.lit((h * (1 - 1e-9)) ** 2)) | F.lit(approximate))
+        cand = cand.withColumn("_ok", ok).persist()
+        found.append(cand.where("_ok").select("_qid", "_t_label", "_d2"))
+        pending = pending.join(cand.where("_ok").select("_qid").distinct(), "_qid", "left_anti").persist()
         h *= 2
         approximate = False  # later levels are exact
     out = found[0]

@@ -159,7 +159,7 @@ def modernity_score_by_airline(spark: SparkSession, tables_dir: str) -> DataFram
 
 def airline_scores_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scraped rows to ranked airline scores in one plan, no intermediate read from disk."""
-    return _w(spark, tables_dir).score_by_airline
+    return FleetWorkload(spark, tables_dir, materialize=False).score_by_airline
 
 
 def top_airlines_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,3 +416,16 @@ def modernity_by_airline_stream(spark: SparkSession, tables_dir: str) -> DataFra
                                                  f"{run}/checkpoint", w.as_of_year)
     q.awaitTermination()
     return fleet_stream.read_airline_report_table(spark, f"{run}/table")
+
+
+# --- composed reports ---------------------------------------------------------------------
+
+def fleet_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full data-quality report of the enriched fleet, one long table."""
+    return quality.fleet_quality_report(_w(spark, tables_dir).enriched)
+
+
+def type_curation_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One curation round: guessed names, merged patch, filled fleet names, gain and what is missing."""
+    w = _w(spark, tables_dir)
+    return quality.type_curation_round(w.clean, w.enriched, w.tables.type_patches)

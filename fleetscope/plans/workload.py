@@ -29,7 +29,8 @@ class FleetWorkload:
 
     def __init__(self, spark: SparkSession, tables_dir: str, as_of_year: int | None = None,
                  now: _dt.datetime | None = None, min_count: int = 10, min_fleet: int = 5,
-                 k: int = 4, starts: int = 10, seed: int = 42, knn_k: int = 5, test_share: float = 0.2):
+                 k: int = 4, starts: int = 10, seed: int = 42, knn_k: int = 5, test_share: float = 0.2,
+                 materialize: bool = True):
         self.spark = spark
         self.tables = FleetTables(spark, tables_dir)
         self.as_of_year = as_of_year or reports.current_year()
@@ -41,6 +42,14 @@ class FleetWorkload:
         self.seed = seed
         self.knn_k = knn_k
         self.test_share = test_share
+        self.materialize = materialize
+
+    def _small(self, df: DataFrame) -> DataFrame:
+        """Materialise a small dimension once (in the shared checkpoint folder) so joins reuse it.
+
+        With ``materialize=False`` everything stays one lazy plan.
+        """
+        return segment._checkpointed(df) if self.materialize else df
 
     # --- cleaning ---------------------------------------------------------
     @cached_property
@@ -108,7 +117,8 @@ class FleetWorkload:
         types = lookup.source_types(self.patch, self.json_names, self.feed_names, self.page_names,
                                     self.tables.type_exclusions)
         names = lookup.type_model_names(types, self.patch, self.json_names, self.feed_names, self.page_names)
-        return lookup.type_entry_years(lookup.resolve_types(names, self.tables.year_cache, self.tables.api_responses))
+        return self._small(
+            lookup.type_entry_years(lookup.resolve_types(names, self.tables.year_cache, self.tables.api_responses)))
 
     @cached_property
     def year_cache_snapshot(self) -> DataFrame:
@@ -121,7 +131,7 @@ class FleetWorkload:
     # --- enrichment -----------------------------------------------------------
     @cached_property
     def region_map(self) -> DataFrame:
-        return enrich.country_region_dimension(self.tables.country_regions)
+        return self._small(enrich.country_region_dimension(self.tables.country_regions))
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -186,13 +196,18 @@ class FleetWorkload:
     def scores(self) -> DataFrame:
         return airlines.airline_scores(self.features, self.min_fleet)
 
+    @cached_property
+    def scores_table(self) -> DataFrame:
+        """The scores materialised for the iterative segmentation steps."""
+        return self._small(self.scores)
+
     @cached_property
     def selection(self) -> DataFrame:
         return airlines.filter_airlines(self.scores, None, self.min_fleet)
 
     @cached_property
     def _scaled(self) -> tuple[DataFrame, DataFrame]:
-        z, stats = segment.scaled_airline_features(self.scores)
+        z, stats = segment.scaled_airline_features(self.scores_table)
         return segment._checkpointed(z), stats
 
     @property
@@ -210,7 +225,7 @@ class FleetWorkload:
     @cached_property
     def clusters(self) -> DataFrame:
         assigned, _ = self._clusters
-        s = self.scores.select("airline_name", "fleet_size", "diversity_score", "modernity_index")
+        s = self.scores_table.select("airline_name", "fleet_size", "diversity_score", "modernity_index")
         return s.join(assigned.select("airline_name", "cluster"), "airline_name").select(
             "airline_name", "fleet_size", "diversity_score", "modernity_index",
             F.col("modernity_index").alias("new_gen_share"), "cluster",

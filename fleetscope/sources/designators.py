@@ -27,7 +27,8 @@ def designator_names(lists: DataFrame) -> DataFrame:
     """
     elements = lists.select(
         "list_id",
-        F.posexplode(F.from_json(F.col("body"), "array<string>")).alias("pos", "element"),
+        F.posexplode(F.when(F.ltrim(F.col("body")).startswith("["),
+                            F.from_json(F.col("body"), "array<string>"))).alias("pos", "element"),
     )
     entries = elements.select(
         "list_id", "pos",
@@ -135,3 +136,25 @@ def page_designator_names(pages: DataFrame) -> DataFrame:
         F.col("code").alias("aircraft_type"), F.col("name").alias("model_name_wikipedia")
     )
 
+
+
+# Reference SQL (DuckDB) for the JSON designator lists.
+DESIGNATOR_NAMES_SQL = r"""
+WITH elements AS (
+  SELECT list_id, i, json_extract(body, '$[' || i || ']') AS el
+  FROM (SELECT list_id, body,
+          unnest(range(CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY'
+                            THEN CAST(json_array_length(body) AS BIGINT) ELSE 0 END)) AS i
+        FROM designator_lists)
+),
+entries AS (
+  SELECT list_id, i,
+    upper(regexp_replace(json_extract_string(el, '$.icaoCode'), '^[\s\pZ\x{0b}\x{85}]+|[\s\pZ\x{0b}\x{85}]+$', '', 'g')) AS code,
+    regexp_replace(json_extract_string(el, '$.description'), '^[\s\pZ\x{0b}\x{85}]+|[\s\pZ\x{0b}\x{85}]+$', '', 'g') AS name
+  FROM elements WHERE json_type(el) = 'OBJECT'
+)
+SELECT code AS aircraft_type, arg_min(name, list_id * 1000000000 + i) AS model_name_json
+FROM entries
+WHERE regexp_full_match(code, '[A-Z0-9]{3,4}') AND name IS NOT NULL AND name <> ''
+GROUP BY code
+"""

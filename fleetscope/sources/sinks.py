@@ -24,7 +24,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, missing
 
     With ``missing_tokens``, text columns holding one of those tokens become null.
     """
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    # Nulls are written as empty unquoted fields and empty strings as "", so a
+    # null marker that never occurs keeps the two apart on the way back.
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", "\u0000").csv(path)
     if missing_tokens:
         from pyspark.sql import functions as F
 
