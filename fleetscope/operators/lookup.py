@@ -30,18 +30,30 @@ def lookup_types(clean: DataFrame, exclusions: DataFrame | None = None) -> DataF
     return types.join(excluded, F.upper(types["aircraft_type"]) == excluded["_excluded"], "left_anti")
 
 
-def source_types(patch: DataFrame, json_names: DataFrame, feed: DataFrame, pages: DataFrame,
+def source_names(patch: DataFrame, json_names: DataFrame, feed: DataFrame, pages: DataFrame,
                  exclusions: DataFrame | None = None) -> DataFrame:
-    """Every designator some name source knows, minus the exclusion list.
-
-    A type outside this set has no name and so no year, exactly like a type
-    missing from the lookup result, so resolving this set gives every fleet
-    type its lookup result without first scanning the fleet. Its size is
-    bounded by the source tables, not by the fleet.
+    """Name per designator over all name sources, by priority: patch, JSON list, feed, page.
+
+    The four sources are stacked and reduced with one aggregation (no joins).
+    The result covers every designator some source knows, minus the exclusion
+    list. A type outside this set has no name and so no year, exactly like a
+    type missing from the lookup result, so resolving this set gives every
+    fleet type its lookup result without first scanning the fleet. Its size
+    is bounded by the source tables, not by the fleet.
     """
-    keys = (patch.select("aircraft_type").unionByName(json_names.select("aircraft_type"))
-            .unionByName(feed.select("aircraft_type")).unionByName(pages.select("aircraft_type")))
-    return lookup_types(keys, exclusions)
+    stacked = None
+    for priority, (label, df, col) in enumerate([
+        ("patch", patch, "model_name_manual"), ("list", json_names, "model_name_json"),
+        ("feed", feed, "model_name_openflights"), ("page", pages, "model_name_wikipedia"),
+    ]):
+        part = df.select("aircraft_type", F.col(col).alias("model_name"), F.lit(label).alias("name_source"),
+                         F.lit(priority).alias("_priority"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    named = F.when(F.col("model_name").isNotNull(), F.col("_priority"))
+    names = stacked.groupBy("aircraft_type").agg(
+        F.min_by(F.struct("model_name", "name_source"), named).alias("_n")
+    ).select("aircraft_type", F.col("_n.model_name").alias("model_name"), F.col("_n.name_source").alias("name_source"))
+    return lookup_types(names, exclusions).join(names, "aircraft_type") if exclusions is not None else names
 
 
 def clean_patch(patches: DataFrame) -> DataFrame:
@@ -86,18 +98,10 @@ def merge_patches(generated: DataFrame, manual: DataFrame) -> DataFrame:
 NAME_SOURCES = ("patch", "list", "feed", "page")
 
 
-def type_model_names(types: DataFrame, patch: DataFrame, json_names: DataFrame, feed: DataFrame,
-                     pages: DataFrame) -> DataFrame:
-    """A model name per looked-up type: patch, else JSON list, else feed, else page; with its source."""
-    joined = (
-        types.join(patch.select("aircraft_type", F.col("model_name_manual").alias("_n_patch")), "aircraft_type", "left")
-        .join(json_names.select("aircraft_type", F.col("model_name_json").alias("_n_list")), "aircraft_type", "left")
-        .join(feed.select("aircraft_type", F.col("model_name_openflights").alias("_n_feed")), "aircraft_type", "left")
-        .join(pages.select("aircraft_type", F.col("model_name_wikipedia").alias("_n_page")), "aircraft_type", "left")
-    )
-    names = [F.col(f"_n_{s}") for s in NAME_SOURCES]
-    source = first_match([(n.isNotNull(), s) for n, s in zip(names, NAME_SOURCES)], F.lit(None).cast("string"))
-    return joined.select("aircraft_type", F.coalesce(*names).alias("model_name"), source.alias("name_source"))
+def type_model_names(types: DataFrame, names: DataFrame) -> DataFrame:
+    """A model name per looked-up type from ``source_names``; both null when no source names it."""
+    return types.select("aircraft_type").join(names, "aircraft_type", "left").select(
+        "aircraft_type", "model_name", "name_source")
 
 
 def latest_cache_rows(cache: DataFrame) -> DataFrame:

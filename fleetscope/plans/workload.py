@@ -17,7 +17,40 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators import airlines, clean, enrich, lookup, quality, reports, segment
 from fleetscope.sources import designators
-from fleetscope.sources.tables import FleetTables
+from fleetscope.sources.tables import FleetTables, table_path
+
+# Input tables the type catalog is derived from.
+CATALOG_SOURCES = ("type_patches", "designator_lists", "feed_lines", "designator_pages", "type_exclusions",
+                   "year_cache", "api_responses")
+
+_STORED: dict[tuple, str] = {}
+
+
+def _fingerprint(spark: SparkSession, tables: FleetTables, names) -> tuple:
+    """Path, size and modification time of each source table."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in names:
+        p = jvm.org.apache.hadoop.fs.Path(table_path(tables.tables_dir, name))
+        fs = p.getFileSystem(conf)
+        summary = fs.getContentSummary(p)
+        out.append((name, int(summary.getLength()), int(summary.getFileCount()),
+                    int(fs.getFileStatus(p).getModificationTime())))
+    return tuple(out)
+
+
+def stored_table(spark: SparkSession, tables: FleetTables, purpose: str, sources, build) -> DataFrame:
+    """A small derived table written once per application and reused while its sources are unchanged."""
+    from fleetscope.session import fresh_dir
+
+    key = (spark.sparkContext.applicationId, tables.tables_dir, purpose, _fingerprint(spark, tables, sources))
+    path = _STORED.get(key)
+    if path is None:
+        path = fresh_dir(spark, purpose)
+        build().write.parquet(path)
+        _STORED[key] = path
+    return spark.read.parquet(path)
 
 
 class FleetWorkload:
@@ -77,10 +110,14 @@ class FleetWorkload:
     def page_names(self) -> DataFrame:
         return designators.page_designator_names(self.tables.designator_pages)
 
+    @cached_property
+    def source_names(self) -> DataFrame:
+        """Best name per designator over all name sources (no exclusions applied)."""
+        return lookup.source_names(self.patch, self.json_names, self.feed_names, self.page_names)
+
     @cached_property
     def type_names(self) -> DataFrame:
-        return lookup.type_model_names(self.lookup_types, self.patch, self.json_names, self.feed_names,
-                                       self.page_names)
+        return lookup.type_model_names(self.lookup_types, self.source_names)
 
     @cached_property
     def resolution(self) -> DataFrame:
@@ -113,12 +150,20 @@ class FleetWorkload:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        """Lookup result for every designator the sources know; independent of the fleet."""
-        types = lookup.source_types(self.patch, self.json_names, self.feed_names, self.page_names,
-                                    self.tables.type_exclusions)
-        names = lookup.type_model_names(types, self.patch, self.json_names, self.feed_names, self.page_names)
-        return self._small(
-            lookup.type_entry_years(lookup.resolve_types(names, self.tables.year_cache, self.tables.api_responses)))
+        """Lookup result for every designator the sources know; independent of the fleet.
+
+        It depends only on the fixed-size source tables, so it is written once
+        as a table and reused while those tables are unchanged.
+        """
+        def build() -> DataFrame:
+            names = lookup.source_names(self.patch, self.json_names, self.feed_names, self.page_names,
+                                        self.tables.type_exclusions)
+            return lookup.type_entry_years(
+                lookup.resolve_types(names, self.tables.year_cache, self.tables.api_responses))
+
+        if not self.materialize:
+            return build()
+        return stored_table(self.spark, self.tables, "type_catalog", CATALOG_SOURCES, build)
 
     @cached_property
     def year_cache_snapshot(self) -> DataFrame:
@@ -131,7 +176,12 @@ class FleetWorkload:
     # --- enrichment -----------------------------------------------------------
     @cached_property
     def region_map(self) -> DataFrame:
-        return self._small(enrich.country_region_dimension(self.tables.country_regions))
+        def build() -> DataFrame:
+            return enrich.country_region_dimension(self.tables.country_regions)
+
+        if not self.materialize:
+            return build()
+        return stored_table(self.spark, self.tables, "region_map", ("country_regions",), build)
 
     @cached_property
     def enriched(self) -> DataFrame:
