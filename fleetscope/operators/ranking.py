@@ -37,6 +37,8 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     (one small count per partition) plus its index inside its own partition.
     ``order`` must be a total order so the positions are deterministic.
     """
+    from fleetscope.session import fresh_dir
+
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
@@ -44,8 +46,11 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
-        .persist()
     )
+    # Written once so the partition ids and positions are fixed for both passes.
+    path = fresh_dir(spark, "ranked")
+    ranged.write.parquet(path)
+    ranged = spark.read.parquet(path)
     sizes = sorted((r["_part"], r["count"]) for r in ranged.groupBy("_part").count().collect())
     offsets, running = [], 0
     for part, count in sizes:

@@ -166,7 +166,7 @@ def _uniform(seed: int, *parts) -> Column:
 
 
 def kmeans_multi(z: DataFrame, ks: list[int], starts: int = 10, seed: int = 42, max_iter: int = 100,
-                 tol: float = 1e-4, initial: dict[int, np.ndarray] | None = None) -> dict[int, tuple[float, np.ndarray]]:
+                 tol: float = 1e-3, initial: dict[int, np.ndarray] | None = None) -> dict[int, tuple[float, np.ndarray]]:
     """Best-of-``starts`` K-means for every k in ``ks``, all fits advancing together.
 
     Every (k, start) pair is a "run". The airline table is replicated once
@@ -400,6 +400,7 @@ def knn_neighbours(train: DataFrame, queries: DataFrame, k: int = 5, approximate
     tr = tr.withColumn("_r", F.row_number().over(Window.partitionBy(*ZCOLS).orderBy("_t_name"))).where(
         F.col("_r") <= k).drop("_r")
     tr = tr.persist()
+    persisted = [tr]
     qv = queries.select(*ZCOLS).distinct().withColumn("_qid", F.struct(*ZCOLS))
     stats = tr.agg(F.count("*").alias("n"), *[F.min(z).alias(f"lo{i}") for i, z in enumerate(ZCOLS)],
                    *[F.max(z).alias(f"hi{i}") for i, z in enumerate(ZCOLS)]).first()
@@ -413,6 +414,7 @@ def knn_neighbours(train: DataFrame, queries: DataFrame, k: int = 5, approximate
     # Start near one training vector per cell for evenly spread data.
     h = span / (2 ** max(1, math.ceil(math.log2(max(n, 2)) / len(ZCOLS))))
     pending = qv.persist()
+    persisted.append(pending)
     found: list[DataFrame] = []
     per_query = Window.partitionBy("_qid")
     while not pending.isEmpty():
@@ -424,11 +426,16 @@ def knn_neighbours(train: DataFrame, queries: DataFrame, k: int = 5, approximate
         cand = cand.withColumn("_ok", ok).persist()
         found.append(cand.where("_ok").select("_qid", "_t_label", "_d2"))
         pending = pending.join(cand.where("_ok").select("_qid").distinct(), "_qid", "left_anti").persist()
+        persisted.extend([cand, pending])
         h *= 2
         approximate = False  # later levels are exact
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
+    # Write the neighbours once, then release the cached search levels.
+    out = _checkpointed(out)
+    for df in persisted:
+        df.unpersist()
     return out
 
 

@@ -107,3 +107,14 @@ def test_country_region_dimension_flags_conflicts(spark):
     got = {(r.country, r.region): r.regions_for_country for r in enrich.country_region_dimension(m).collect()}
     assert got == {("Kenya", "Africa"): 1, ("Nigéria", "Africa"): 1, ("Nigeria", "Africa"): 1,
                    ("Cyprus", "Europe"): 2, ("Cyprus", "Asia"): 2}
+
+
+def test_global_rank_matches_sorted_order(spark):
+    from fleetscope.operators.ranking import global_rank
+
+    rows = [(f"a{i:03d}", (i * 37) % 11 / 10.0) for i in range(200)]
+    df = spark.createDataFrame(rows, "airline_name string, modernity_index double").repartition(5)
+    ranked = global_rank(df, [F.col("modernity_index").desc(), F.col("airline_name").asc()], partitions=4)
+    got = [(r.rank, r.airline_name) for r in ranked.orderBy("rank").collect()]
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert got == [(i + 1, r[0]) for i, r in enumerate(want)]
