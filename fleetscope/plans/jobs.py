@@ -176,3 +176,53 @@ def score_profiles_with_model(profiles: DataFrame, model_dir: str, k: int = 5) -
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
     return fresh_dir(spark, purpose)
+
+
+def prepare_fleet_tables(w: FleetWorkload, out_dir: str) -> DataFrame:
+    """The preparation chain as written tables: clean fleet, type metadata, enriched fleet and reports.
+
+    The clean fleet is written first while its blank-key and duplicate counts
+    are observed during that same write; the enriched fleet is then built from
+    the written clean table, so the fleet is cleaned once. Returns one row per
+    written table (table, rows), with the observed drop counts as extra rows.
+    """
+    from pyspark.sql import Observation
+
+    from fleetscope.operators import airlines, clean, enrich, quality
+
+    spark = w.spark
+    base = out_dir.rstrip("/")
+    tidy = clean.tidy_fleet_rows(clean.conform_columns(w.tables.fleet_rows))
+    seen = Observation("scraped")
+    tidy = tidy.observe(seen, F.count(F.lit(1)).alias("scraped"),
+                        F.count_if(F.col("airline_name").isNull() | F.col("aircraft_type").isNull()).alias("blank"))
+    cleaned = clean.stamp_cleaned_at(clean.dedup_fleet(clean.drop_blank_keys(tidy)), w.now).select(*clean.CLEAN_COLUMNS)
+    sinks.write_parquet_table(cleaned, f"{base}/fleet_clean")
+    counts = seen.get
+    clean_table = spark.read.parquet(f"{base}/fleet_clean")
+    sinks.write_parquet_table(w.resolved, f"{base}/type_metadata")
+    sinks.write_key_list(quality.types_missing_name(spark.read.parquet(f"{base}/type_metadata")), "aircraft_type",
+                         f"{base}/types_missing_name")
+    enriched = enrich.enrich_fleet(clean_table, w.catalog, w.region_map)
+    sinks.write_parquet_table(enriched, f"{base}/fleet_enriched")
+    fleet = spark.read.parquet(f"{base}/fleet_enriched")
+    outputs = {
+        "unmapped_countries": enrich.unmapped_countries(fleet),
+        "type_inventory": quality.type_inventory(clean_table),
+        "airline_features": airlines.airline_features(fleet),
+    }
+    for name, df in outputs.items():
+        sinks.write_parquet_table(df, f"{base}/{name}")
+    sinks.write_parquet_table(airlines.airline_scores(spark.read.parquet(f"{base}/airline_features"), w.min_fleet),
+                              f"{base}/airline_scores")
+    summary = None
+    for name in ("fleet_clean", "type_metadata", "fleet_enriched", *outputs, "airline_scores"):
+        c = spark.read.parquet(f"{base}/{name}").agg(F.count("*").alias("rows")).select(
+            F.lit(name).alias("table"), "rows")
+        summary = c if summary is None else summary.unionByName(c)
+    clean_rows = clean_table.count()
+    dropped = spark.createDataFrame(
+        [("dropped_blank_keys", int(counts["blank"])),
+         ("dropped_duplicates", int(counts["scraped"]) - int(counts["blank"]) - clean_rows)],
+        "table string, rows long")
+    return summary.unionByName(dropped)

@@ -429,3 +429,10 @@ def type_curation_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One curation round: guessed names, merged patch, filled fleet names, gain and what is missing."""
     w = _w(spark, tables_dir)
     return quality.type_curation_round(w.clean, w.enriched, w.tables.type_patches)
+
+
+def prepare_fleet_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean, look up, enrich and profile the fleet, writing every table; returns rows per table."""
+    from fleetscope.plans import jobs
+
+    return jobs.prepare_fleet_tables(_w(spark, tables_dir), jobs.run_dir(spark, "prepared"))
