@@ -158,3 +158,34 @@ FROM entries
 WHERE regexp_full_match(code, '[A-Z0-9]{3,4}') AND name IS NOT NULL AND name <> ''
 GROUP BY code
 """
+
+# Reference SQL (DuckDB) for the planes feed: RFC 4180 fields split with a
+# regular expression, quotes removed, doubled quotes undone, \N as missing.
+FEED_NAMES_SQL = r"""
+WITH parsed AS (
+  SELECT line_no, regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1) AS f
+  FROM feed_lines
+  WHERE regexp_replace(line, '^[\s\pZ\x{0b}\x{85}]+|[\s\pZ\x{0b}\x{85}]+$', '', 'g') <> ''
+),
+raw AS (
+  SELECT line_no, f[1] AS f1, f[2] AS f2, f[3] AS f3 FROM parsed WHERE len(f) >= 3
+),
+unquoted AS (
+  SELECT line_no,
+    CASE WHEN f1 = '\N' THEN NULL WHEN starts_with(f1, '"') THEN replace(f1[2:-2], '""', '"') ELSE f1 END AS name,
+    CASE WHEN f2 = '\N' THEN NULL WHEN starts_with(f2, '"') THEN replace(f2[2:-2], '""', '"') ELSE f2 END AS iata,
+    CASE WHEN f3 = '\N' THEN NULL WHEN starts_with(f3, '"') THEN replace(f3[2:-2], '""', '"') ELSE f3 END AS icao
+  FROM raw
+),
+trimmed AS (
+  SELECT line_no,
+    regexp_replace(name, '^[\s\pZ\x{0b}\x{85}]+|[\s\pZ\x{0b}\x{85}]+$', '', 'g') AS name,
+    regexp_replace(iata, '^[\s\pZ\x{0b}\x{85}]+|[\s\pZ\x{0b}\x{85}]+$', '', 'g') AS iata,
+    regexp_replace(icao, '^[\s\pZ\x{0b}\x{85}]+|[\s\pZ\x{0b}\x{85}]+$', '', 'g') AS icao
+  FROM unquoted
+)
+SELECT icao AS aircraft_type, name AS model_name_openflights, iata AS iata_code
+FROM trimmed
+WHERE icao IS NOT NULL AND icao <> ''
+QUALIFY row_number() OVER (PARTITION BY icao ORDER BY line_no) = 1
+"""
