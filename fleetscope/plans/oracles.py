@@ -6,7 +6,7 @@ itself lives beside each query's code.
 
 from fleetscope.operators.lookup import AUTOGEN_PATCH_SQL, CLEAN_PATCH_SQL, LOOKUP_TYPES_SQL, MERGE_PATCHES_SQL
 from fleetscope.operators.quality import DISTINCT_COUNTRIES_SQL, TYPE_INVENTORY_SQL
-from fleetscope.sources.designators import DESIGNATOR_NAMES_SQL, FEED_NAMES_SQL
+from fleetscope.sources.designators import DESIGNATOR_NAMES_SQL, FEED_NAMES_SQL, PAGE_DESIGNATOR_NAMES_SQL
 
 ORACLE_SQL: dict[str, str] = {
     "type_inventory": TYPE_INVENTORY_SQL,
@@ -17,4 +17,5 @@ ORACLE_SQL: dict[str, str] = {
     "merge_patches": MERGE_PATCHES_SQL,
     "designator_names": DESIGNATOR_NAMES_SQL,
     "feed_names": FEED_NAMES_SQL,
+    "page_designator_names": PAGE_DESIGNATOR_NAMES_SQL,
 }

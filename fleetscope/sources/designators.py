@@ -189,3 +189,58 @@ FROM trimmed
 WHERE icao IS NOT NULL AND icao <> ''
 QUALIFY row_number() OVER (PARTITION BY icao ORDER BY line_no) = 1
 """
+
+# Reference SQL (DuckDB) for the stored pages: tables, rows and cells cut out
+# with the same patterns, the header rules applied per table.
+PAGE_DESIGNATOR_NAMES_SQL = r"""
+WITH tables AS (
+  SELECT page_id, unnest(t) AS tab, generate_subscripts(t, 1) - 1 AS table_no
+  FROM (SELECT page_id, regexp_extract_all(html, '(?is)<table\b.*?</table>') AS t FROM designator_pages)
+),
+trs AS (
+  SELECT page_id, table_no, unnest(r) AS tr, generate_subscripts(r, 1) - 1 AS row_no
+  FROM (SELECT page_id, table_no, regexp_extract_all(tab, '(?is)<tr\b.*?</tr>') AS r FROM tables)
+),
+cells AS (
+  SELECT page_id, table_no, row_no, unnest(c) AS raw, generate_subscripts(c, 1) AS i
+  FROM (SELECT page_id, table_no, row_no, regexp_extract_all(tr, '(?is)<t[hd]\b[^>]*>(.*?)</t[hd]>', 1) AS c FROM trs)
+),
+texts AS (
+  SELECT page_id, table_no, row_no, i,
+    regexp_replace(
+      replace(replace(replace(replace(replace(replace(
+        regexp_replace(regexp_replace(raw, '(?is)<br\s*/?>', ' ', 'g'), '(?s)<[^>]*>', '', 'g'),
+        '&nbsp;', ' '), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&amp;', '&'),
+      '^[\s\pZ\x{0b}\x{85}]+|[\s\pZ\x{0b}\x{85}]+$', '', 'g') AS txt
+  FROM cells
+),
+heads AS (
+  SELECT page_id, table_no, i, lower(txt) AS h FROM texts WHERE row_no = 0
+),
+code_col AS (
+  SELECT page_id, table_no, min(i) AS code_idx FROM heads
+  WHERE contains(h, 'icao') OR contains(h, 'designator') GROUP BY page_id, table_no
+),
+model_col AS (
+  SELECT h.page_id, h.table_no, min(h.i) AS model_idx
+  FROM heads h JOIN code_col c ON h.page_id = c.page_id AND h.table_no = c.table_no
+  WHERE h.i <> c.code_idx AND regexp_matches(h.h, 'aircraft|model|type|name')
+  GROUP BY h.page_id, h.table_no
+),
+pairs AS (
+  SELECT t1.page_id, t1.table_no, t1.row_no, t1.txt AS code, t2.txt AS name
+  FROM code_col c JOIN model_col m ON c.page_id = m.page_id AND c.table_no = m.table_no
+  JOIN texts t1 ON t1.page_id = c.page_id AND t1.table_no = c.table_no AND t1.i = c.code_idx AND t1.row_no > 0
+  JOIN texts t2 ON t2.page_id = c.page_id AND t2.table_no = c.table_no AND t2.row_no = t1.row_no AND t2.i = m.model_idx
+  WHERE regexp_full_match(t1.txt, '[A-Z0-9]{3,4}') AND t2.txt IS NOT NULL AND t2.txt <> ''
+),
+firsts AS (
+  SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY page_id, table_no, code ORDER BY row_no) = 1
+),
+best AS (
+  SELECT page_id, table_no FROM (SELECT page_id, table_no, count(*) AS n FROM firsts GROUP BY page_id, table_no)
+  ORDER BY page_id, n DESC, table_no LIMIT 1
+)
+SELECT f.code AS aircraft_type, f.name AS model_name_wikipedia
+FROM firsts f JOIN best b ON f.page_id = b.page_id AND f.table_no = b.table_no
+"""
