@@ -365,3 +365,47 @@ SELECT aircraft_type, model_name_manual FROM stacked
 WHERE aircraft_type IS NOT NULL AND aircraft_type <> '' AND model_name_manual IS NOT NULL AND model_name_manual <> ''
 QUALIFY row_number() OVER (PARTITION BY aircraft_type ORDER BY p DESC, o DESC) = 1
 """
+
+
+def _type_model_names_sql() -> str:
+    from fleetscope.sources.designators import DESIGNATOR_NAMES_SQL, FEED_NAMES_SQL, PAGE_DESIGNATOR_NAMES_SQL
+
+    return f"""
+SELECT t.aircraft_type,
+  coalesce(p.n, j.n, f.n, g.n) AS model_name,
+  CASE WHEN p.n IS NOT NULL THEN 'patch' WHEN j.n IS NOT NULL THEN 'list'
+       WHEN f.n IS NOT NULL THEN 'feed' WHEN g.n IS NOT NULL THEN 'page' END AS name_source
+FROM ({LOOKUP_TYPES_SQL}) t
+LEFT JOIN (SELECT aircraft_type, model_name_manual AS n FROM ({CLEAN_PATCH_SQL})) p USING (aircraft_type)
+LEFT JOIN (SELECT aircraft_type, model_name_json AS n FROM ({DESIGNATOR_NAMES_SQL})) j USING (aircraft_type)
+LEFT JOIN (SELECT aircraft_type, model_name_openflights AS n FROM ({FEED_NAMES_SQL})) f USING (aircraft_type)
+LEFT JOIN (SELECT aircraft_type, model_name_wikipedia AS n FROM ({PAGE_DESIGNATOR_NAMES_SQL})) g USING (aircraft_type)
+"""
+
+
+# Reference SQL (DuckDB): a name per looked-up type, by source priority.
+TYPE_MODEL_NAMES_SQL = _type_model_names_sql()
+
+# Reference SQL (DuckDB): cached years by normalised model name, newest cache row per key.
+YEAR_CACHE_HITS_SQL = r"""
+WITH names AS (""" + TYPE_MODEL_NAMES_SQL + r"""),
+normed AS (
+  SELECT aircraft_type,
+    trim(regexp_replace(
+      regexp_replace(
+        regexp_replace(model_name, '^[\s\pZ\x{0b}\x{85}]+|[\s\pZ\x{0b}\x{85}]+$', '', 'g'),
+        '[\s\pZ\x{0b}\x{85}]*\([^)]*\)[\s\pZ\x{0b}\x{85}]*', ' ', 'g'),
+      '[\s\pZ\x{0b}\x{85}]+', ' ', 'g')) AS model_name_norm
+  FROM names WHERE model_name IS NOT NULL
+),
+latest AS (
+  SELECT model_name_norm, max(row_id) AS last_row FROM year_cache GROUP BY model_name_norm
+),
+current AS (
+  SELECT c.model_name_norm, c.entry_year, c.source FROM year_cache c
+  JOIN latest l ON c.model_name_norm = l.model_name_norm AND c.row_id = l.last_row
+)
+SELECT n.aircraft_type, n.model_name_norm, c.entry_year, c.source
+FROM normed n JOIN current c ON n.model_name_norm = c.model_name_norm
+WHERE n.model_name_norm <> '' AND c.entry_year IS NOT NULL
+"""

@@ -4,7 +4,8 @@ Only queries whose result plain SQL can state exactly are listed; the SQL
 itself lives beside each query's code.
 """
 
-from fleetscope.operators.lookup import AUTOGEN_PATCH_SQL, CLEAN_PATCH_SQL, LOOKUP_TYPES_SQL, MERGE_PATCHES_SQL
+from fleetscope.operators.lookup import (AUTOGEN_PATCH_SQL, CLEAN_PATCH_SQL, LOOKUP_TYPES_SQL, MERGE_PATCHES_SQL,
+                                         TYPE_MODEL_NAMES_SQL, YEAR_CACHE_HITS_SQL)
 from fleetscope.operators.quality import DISTINCT_COUNTRIES_SQL, TYPE_INVENTORY_SQL
 from fleetscope.sources.designators import DESIGNATOR_NAMES_SQL, FEED_NAMES_SQL, PAGE_DESIGNATOR_NAMES_SQL
 
@@ -16,6 +17,8 @@ ORACLE_SQL: dict[str, str] = {
     "autogen_patch": AUTOGEN_PATCH_SQL,
     "merge_patches": MERGE_PATCHES_SQL,
     "designator_names": DESIGNATOR_NAMES_SQL,
+    "type_model_names": TYPE_MODEL_NAMES_SQL,
+    "year_cache_hits": YEAR_CACHE_HITS_SQL,
     "feed_names": FEED_NAMES_SQL,
     "page_designator_names": PAGE_DESIGNATOR_NAMES_SQL,
 }
