@@ -409,3 +409,150 @@ SELECT n.aircraft_type, n.model_name_norm, c.entry_year, c.source
 FROM normed n JOIN current c ON n.model_name_norm = c.model_name_norm
 WHERE n.model_name_norm <> '' AND c.entry_year IS NOT NULL
 """
+
+_WS = r"[\s\pZ\x{0b}\x{85}]"
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _year_sql(x: str) -> str:
+    return (f"CASE WHEN regexp_extract(coalesce({x}, ''), '\\b(19[0-9]{{2}}|20[0-9]{{2}})\\b', 1) <> '' "
+            f"THEN CAST(regexp_extract(coalesce({x}, ''), '\\b(19[0-9]{{2}}|20[0-9]{{2}})\\b', 1) AS INTEGER) END")
+
+
+def _latest_sql(endpoint: str) -> str:
+    return f"""(SELECT request_key, body FROM api_responses WHERE endpoint = '{endpoint}' AND http_status = 200
+  QUALIFY row_number() OVER (PARTITION BY request_key ORDER BY fetched_at DESC, response_id DESC) = 1)"""
+
+
+def _failed_sql(endpoint: str) -> str:
+    return f"""(SELECT request_key FROM api_responses WHERE endpoint = '{endpoint}'
+  GROUP BY request_key HAVING count(*) FILTER (WHERE http_status = 200) = 0)"""
+
+
+def _summary_year_sql(x: str) -> str:
+    found = [f"CASE WHEN regexp_extract({x}, '(?i){p}', 1) <> '' THEN CAST(regexp_extract({x}, '(?i){p}', 1) AS INTEGER) END"
+             for p in SUMMARY_YEAR_PATTERNS]
+    return "coalesce(" + ", ".join(found + [_year_sql(x)]) + ")"
+
+
+def _entity_path(prop: str) -> str:
+    return f"'$.entities.' || m.qid || '.claims.{prop}[0].mainsnak.datavalue.value.time'"
+
+
+# Reference SQL (DuckDB): every lookup stage per looked-up type, as a CTE named "resolved".
+TYPE_RESOLUTION_SQL_CTE = f"""
+names AS ({TYPE_MODEL_NAMES_SQL}),
+normed AS (
+  SELECT aircraft_type, model_name,
+    coalesce(trim(regexp_replace(regexp_replace({_strip_sql('model_name')},
+      '{_WS}*\\([^)]*\\){_WS}*', ' ', 'g'), '{_WS}+', ' ', 'g')), '') AS norm
+  FROM names
+),
+cache_now AS (
+  SELECT c.model_name_norm, c.entry_year, c.source FROM year_cache c
+  JOIN (SELECT model_name_norm, max(row_id) AS r FROM year_cache GROUP BY model_name_norm) l
+    ON c.model_name_norm = l.model_name_norm AND c.row_id = l.r
+),
+t AS (
+  SELECT n.*, n.model_name IS NOT NULL AND n.norm <> '' AS named, c.entry_year AS cache_year, c.source AS cache_source,
+    (n.model_name IS NOT NULL AND n.norm <> '') AND c.entry_year IS NOT NULL AS cache_hit
+  FROM normed n LEFT JOIN cache_now c ON n.norm = c.model_name_norm
+),
+cand_raw AS (
+  SELECT aircraft_type, 1 AS p, {_strip_sql('model_name')} AS q FROM t WHERE named AND NOT cache_hit
+  UNION ALL SELECT aircraft_type, 2, norm FROM t WHERE named AND NOT cache_hit
+  UNION ALL SELECT aircraft_type, 3, 'Airbus A330neo' FROM t
+    WHERE named AND NOT cache_hit AND contains(norm, 'Airbus') AND contains(norm, 'A330-900')
+  UNION ALL SELECT aircraft_type, 4, {_strip_sql("replace(replace(norm, '-', ' '), '  ', ' ')")} FROM t
+    WHERE named AND NOT cache_hit AND contains(norm, 'Boeing') AND contains(norm, '-')
+),
+cand AS (
+  SELECT aircraft_type, q, CAST(row_number() OVER (PARTITION BY aircraft_type ORDER BY p) AS INTEGER) AS position
+  FROM (SELECT * FROM cand_raw WHERE q IS NOT NULL AND q <> ''
+        QUALIFY row_number() OVER (PARTITION BY aircraft_type, q ORDER BY p) = 1)
+),
+hits AS (
+  SELECT c.aircraft_type, c.position, c.q, json_extract_string(s.body, '$.search[0].id') AS qid
+  FROM cand c JOIN {_latest_sql('search')} s ON c.q = s.request_key
+  WHERE json_valid(s.body) AND coalesce(json_array_length(json_extract(s.body, '$.search')), 0) > 0
+),
+matches AS (
+  SELECT aircraft_type, qid, q AS query_used, position AS hit_pos FROM hits
+  QUALIFY row_number() OVER (PARTITION BY aircraft_type ORDER BY position) = 1
+),
+ent AS (
+  SELECT m.aircraft_type, m.qid, m.query_used, m.hit_pos,
+    {_year_sql("json_extract_string(e.body, " + _entity_path("P606") + ")")} AS y606,
+    {_year_sql("json_extract_string(e.body, " + _entity_path("P729") + ")")} AS y729,
+    {_year_sql("json_extract_string(e.body, " + _entity_path("P571") + ")")} AS y571,
+    nullif({_strip_sql("json_extract_string(e.body, '$.entities.' || m.qid || '.sitelinks.enwiki.title')")}, '') AS title
+  FROM matches m LEFT JOIN {_latest_sql('entity')} e ON m.qid = e.request_key
+),
+ent2 AS (
+  SELECT *, coalesce(y606, y729, y571) AS entity_year,
+    CASE WHEN y606 IS NOT NULL THEN 'P606' WHEN y729 IS NOT NULL THEN 'P729' WHEN y571 IS NOT NULL THEN 'P571' END AS property
+  FROM ent
+),
+summ AS (
+  SELECT x.aircraft_type, x.title,
+    CASE WHEN s.body IS NOT NULL THEN
+      {_summary_year_sql("coalesce(" + _strip_sql("json_extract_string(s.body, '$.extract')") + ", '')")} END AS summary_year
+  FROM ent2 x LEFT JOIN {_latest_sql('summary')} s ON replace(x.title, ' ', '_') = s.request_key
+  WHERE x.entity_year IS NULL AND x.title IS NOT NULL
+),
+fails AS (
+  SELECT c.aircraft_type, min(c.position) AS fail_pos FROM cand c JOIN {_failed_sql('search')} f ON c.q = f.request_key
+  GROUP BY c.aircraft_type
+),
+resolved AS (
+  SELECT t.aircraft_type, t.model_name, t.named, t.cache_hit, t.cache_year, t.cache_source,
+    e.qid, e.query_used, e.entity_year, e.property, e.title, s.summary_year,
+    CASE WHEN NOT t.named THEN 'no_model' WHEN t.cache_hit THEN 'cache_hit' WHEN e.hit_pos IS NULL
+         THEN 'no_qid' WHEN e.entity_year IS NOT NULL THEN 'found' WHEN s.summary_year IS NOT NULL THEN 'wiki_lead'
+         ELSE 'qid_no_year' END AS status,
+    (f.fail_pos IS NOT NULL AND (e.hit_pos IS NULL OR f.fail_pos <= e.hit_pos))
+      OR (e.hit_pos IS NOT NULL AND e.qid IN (SELECT request_key FROM {_failed_sql('entity')})) AS lookup_error
+  FROM t LEFT JOIN ent2 e USING (aircraft_type) LEFT JOIN summ s USING (aircraft_type) LEFT JOIN fails f USING (aircraft_type)
+)
+"""
+
+TYPE_SEARCH_CANDIDATES_SQL = "WITH " + TYPE_RESOLUTION_SQL_CTE + "SELECT aircraft_type, position, q AS query FROM cand"
+
+ENTITY_MATCHES_SQL = "WITH " + TYPE_RESOLUTION_SQL_CTE + "SELECT aircraft_type, qid, query_used FROM matches"
+
+ENTITY_YEARS_SQL = ("WITH " + TYPE_RESOLUTION_SQL_CTE +
+                    "SELECT aircraft_type, qid, entity_year AS entry_year, property, title AS enwiki_title FROM ent2")
+
+SUMMARY_YEARS_SQL = "WITH " + TYPE_RESOLUTION_SQL_CTE + "SELECT aircraft_type, title, summary_year AS entry_year FROM summ"
+
+TYPE_ENTRY_YEARS_SQL = "WITH " + TYPE_RESOLUTION_SQL_CTE + """
+SELECT aircraft_type, model_name, CAST(NULL AS VARCHAR) AS manufacturer,
+  CAST(CASE status WHEN 'cache_hit' THEN cache_year WHEN 'found' THEN entity_year WHEN 'wiki_lead' THEN summary_year END
+       AS INTEGER) AS entry_year,
+  CASE status WHEN 'cache_hit' THEN cache_source WHEN 'found' THEN 'wikidata:' || property
+              WHEN 'wiki_lead' THEN 'wikipedia:lead' END AS source,
+  status
+FROM resolved
+"""
+
+ENRICHMENT_STATS_SQL = "WITH " + TYPE_RESOLUTION_SQL_CTE + """
+, final AS (
+  SELECT status, lookup_error,
+    CASE status WHEN 'cache_hit' THEN cache_year WHEN 'found' THEN entity_year WHEN 'wiki_lead' THEN summary_year END
+      AS entry_year
+  FROM resolved
+)
+SELECT count(*) AS types, count(entry_year) AS with_year,
+  coalesce(count(entry_year) / nullif(count(*), 0), 0.0) AS coverage,
+  count(*) FILTER (WHERE status IN ('found', 'wiki_lead')) AS found,
+  count(*) FILTER (WHERE status = 'cache_hit') AS cache_hits,
+  count(*) FILTER (WHERE status = 'no_model') AS no_model,
+  count(*) FILTER (WHERE status = 'no_qid') AS no_qid,
+  count(*) FILTER (WHERE status IN ('wiki_lead', 'qid_no_year')) AS qid_ok_no_year,
+  count(*) FILTER (WHERE status = 'wiki_lead') AS wiki_lead_hits,
+  count(*) FILTER (WHERE lookup_error) AS errors
+FROM final
+"""
