@@ -165,7 +165,7 @@ def clean_fleet(raw: DataFrame, now: _dt.datetime | Column | None = None,
 
 
 # The clean fleet in DuckDB SQL (without cleaned_at), the shared start of the
-# reference queries below. The white-space class matches Java's Unicode \s.
+# SQL queries below. The white-space class matches Java's Unicode \s.
 CLEAN_FLEET_SQL_CTE = r"""
 collapsed AS (
   SELECT row_id,

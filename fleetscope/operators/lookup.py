@@ -305,7 +305,7 @@ def enrichment_stats(resolution: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the lookup steps that need no payload parsing.
+# Equivalent SQL (DuckDB) for the lookup steps that need no payload parsing.
 def _with_clean(body: str) -> str:
     from fleetscope.operators.clean import CLEAN_FLEET_SQL_CTE
 
@@ -383,10 +383,10 @@ LEFT JOIN (SELECT aircraft_type, model_name_wikipedia AS n FROM ({PAGE_DESIGNATO
 """
 
 
-# Reference SQL (DuckDB): a name per looked-up type, by source priority.
+# Equivalent SQL (DuckDB): a name per looked-up type, by source priority.
 TYPE_MODEL_NAMES_SQL = _type_model_names_sql()
 
-# Reference SQL (DuckDB): cached years by normalised model name, newest cache row per key.
+# Equivalent SQL (DuckDB): cached years by normalised model name, newest cache row per key.
 YEAR_CACHE_HITS_SQL = r"""
 WITH names AS (""" + TYPE_MODEL_NAMES_SQL + r"""),
 normed AS (
@@ -442,7 +442,7 @@ def _entity_path(prop: str) -> str:
     return f"'$.entities.' || m.qid || '.claims.{prop}[0].mainsnak.datavalue.value.time'"
 
 
-# Reference SQL (DuckDB): every lookup stage per looked-up type, as a CTE named "resolved".
+# Equivalent SQL (DuckDB): every lookup stage per looked-up type, as a CTE named "resolved".
 TYPE_RESOLUTION_SQL_CTE = f"""
 names AS ({TYPE_MODEL_NAMES_SQL}),
 normed AS (

@@ -284,7 +284,7 @@ def type_curation_round(clean: DataFrame, enriched: DataFrame, manual: DataFrame
     return gain.unionByName(missing)
 
 
-# Reference SQL (DuckDB) for the reports that depend on the clean fleet only.
+# Equivalent SQL (DuckDB) for the reports that depend on the clean fleet only.
 def _with_clean(body: str) -> str:
     from fleetscope.operators.clean import CLEAN_FLEET_SQL_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, input tables registered as views under their names) per query.
+"""Equivalent SQL (DuckDB, input tables registered as views under their names) per query.
 
 Only queries whose result plain SQL can state exactly are listed; the SQL
 itself lives beside each query's code.

@@ -138,7 +138,7 @@ def page_designator_names(pages: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the JSON designator lists.
+# Equivalent SQL (DuckDB) for the JSON designator lists.
 DESIGNATOR_NAMES_SQL = r"""
 WITH elements AS (
   SELECT list_id, i, json_extract(body, '$[' || i || ']') AS el
@@ -159,7 +159,7 @@ WHERE regexp_full_match(code, '[A-Z0-9]{3,4}') AND name IS NOT NULL AND name <>
 GROUP BY code
 """
 
-# Reference SQL (DuckDB) for the planes feed: RFC 4180 fields split with a
+# Equivalent SQL (DuckDB) for the planes feed: RFC 4180 fields split with a
 # regular expression, quotes removed, doubled quotes undone, \N as missing.
 FEED_NAMES_SQL = r"""
 WITH parsed AS (
@@ -190,7 +190,7 @@ WHERE icao IS NOT NULL AND icao <> ''
 QUALIFY row_number() OVER (PARTITION BY icao ORDER BY line_no) = 1
 """
 
-# Reference SQL (DuckDB) for the stored pages: tables, rows and cells cut out
+# Equivalent SQL (DuckDB) for the stored pages: tables, rows and cells cut out
 # with the same patterns, the header rules applied per table.
 PAGE_DESIGNATOR_NAMES_SQL = r"""
 WITH tables AS (

@@ -1,4 +1,4 @@
-"""Queries with reference SQL are compared with it on the sf0.01 tables."""
+"""Queries with equivalent SQL are compared with it on the sf0.01 tables."""
 
 import math
 
@@ -27,7 +27,7 @@ def duck(data_root):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_reference_sql(spark, duck, data_root, name):
+def test_query_matches_equivalent_sql(spark, duck, data_root, name):
     df = getattr(queries, name)(spark, f"{data_root}/sf0.01")
     want = duck.execute(ORACLE_SQL[name]).fetchall()
     cols = [d[0] for d in duck.description]
