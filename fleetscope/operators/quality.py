@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.rules import guess_category, suggested_action
 from fleetscope.functions.text import is_blank, strip_ws
-from fleetscope.operators.ranking import top_k, with_rank
+from fleetscope.operators.ranking import global_rank, top_k
 
 PLAUSIBLE_YEARS = (1950, 2026)
 UNKNOWN = "Unknown"
@@ -30,7 +30,7 @@ def _share(num, den):
 def type_inventory(clean: DataFrame) -> DataFrame:
     """Aircraft rows per designator, largest first."""
     counts = clean.where(F.col("aircraft_type").isNotNull()).groupBy("aircraft_type").agg(F.count("*").alias("rows"))
-    return with_rank(counts, [F.col("rows").desc(), F.col("aircraft_type").asc()])
+    return global_rank(counts, [F.col("rows").desc(), F.col("aircraft_type").asc()])
 
 
 def distinct_countries(clean: DataFrame) -> DataFrame:
@@ -186,7 +186,7 @@ def type_triage(profile: DataFrame, big: int = 1000) -> DataFrame:
     t = profile.withColumn("guess_category", guess_category("aircraft_type", "model_name"))
     t = t.withColumn("suggested_action",
                      suggested_action("has_model_name", "has_entry_year", "rows", "guess_category", big))
-    ranked = with_rank(t, [F.col("rows").desc(), F.col("aircraft_type").asc()])
+    ranked = global_rank(t, [F.col("rows").desc(), F.col("aircraft_type").asc()])
     return ranked.select(
         "rank", "aircraft_type", "rows", "model_name", "entry_year", "has_model_name", "has_entry_year",
         "share_rows", "guess_category", "suggested_action",

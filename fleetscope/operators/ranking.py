@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 def with_rank(df: DataFrame, order: Sequence[Column], partition: Sequence[str | Column] = (),
               name: str = "rank") -> DataFrame:
-    """Add a 1-based position by ``order`` (a total order: callers add key tie-breaks)."""
+    """Add a 1-based position by ``order`` (a total order: callers add key tie-breaks).
+
+    Meant for reports whose rows are bounded by a small label set (regions,
+    categories, makers, countries): without ``partition`` the window runs in
+    one task. Use ``global_rank`` for rows that grow with the data.
+    """
     w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
@@ -41,8 +46,12 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
 
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning samples its input first; stage the input once so the
+    # sampling pass does not recompute the plan that produced it.
+    staged_path = fresh_dir(spark, "rank-input")
+    df.write.parquet(staged_path)
     ranged = (
-        df.repartitionByRange(n, *order)
+        spark.read.parquet(staged_path).repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
