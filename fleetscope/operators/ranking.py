@@ -46,12 +46,11 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
 
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range partitioning samples its input first; stage the input once so the
+    # Range partitioning samples its input first; keep the input cached so the
     # sampling pass does not recompute the plan that produced it.
-    staged_path = fresh_dir(spark, "rank-input")
-    df.write.parquet(staged_path)
+    staged = df.persist()
     ranged = (
-        spark.read.parquet(staged_path).repartitionByRange(n, *order)
+        staged.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
@@ -59,6 +58,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     # Written once so the partition ids and positions are fixed for both passes.
     path = fresh_dir(spark, "ranked")
     ranged.write.parquet(path)
+    staged.unpersist()
     ranged = spark.read.parquet(path)
     sizes = sorted((r["_part"], r["count"]) for r in ranged.groupBy("_part").count().collect())
     offsets, running = [], 0
