@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm import bpe, langid, quality, url_filter, warc
+from fleetscope.llm.suffix_dedup import remove_earlier_strings
+from fleetscope.llm.window_dedup import remove_repeated_windows
 from fleetscope.session import fresh_dir
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -23,6 +25,10 @@ def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
+def _span_length() -> Column:
+    return F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+
+
 def vocabulary_path() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -37,6 +43,20 @@ def token_digests(spark: SparkSession, tables: str) -> DataFrame:
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def unseen_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document once all 100-byte strings shown earlier are removed."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    return remove_earlier_strings(docs).select(
+        "doc_id", "n_bytes", _span_length().alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def unrepeated_words(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document once all 35-word passages that occur more than once are removed."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    return remove_repeated_windows(docs).select(
+        "doc_id", "n_words", _span_length().alias("n_removed"), F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Judge every page's address by the standing rules, and its aliases where no rule fits."""
     pages = _table(spark, tables, "pages")
