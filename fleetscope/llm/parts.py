@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 PART = "_part"
 
 
-def deal_into_parts(docs: DataFrame, key: str, text: str, part_bytes: int = 4_000_000) -> tuple[DataFrame, int]:
+def deal_into_parts(docs: DataFrame, key: str, text: str, part_bytes: int = 2_000_000) -> tuple[DataFrame, int]:
     """``docs`` with a part number, and how many parts there are.
 
     There are at least twice as many parts as shuffle partitions, so that small tables also use all cores.

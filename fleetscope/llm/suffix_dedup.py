@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetscope.llm.parts import PART, SPAN_TYPE, by_target, deal_into_parts, in_order, runs, span_column, unpack
-from fleetscope.llm.words import BASE, BASE_INVERSE, BYTE_CODES, mix, powers, ragged
+from fleetscope.llm.words import BASE, BASE_INVERSE, BYTE_CODES, chunks, mix, powers, ragged
 
 ANCHOR = 24
 COMMON_BITS = 20
@@ -104,14 +104,12 @@ def later_occurrences(segments: list[bytes], place: np.ndarray, least: int) -> l
 
 
 class Texts:
-    """The texts of a part in one byte array, with rolling hashes of any length."""
+    """Texts in one byte array; ``start[i]:start[i + 1]`` are the bytes of text i."""
 
-    def __init__(self, part: pa.Table, key: str, text: str):
-        self.rows = in_order(part, key, text)
-        texts = [t or b"" for t in self.rows[text].cast(pa.binary()).to_pylist()]
-        self.bytes = b"".join(texts)
-        self.data = np.frombuffer(self.bytes, dtype=np.uint8)
-        self.start = np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)]).astype(np.int64)
+    def __init__(self, texts: list[bytes | None]):
+        self.chunks = list(chunks(texts, 1_000_000))
+        self.data = np.frombuffer(b"".join([t or b"" for t in texts]), dtype=np.uint8)
+        self.start = np.concatenate([[0], np.cumsum([len(t or b"") for t in texts], dtype=np.int64)]).astype(np.int64)
 
     def segments(self, least: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Anchor hash, content hash, first string and number of strings of every segment.
@@ -119,12 +117,19 @@ class Texts:
         ``common`` marks hashes of frequent substrings; a string takes one of those only if it has no other. So a text
         around a frequent passage is not anchored in the passage, and no anchor gathers all its surroundings.
         """
-        n = len(self.data)
+        found = [self._segments(self.data[self.start[a]:self.start[b]], self.start[a:b + 1] - self.start[a], least, common) for a, b in self.chunks]
+        for (a, _), part in zip(self.chunks, found, strict=True):
+            part[2][:] += self.start[a]
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else self._segments(self.data, self.start, least, common)
+
+    @staticmethod
+    def _segments(data: np.ndarray, start: np.ndarray, least: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
+        n = len(data)
         span = least - ANCHOR + 1
         if n < least:
             empty = np.zeros(0, dtype=np.int64)
             return empty.astype(np.uint64), empty.astype(np.uint64), empty, empty
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_CODES[self.data] * powers(BASE, n), dtype=np.uint64)])
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_CODES[data] * powers(BASE, n), dtype=np.uint64)])
         back = powers(BASE_INVERSE, n)
         short = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * back[: n - ANCHOR + 1])
         low = np.uint64((1 << PLACE_BITS) - 1)
@@ -136,7 +141,7 @@ class Texts:
             width *= 2
         if width < span:
             best = np.minimum(best[: width - span], best[span - width:])
-        left = np.repeat(self.start[1:], np.diff(self.start))[: len(best)] - np.arange(len(best))
+        left = np.repeat(start[1:], np.diff(start))[: len(best)] - np.arange(len(best))
         at = np.flatnonzero(left >= least)
         anchor = at + ((best[at] & low).astype(np.int64) - at) % (1 << PLACE_BITS)
         first = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(anchor, prepend=-1) != 0))
@@ -146,25 +151,25 @@ class Texts:
         return short[anchor[first]], content, begin, count
 
 
-def frequent_substrings(docs: DataFrame, key: str, text: str, least: int, most: int = 50_000) -> np.ndarray:
+def frequent_substrings(docs: DataFrame, text: str, least: int, most: int = 50_000) -> np.ndarray:
     """A table of 2**COMMON_BITS marks for the anchors that texts repeat most; any choice of marks gives the same result."""
     nothing = np.zeros(1 << COMMON_BITS, dtype=bool)
 
     def tally(batches):
         for batch in batches:
-            anchors = Texts(pa.Table.from_batches([batch]), key, text).segments(least, nothing)[0]
+            anchors = Texts(batch.column(text).cast(pa.binary()).to_pylist()).segments(least, nothing)[0]
             found, times = np.unique(anchors, return_counts=True)
             often = times > 1
             yield pa.RecordBatch.from_arrays([pa.array((found[often] >> np.uint64(64 - COMMON_BITS)).astype(np.int32)), pa.array(times[often])], names=["mark", "times"])
 
-    counted = docs.select(key, text).mapInArrow(tally, "mark int, times long").groupBy("mark").agg(F.sum("times").alias("times"))
+    counted = docs.select(text).mapInArrow(tally, "mark int, times long").groupBy("mark").agg(F.sum("times").alias("times"))
     marks = [r["mark"] for r in counted.where("times >= 200").orderBy(F.desc("times"), "mark").limit(most).collect()]
     table = nothing.copy()
     table[marks] = True
     return table
 
 
-def remove_earlier_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 100, part_bytes: int = 4_000_000) -> DataFrame:
+def remove_earlier_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 100, part_bytes: int = 2_000_000) -> DataFrame:
     """Each row with the bytes of its text that no earlier string covers, plus n_bytes and the removed byte spans.
 
     A byte goes if a string of ``least`` bytes that covers it also starts earlier: in a row with a smaller key, or
@@ -173,20 +178,24 @@ def remove_earlier_strings(docs: DataFrame, key: str = "doc_id", text: str = "te
     a cut may fall inside a character; the text stays as it was. Existing columns of the new names are replaced.
     """
     docs = docs.drop("kept", "n_bytes", "removed")
-    common = docs.sparkSession.sparkContext.broadcast(np.packbits(frequent_substrings(docs, key, text, least)))
+    common = docs.sparkSession.sparkContext.broadcast(np.packbits(frequent_substrings(docs, text, least)))
     parted, n = deal_into_parts(docs, key, text, part_bytes)
     smallest = np.iinfo(np.int64).min
 
+    def read(part: pa.Table) -> tuple[pa.Table, Texts, np.ndarray]:
+        rows = in_order(part, key, text)
+        keys = np.array([smallest if k is None else k for k in rows[key].to_pylist()], dtype=np.int64)
+        return rows, Texts(rows[text].cast(pa.binary()).to_pylist()), keys
+
     def table(columns: dict[str, object]) -> pa.Table:
         blank = pa.nulls(len(next(iter(columns.values()))), pa.binary())
         return pa.table({c: columns.get(c, blank) for c in names})
 
     def send(part: pa.Table) -> pa.Table:
         """Segments by anchor. Of equal segments in a part only the first goes out; the later ones are known to be covered."""
-        texts = Texts(part, key, text)
+        _, texts, keys = read(part)
         anchor, content, begin, count = texts.segments(least, np.unpackbits(common.value).astype(bool))
         owner = np.searchsorted(texts.start, begin, side="right") - 1
-        keys = np.array([smallest if k is None else k for k in texts.rows[key].to_pylist()], dtype=np.int64)
         order = np.lexsort((begin, content, anchor))
         again = np.zeros(len(order), dtype=bool)
         again[1:] = (anchor[order][1:] == anchor[order][:-1]) & (content[order][1:] == content[order][:-1])
@@ -226,10 +235,10 @@ def remove_earlier_strings(docs: DataFrame, key: str = "doc_id", text: str = "te
         answers = answers.filter(answers["anchor"].is_valid())
         if not part.num_rows or not answers.num_rows:
             return forward
-        texts = Texts(part, key, text)
+        _, texts, keys = read(part)
         anchor, begin, count = (unpack(answers[c].to_pylist(), t) for c, t in (("anchor", np.uint64), ("begin", np.int32), ("count", np.int16)))
         owner = np.searchsorted(texts.start, begin, side="right") - 1
-        keys = np.array([smallest if k is None else k for k in texts.rows[key].to_pylist()], dtype=np.int64)[owner]
+        keys = keys[owner]
         target = (anchor % np.uint64(n)).astype(np.int64)
         order = np.argsort(target, kind="stable")
         bucket, blobs = by_target(target, [anchor, keys, begin, count])
@@ -257,7 +266,7 @@ def remove_earlier_strings(docs: DataFrame, key: str = "doc_id", text: str = "te
         order = np.argsort(anchor, kind="stable")
         new = np.flatnonzero(np.concatenate([[True], anchor[order][1:] != anchor[order][:-1]]))
         size = np.add.reduceat(length[order], new)
-        block = np.cumsum(size) // part_bytes
+        block = np.cumsum(size) // (part_bytes // 2)
         cuts = [*new[np.flatnonzero(np.diff(block, prepend=-1))].tolist(), len(order)]
         found_source, found_begin = [], []
         for a, b in zip(cuts, cuts[1:], strict=False):
@@ -273,7 +282,7 @@ def remove_earlier_strings(docs: DataFrame, key: str = "doc_id", text: str = "te
     def cut(part: pa.Table, answers: pa.Table) -> pa.Table:
         if not part.num_rows:
             return result.empty_table()
-        texts = Texts(part, key, text)
+        rows, texts, _ = read(part)
         begin, count = unpack(answers["covered_begin"].to_pylist(), np.int32), unpack(answers["covered_count"].to_pylist(), np.int16)
         edge = np.bincount(begin, minlength=len(texts.data) + 1) - np.bincount(begin + count.astype(np.int64) + least - 1, minlength=len(texts.data) + 1)
         removed = np.cumsum(edge)[: len(texts.data)] > 0
@@ -281,7 +290,7 @@ def remove_earlier_strings(docs: DataFrame, key: str = "doc_id", text: str = "te
         ends = np.concatenate([[0], np.cumsum(~removed)])[texts.start].tolist()
         new = {"kept": pa.array([kept[a:b] for a, b in zip(ends, ends[1:], strict=False)], pa.binary()), "n_bytes": pa.array(np.diff(texts.start)),
                "removed": span_column(*runs(removed, texts.start), texts.start)}
-        return pa.table({f.name: new[f.name] if f.name in new else texts.rows[f.name] for f in result})
+        return pa.table({f.name: new[f.name] if f.name in new else rows[f.name] for f in result})
 
     from pyspark.sql.pandas.types import to_arrow_schema
 
