@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +38,21 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
         current = save(small.select("e.*").where("u > v").distinct(), str(turn))
+
+
+def merge_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the same nodes as (a[i], b[i]) do, one for each node but the first of its group."""
+    nodes, which = np.unique(np.concatenate([a, b]), return_inverse=True)
+    i, j = which[: len(a)], which[len(a):]
+    root = np.arange(len(nodes))
+    while True:
+        least = np.minimum(root[i], root[j])
+        after = root.copy()
+        for end in (i, j, root[i], root[j]):
+            np.minimum.at(after, end, least)
+        after = after[after]
+        if np.array_equal(after, root):
+            break
+        root = after
+    rest = root != np.arange(len(nodes))
+    return nodes[rest], nodes[root[rest]]

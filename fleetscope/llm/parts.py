@@ -9,6 +9,7 @@ shuffled texts serve every turn, as the plan reads the same exchange again.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,45 @@ def by_target(target: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray
     return found, [[pack(c[a:b]) for a, b in zip(ends, ends[1:], strict=False)] for c in ordered]
 
 
+def distinct_hashes(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes of a part, one place of each, and all places of those that the part itself repeats."""
+    order = np.argsort(hashes)
+    hashes, at = hashes[order], at[order]
+    first = np.ones(len(hashes), dtype=bool)
+    first[1:] = hashes[1:] != hashes[:-1]
+    last = np.append(first[1:], True) if len(first) else first
+    return hashes[first], at[first], at[~(first & last)]
+
+
+def repeated_elsewhere(parted: DataFrame, n: int, hashed: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Rows (part, places): places of a part whose hash another part also has.
+
+    ``hashed`` gives the hashes of a part and the place of each. A hash that a part holds many times leaves it once, so
+    no frequent one gathers more than a row per part; the part itself knows its own repeats from ``distinct_hashes``.
+    """
+    def send(part: pa.Table) -> pa.Table:
+        hashes, at, _ = distinct_hashes(*hashed(part))
+        bucket, (h, p) = by_target((hashes % np.uint64(n)).astype(np.int64), [hashes, at.astype(np.int32)])
+        return pa.table({"bucket": bucket.astype(np.int32), "source": np.full(len(bucket), part[PART][0].as_py(), dtype=np.int32),
+                         "hashes": pa.array(h, pa.binary()), "places": pa.array(p, pa.binary())})
+
+    def count(bucket: pa.Table) -> pa.Table:
+        blobs = bucket["hashes"].to_pylist()
+        hashes, places = unpack(blobs, np.uint64), unpack(bucket["places"].to_pylist(), np.int32)
+        _, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        again = times[which] > 1
+        target, (p,) = by_target(np.repeat(bucket["source"].to_numpy(), [len(b) // 8 for b in blobs])[again], [places[again]])
+        return pa.table({PART: target.astype(np.int32), "places": pa.array(p, pa.binary())})
+
+    sent = parted.groupBy(PART).applyInArrow(send, "bucket int, source int, hashes binary, places binary")
+    return sent.groupBy("bucket").applyInArrow(count, f"{PART} int, places binary")
+
+
+def all_repeats(hashed: tuple[np.ndarray, np.ndarray], answers: pa.Table) -> np.ndarray:
+    """Places of a part whose hash is found more than once, in the part or elsewhere."""
+    return np.unique(np.concatenate([distinct_hashes(*hashed)[2], unpack(answers["places"].to_pylist(), np.int32)])).astype(np.int64)
+
+
 def runs(covered: np.ndarray, text_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every maximal run of true values that stays inside one text."""
     edge = np.diff(covered.astype(np.int8), prepend=0, append=0)

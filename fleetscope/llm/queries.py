@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm import bpe, langid, quality, url_filter, warc
+from fleetscope.llm.decontaminate import find_items
+from fleetscope.llm.jaccard_join import similar_texts
 from fleetscope.llm.suffix_dedup import remove_earlier_strings
+from fleetscope.llm.vector_dedup import similar_vectors
 from fleetscope.llm.window_dedup import remove_repeated_windows
 from fleetscope.session import fresh_dir
 
@@ -34,6 +37,23 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every benchmark item that stands in a document, with the share of the item found there."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    found = find_items(docs, _table(spark, tables, "benchmark")).select("doc_id", F.explode("found_items").alias("f"))
+    return found.select("doc_id", F.col("f.item").alias("item_id"), "f.containment")
+
+
+def similar_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.9 or more."""
+    return similar_vectors(_table(spark, tables, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Group of every document at a shingle similarity of 0.75 or more."""
+    return similar_texts(_table(spark, tables, "documents"))
+
+
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Encode and decode every document: token count, and SHA-256 of the ids and of the decoded text."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")

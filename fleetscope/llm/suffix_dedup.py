@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetscope.llm.parts import PART, SPAN_TYPE, by_target, deal_into_parts, in_order, runs, span_column, unpack
 from fleetscope.llm.words import BASE, BASE_INVERSE, BYTE_CODES, chunks, mix, powers, ragged
@@ -169,13 +170,15 @@ def frequent_substrings(docs: DataFrame, text: str, least: int, most: int = 50_0
     return table
 
 
-def remove_earlier_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 100, part_bytes: int = 2_000_000) -> DataFrame:
+def remove_earlier_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 100, part_bytes: int = 2_000_000,
+                           whole_characters: bool = False) -> DataFrame:
     """Each row with the bytes of its text that no earlier string covers, plus n_bytes and the removed byte spans.
 
     A byte goes if a string of ``least`` bytes that covers it also starts earlier: in a row with a smaller key, or
     further left in the same text. Strings never cross rows, and all are judged on the input. Rows with equal keys are
     ordered by text, and of equal rows one comes first. Null texts are empty. The new column ``kept`` is binary, since
-    a cut may fall inside a character; the text stays as it was. Existing columns of the new names are replaced.
+    a cut may fall inside a character; with ``whole_characters`` it is a string without the remains of cut characters. The
+    text stays as it was. Existing columns of the new names are replaced.
     """
     docs = docs.drop("kept", "n_bytes", "removed")
     common = docs.sparkSession.sparkContext.broadcast(np.packbits(frequent_substrings(docs, text, least)))
@@ -288,15 +291,15 @@ def remove_earlier_strings(docs: DataFrame, key: str = "doc_id", text: str = "te
         removed = np.cumsum(edge)[: len(texts.data)] > 0
         kept = texts.data[~removed].tobytes()
         ends = np.concatenate([[0], np.cumsum(~removed)])[texts.start].tolist()
-        new = {"kept": pa.array([kept[a:b] for a, b in zip(ends, ends[1:], strict=False)], pa.binary()), "n_bytes": pa.array(np.diff(texts.start)),
+        pieces = [kept[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+        new = {"kept": pa.array([x.decode("utf-8", "ignore") for x in pieces] if whole_characters else pieces, result.field("kept").type),
+               "n_bytes": pa.array(np.diff(texts.start)),
                "removed": span_column(*runs(removed, texts.start), texts.start)}
         return pa.table({f.name: new[f.name] if f.name in new else rows[f.name] for f in result})
 
-    from pyspark.sql.pandas.types import to_arrow_schema
-
     sent = T._parse_datatype_string("target int, source int, anchor binary, content binary, keys binary, begin binary, count binary, bytes binary, covered_begin binary, covered_count binary")
     arrow, names = to_arrow_schema(sent), sent.names
-    schema = T.StructType([*docs.schema, *T._parse_datatype_string(f"kept binary, n_bytes bigint, removed {SPAN_TYPE}")])
+    schema = T.StructType([*docs.schema, *T._parse_datatype_string(f"kept {'string' if whole_characters else 'binary'}, n_bytes bigint, removed {SPAN_TYPE}")])
     result = to_arrow_schema(schema)
     step = parted.groupBy(PART).applyInArrow(send, sent).groupBy("target").applyInArrow(merge, sent)
     step = parted.groupBy(PART).cogroup(step.groupBy("target")).applyInArrow(fetch, sent).groupBy("target").applyInArrow(compare, sent)

@@ -11,22 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from fleetscope.llm.parts import PART, SPAN_TYPE, by_target, deal_into_parts, in_order, runs, span_column, unpack
+from fleetscope.llm.parts import PART, SPAN_TYPE, all_repeats, deal_into_parts, in_order, repeated_elsewhere, runs, span_column
 from fleetscope.llm.words import Words
 
 
-def local_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct window hashes of a part, one place of each, and all places of those that the part itself repeats."""
-    hashes, at = words.windows(size)
-    order = np.argsort(hashes)
-    hashes, at = hashes[order], at[order]
-    first = np.ones(len(hashes), dtype=bool)
-    first[1:] = hashes[1:] != hashes[:-1]
-    last = np.append(first[1:], True) if len(first) else first
-    return hashes[first], at[first], at[~(first & last)]
-
-
 def kept_texts(words: Words, removed: np.ndarray) -> list[bytes]:
     """The words that stay, joined by one space."""
     edge = np.zeros(len(words.data) + 2, dtype=np.int8)
@@ -54,28 +44,12 @@ def remove_repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "t
         part = in_order(part, key, text)
         return part, Words(part[text].cast(pa.binary()).to_pylist())
 
-    def send(part: pa.Table) -> pa.Table:
-        # A window that many texts of a part share leaves it once.
-        hashes, at, _ = local_windows(read(part)[1], window)
-        bucket, (h, p) = by_target((hashes % np.uint64(n)).astype(np.int64), [hashes, at.astype(np.int32)])
-        return pa.table({"bucket": bucket.astype(np.int32), "source": np.full(len(bucket), part[PART][0].as_py(), dtype=np.int32),
-                         "hashes": pa.array(h, pa.binary()), "places": pa.array(p, pa.binary())})
-
-    def count(bucket: pa.Table) -> pa.Table:
-        source = bucket["source"].to_numpy()
-        blobs = bucket["hashes"].to_pylist()
-        hashes, places = unpack(blobs, np.uint64), unpack(bucket["places"].to_pylist(), np.int32)
-        _, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
-        again = times[which] > 1
-        target, (p,) = by_target(np.repeat(source, [len(b) // 8 for b in blobs])[again], [places[again]])
-        return pa.table({PART: target.astype(np.int32), "places": pa.array(p, pa.binary())})
-
     def cut(part: pa.Table, answers: pa.Table) -> pa.Table:
         if not part.num_rows:
-            return pa.table({f.name: pa.array([], t) for f, t in zip(schema, arrow, strict=True)})
+            return to_arrow_schema(schema).empty_table()
         part, words = read(part)
         edge = np.zeros(len(words.hash) + window + 1, dtype=np.int32)
-        repeated = np.unique(np.concatenate([local_windows(words, window)[2], unpack(answers["places"].to_pylist(), np.int32)])).astype(np.int64)
+        repeated = all_repeats(words.windows(window), answers)
         edge[repeated] += 1
         edge[repeated + window] -= 1
         removed = np.cumsum(edge)[: len(words.hash)] > 0
@@ -83,11 +57,7 @@ def remove_repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "t
                "removed": span_column(*runs(removed, words.first), words.first)}
         return pa.table({f.name: new[f.name] if f.name in new else part[f.name] for f in schema})
 
-    from pyspark.sql.pandas.types import to_arrow_type
-
     schema = T.StructType([*(T.StructField(f.name, T.StringType()) if f.name == text else f for f in docs.schema),
                            T.StructField("n_words", T.LongType()), T.StructField("removed", T._parse_datatype_string(SPAN_TYPE))])
-    arrow = [to_arrow_type(f.dataType) for f in schema]
-    sent = parted.groupBy(PART).applyInArrow(send, "bucket int, source int, hashes binary, places binary")
-    answers = sent.groupBy("bucket").applyInArrow(count, f"{PART} int, places binary")
+    answers = repeated_elsewhere(parted, n, lambda part: read(part)[1].windows(window))
     return parted.groupBy(PART).cogroup(answers.groupBy(PART)).applyInArrow(cut, schema)
