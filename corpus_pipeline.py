@@ -13,6 +13,7 @@ from fleetscope.llm import bpe, quality
 from fleetscope.llm.decontaminate import find_items
 from fleetscope.llm.jaccard_join import similar_texts
 from fleetscope.llm.queries import GOOD_SCORE, vocabulary_path
+from fleetscope.llm.steps import store
 from fleetscope.llm.suffix_dedup import remove_earlier_strings
 from fleetscope.session import fresh_dir
 
@@ -64,6 +65,5 @@ def run(spark: SparkSession, tables: str) -> DataFrame:
     folder = fresh_dir(spark, "corpus")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for n, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables).write.parquet(f"{folder}/{n}")
-        docs = spark.read.parquet(f"{folder}/{n}")
+        docs = store(stage(spark, docs, tables), f"{folder}/{n}")
     return docs

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.llm.steps import store
 from fleetscope.session import fresh_dir
 
 
@@ -17,15 +18,10 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     minimum per node, which Spark combines before the shuffle, and a join whose other side may hold a hot node many
     times. Each round is written to the shared folder. Edges with a null end and loops join nothing.
     """
-    spark = edges.sparkSession
-    folder = fresh_dir(spark, "components")
+    folder = fresh_dir(edges.sparkSession, "components")
     pairs = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") > F.col("v")))
 
-    def save(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    current, before, turn = save(pairs.distinct(), "0"), None, 0
+    current, before, turn = store(pairs.distinct(), f"{folder}/0"), None, 0
     while True:
         state = current.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
@@ -37,7 +33,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v").distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
-        current = save(small.select("e.*").where("u > v").distinct(), str(turn))
+        current = store(small.select("e.*").where("u > v").distinct(), f"{folder}/{turn}")
 
 
 def merge_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

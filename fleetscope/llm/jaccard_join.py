@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetscope.llm.graph import connected_components, merge_links
 from fleetscope.llm.parts import PART, all_repeats, deal_into_parts, in_order, repeated_elsewhere
+from fleetscope.llm.steps import store
 from fleetscope.llm.words import LOWER_CODES, Words
 from fleetscope.session import fresh_dir
 
@@ -95,10 +96,8 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", shin
     text with fewer words than a shingle is one shingle; one without words links with nothing. Keys are whole numbers;
     rows with equal keys count as one node, and null keys are in no component (component_id null).
     """
-    spark = docs.sparkSession
-    folder = fresh_dir(spark, "similar-texts")
-    candidate_sets(docs, key, text, shingle_words, percent).write.parquet(f"{folder}/sets")
-    texts = spark.read.parquet(f"{folder}/sets")
+    folder = fresh_dir(docs.sparkSession, "similar-texts")
+    texts = store(candidate_sets(docs, key, text, shingle_words, percent), f"{folder}/sets")
     similar = lambda both, m, n: 100 * both >= percent * (m + n - both)
 
     # Equal sets: one text stands for all.
@@ -120,11 +119,10 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", shin
     both = F.size(F.array_intersect("shingles", "of_pivot"))
     placed = members.join(sets, "key").join(pivots, "pivot").withColumn("both", both).select(
         "pivot", "key", similar(F.col("both"), F.col("n_shingles"), F.col("m")).alias("linked"), (1 - F.col("both") / (F.col("n_shingles") + F.col("m") - F.col("both"))).alias("distance"))
-    placed.write.parquet(f"{folder}/placed")
-    placed = spark.read.parquet(f"{folder}/placed")
-    region_links(placed, sets, percent).write.parquet(f"{folder}/links")
+    placed = store(placed, f"{folder}/placed")
+    within = store(region_links(placed, sets, percent), f"{folder}/links")
 
-    links = copies.unionByName(placed.where("linked").select(F.col("key").alias("a"), F.col("pivot").alias("b"))).unionByName(spark.read.parquet(f"{folder}/links"))
+    links = copies.unionByName(placed.where("linked").select(F.col("key").alias("a"), F.col("pivot").alias("b"))).unionByName(within)
     groups = connected_components(links)
     return texts.join(groups, F.col("key") == F.col("node"), "left").select(
         F.col("key").alias(key), "n_shingles", F.coalesce("component", "key").alias("component_id"))
