@@ -22,6 +22,7 @@ from fleetscope.llm.words import BYTE_CODES, SPACES, Words, chunks, mix
 
 BUCKETS = 1 << 16
 NGRAMS = (2, 3, 4)
+PIECE_BYTES = 400_000  # of text hashed at a time; each byte takes some 100 bytes of memory meanwhile
 SAME_WORD = np.uint64(1)  # the word pair "a word and itself again", whatever the word
 
 
@@ -67,7 +68,7 @@ def train(texts: list[bytes | None], labels: list[int], dim: int = 16, epochs: i
         return QualityModel(np.zeros(BUCKETS), 0.0 if not labels else 5.0 if y[0] else -5.0)
     rng = np.random.default_rng(seed)
     bags = []
-    for a, b in chunks(texts):
+    for a, b in chunks(texts, PIECE_BYTES):
         keys, owner = features(texts[a:b])
         pair, count = np.unique(owner * BUCKETS + keys, return_counts=True)
         ends = np.searchsorted(pair // BUCKETS, np.arange(b - a + 1))
@@ -120,7 +121,7 @@ def score(docs: DataFrame, model: QualityModel, text: str = "text", out: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(text).cast(pa.binary()).to_pylist()
-            found = [shared.value.score(texts[a:b]) for a, b in chunks(texts)]
+            found = [shared.value.score(texts[a:b]) for a, b in chunks(texts, PIECE_BYTES)]
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(np.concatenate(found))],
                                              names=[*(f.name for f in kept), out])
 

@@ -14,7 +14,7 @@ import numpy as np
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 _codes = np.random.default_rng(20_240_501).integers(1, 1 << 63, 256, dtype=np.uint64)
 BYTE_CODES = _codes * np.uint64(2) + np.uint64(1)
