@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetscope.llm.words import chunks, ragged
+from fleetscope.llm.words import ragged, small_batches
 
 # White space as Unicode defines it; contractions, letters, digits and other signs split as the vocabulary was built.
 WHITE = r"\t-\r \x85\xa0  -     　"
@@ -160,14 +160,11 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", out: str = "tok
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
-        for batch in batches:
-            texts = [t or "" for t in batch.column(text).to_pylist()]
-            for a, b in chunks(texts):
-                ids, counts = encoder.encode(texts[a:b])
-                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*(batch.column(f.name)[a:b] for f in rest), column],
-                                                 names=[*(f.name for f in rest), out])
+        for batch in small_batches(batches, text):
+            ids, counts = encoder.encode([t or "" for t in batch.column(text).to_pylist()])
+            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), column], names=[*(f.name for f in rest), out])
 
     return docs.select(*(F.col(f"`{f.name}`") for f in rest), F.col(f"`{text}`").cast("string").alias(text)).mapInArrow(
         run, T.StructType([*rest, T.StructField(out, T.ArrayType(T.IntegerType()))]))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from fleetscope.llm.words import LOWER_CODES, Words, chunks
+from fleetscope.llm.words import LOWER_CODES, Words, small_batches
 
 HASHES = 48
 MARK_BITS = 18
@@ -115,9 +115,8 @@ def _search_block(docs: DataFrame, keys: list, texts: list[str | None], text: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, index = shared.value
-        for batch in batches:
-            data = batch.column(text).cast(pa.binary()).to_pylist()
-            found = [f for a, b in chunks(data) for f in index.search(data[a:b], least)]
+        for batch in small_batches(batches, text):
+            found = index.search(batch.column(text).cast(pa.binary()).to_pylist(), least)
             lists = [(old or []) + [{"item": keys[i], "containment": c} for i, c in new] for old, new in zip(batch.column(out).to_pylist(), found, strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(lists, found_type) if f.name == out else batch.column(f.name) for f in schema], names=schema.names)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetscope.llm.words import BYTE_CODES, SPACES, Words, chunks, mix
+from fleetscope.llm.words import BYTE_CODES, SPACES, Words, chunks, mix, small_batches
 
 BUCKETS = 1 << 16
 NGRAMS = (2, 3, 4)
@@ -119,10 +119,9 @@ def score(docs: DataFrame, model: QualityModel, text: str = "text", out: str = "
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(text).cast(pa.binary()).to_pylist()
-            found = [shared.value.score(texts[a:b]) for a, b in chunks(texts, PIECE_BYTES)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(np.concatenate(found))],
+        for batch in small_batches(batches, text, PIECE_BYTES):
+            found = shared.value.score(batch.column(text).cast(pa.binary()).to_pylist())
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(found)],
                                              names=[*(f.name for f in kept), out])
 
     return docs.select(*(F.col(f"`{f.name}`") for f in kept)).mapInArrow(run, T.StructType([*kept, T.StructField(out, T.DoubleType())]))

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetscope.llm.parts import PART, SPAN_TYPE, by_target, deal_into_parts, in_order, runs, span_column, unpack
-from fleetscope.llm.words import BASE, BASE_INVERSE, BYTE_CODES, chunks, mix, powers, ragged
+from fleetscope.llm.words import BASE, BASE_INVERSE, BYTE_CODES, HASHED_BYTES, chunks, mix, powers, ragged, small_batches
 
 ANCHOR = 24
 COMMON_BITS = 20
@@ -108,7 +108,7 @@ class Texts:
     """Texts in one byte array; ``start[i]:start[i + 1]`` are the bytes of text i."""
 
     def __init__(self, texts: list[bytes | None]):
-        self.chunks = list(chunks(texts, 1_000_000))
+        self.chunks = list(chunks(texts, HASHED_BYTES))
         self.data = np.frombuffer(b"".join([t or b"" for t in texts]), dtype=np.uint8)
         self.start = np.concatenate([[0], np.cumsum([len(t or b"") for t in texts], dtype=np.int64)]).astype(np.int64)
 
@@ -156,12 +156,21 @@ def frequent_substrings(docs: DataFrame, text: str, least: int, most: int = 50_0
     """A table of 2**COMMON_BITS marks for the anchors that texts repeat most; any choice of marks gives the same result."""
     nothing = np.zeros(1 << COMMON_BITS, dtype=bool)
 
+    def count(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, times = np.unique(np.concatenate(held), return_counts=True)
+        often = times > 1
+        return pa.RecordBatch.from_arrays([pa.array((found[often] >> np.uint64(64 - COMMON_BITS)).astype(np.int32)), pa.array(times[often])], names=["mark", "times"])
+
     def tally(batches):
-        for batch in batches:
-            anchors = Texts(batch.column(text).cast(pa.binary()).to_pylist()).segments(least, nothing)[0]
-            found, times = np.unique(anchors, return_counts=True)
-            often = times > 1
-            yield pa.RecordBatch.from_arrays([pa.array((found[often] >> np.uint64(64 - COMMON_BITS)).astype(np.int32)), pa.array(times[often])], names=["mark", "times"])
+        held, size = [], 0
+        for batch in small_batches(batches, text):
+            held.append(Texts(batch.column(text).cast(pa.binary()).to_pylist()).segments(least, nothing)[0])
+            size += len(held[-1])
+            if size > 3_000_000:
+                yield count(held)
+                held, size = [], 0
+        if held:
+            yield count(held)
 
     counted = docs.select(text).mapInArrow(tally, "mark int, times long").groupBy("mark").agg(F.sum("times").alias("times"))
     marks = [r["mark"] for r in counted.where("times >= 200").orderBy(F.desc("times"), "mark").limit(most).collect()]

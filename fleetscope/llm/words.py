@@ -11,10 +11,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 CHUNK_BYTES = 1_000_000
+HASHED_BYTES = 250_000  # taken at a time, as hashing needs many times the memory of the text
 
 _codes = np.random.default_rng(20_240_501).integers(1, 1 << 63, 256, dtype=np.uint64)
 BYTE_CODES = _codes * np.uint64(2) + np.uint64(1)
@@ -33,7 +36,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    return _powers(int(base), 1 << max(10, (n - 1).bit_length()))[:n]
+    return _powers(int(base), 1 << max(10, int(n - 1).bit_length()))[:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -59,9 +62,14 @@ class Words:
         if len(data) and not space[0]:
             edges = np.concatenate([[0], edges])
         self.start, self.end = edges[::2], edges[1::2]
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(codes[data] * powers(BASE, len(data)), dtype=np.uint64)])
-        self.hash = mix((sums[self.end] - sums[self.start]) * powers(BASE_INVERSE, len(data))[self.start])
         self.first = np.searchsorted(self.start, self.text_start)
+        self.hash = np.empty(len(self.start), dtype=np.uint64)
+        for a, b in chunks(texts, HASHED_BYTES):
+            low, high = self.text_start[a], self.text_start[b]
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(codes[data[low:high]] * powers(BASE, high - low), dtype=np.uint64)])
+            i, j = self.first[a], self.first[b]
+            start, end = self.start[i:j] - low, self.end[i:j] - low
+            self.hash[i:j] = mix((sums[end] - sums[start]) * powers(BASE_INVERSE, high - low)[start])
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Rabin-Karp hash of every run of ``size`` words inside one text, and the index of its first word."""
@@ -115,3 +123,14 @@ def chunks(texts: list[bytes | None], size: int = CHUNK_BYTES) -> Iterator[tuple
         held += n
     if len(texts) > begin:
         yield begin, len(texts)
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes of text in ``column``; a longer text is a batch of its own."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64))
+        begin = held = 0
+        while begin < len(ends):
+            end = max(begin + 1, int(np.searchsorted(ends, held + size, side="right")))
+            yield batch.slice(begin, end - begin)
+            begin, held = end, int(ends[end - 1])
