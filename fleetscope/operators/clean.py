@@ -11,6 +11,7 @@ one task.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -53,40 +54,23 @@ def require_columns(df: DataFrame, columns: Iterable[str], where: str = "") -> D
     return df
 
 
-def normalize_header(name: str) -> str:
-    """Header spelling used for synonym matching: trimmed, lower case, separators as underscores."""
-    s = str(name).strip().lower()
-    for sep in (" ", "-", "/"):
-        s = s.replace(sep, "_")
-    return s.replace("__", "_")
+def header_key(name: str) -> str:
+    """A header as it is compared with the known spellings: lower case, with ``_`` for space, dash and slash."""
+    return re.sub("[ /-]", "_", name.strip().lower()).replace("__", "_")
 
 
-def header_mapping(columns: Sequence[str], synonyms: Mapping[str, Sequence[str]] = HEADER_SYNONYMS,
-                   forced: Mapping[str, str] | None = None) -> dict[str, str]:
-    """Source column -> canonical name.
+def match_headers(columns: Sequence[str], synonyms: Mapping[str, Sequence[str]] = HEADER_SYNONYMS,
+                  forced: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The source column of each canonical column that has one.
 
-    Forced renames come first. Then each source column, left to right, takes
-    the first canonical name (in ``synonyms`` order) not yet taken whose
-    spellings include its normalised header.
+    A forced rename decides its canonical column. Any other gets the leftmost
+    free source column that is spelled in one of its known ways.
     """
-    mapping: dict[str, str] = {}
-    taken: set[str] = set()
-    for src, dst in (forced or {}).items():
-        if src in columns:
-            mapping[src] = dst
-            taken.add(dst)
-    for src in columns:
-        if src in mapping:
-            continue
-        n = normalize_header(src)
-        for target, spellings in synonyms.items():
-            if target in taken:
-                continue
-            if n == target or n in spellings:
-                mapping[src] = target
-                taken.add(target)
-                break
-    return mapping
+    found = {target: source for source, target in (forced or {}).items() if source in columns}
+    for target in (t for t in synonyms if t not in found):
+        fitting = [c for c in columns if c not in found.values() and header_key(c) in {target, *synonyms[target]}]
+        found |= {target: c for c in fitting[:1]}
+    return found
 
 
 def conform_columns(raw: DataFrame, synonyms: Mapping[str, Sequence[str]] = HEADER_SYNONYMS,
@@ -96,8 +80,7 @@ def conform_columns(raw: DataFrame, synonyms: Mapping[str, Sequence[str]] = HEAD
     Canonical columns the input lacks are added as nulls, except the required
     ones, whose absence fails with the full list.
     """
-    mapping = header_mapping(raw.columns, synonyms, forced)
-    by_target = {dst: src for src, dst in mapping.items()}
+    by_target = match_headers(raw.columns, synonyms, forced)
     if order_column in raw.columns:
         by_target.setdefault(order_column, order_column)
     missing = [c for c in REQUIRED_RAW_COLUMNS if c not in by_target]

@@ -22,9 +22,6 @@ ENRICHED_COLUMNS = (
     "cleaned_at", "model_key", "model_name", "manufacturer", "entry_year",
 )
 
-# A country-to-region map beyond this many rows is joined without a broadcast hint.
-MAX_BROADCAST_MAP_ROWS = 100_000
-
 
 def country_region_dimension(mapping: DataFrame) -> DataFrame:
     """Tidy the country-to-region map: normalised country, trimmed region, distinct pairs.
@@ -48,35 +45,27 @@ def conflicting_countries(dimension: DataFrame) -> DataFrame:
     return dimension.where(F.col("regions_for_country") > 1).select("country", "region").orderBy("country", "region")
 
 
-def _checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint only after proving the table has at most ``max_rows`` rows."""
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
 def attach_models(clean: DataFrame, models: DataFrame) -> DataFrame:
     """Left join on the exact designator, adding model name, maker and entry year."""
     dim = models.select("aircraft_type", "model_name", "manufacturer", "entry_year")
     return clean.join(dim, "aircraft_type", "left")
 
 
-def attach_region(fleet: DataFrame, mapping: DataFrame, broadcast_limit: int = MAX_BROADCAST_MAP_ROWS) -> DataFrame:
+def attach_region(fleet: DataFrame, mapping: DataFrame) -> DataFrame:
     """Normalise the country and left join the region; a country with several regions yields several rows."""
     regions = mapping.select(F.col("country").alias("_map_country"), "region")
-    regions = _checked_broadcast(regions, broadcast_limit)
     normalized = fleet.withColumn("country", normalize_key("country"))
     return normalized.join(regions, normalized["country"] == regions["_map_country"], "left").drop("_map_country")
 
 
-def enrich_fleet(clean: DataFrame, models: DataFrame, dimension: DataFrame,
-                 broadcast_limit: int = MAX_BROADCAST_MAP_ROWS) -> DataFrame:
+def enrich_fleet(clean: DataFrame, models: DataFrame, dimension: DataFrame) -> DataFrame:
     """Clean fleet + per-type model metadata + region.
 
     ``model_key`` is the designator and ``manufacturer`` stays null because no
     source supplies it.
     """
     with_models = attach_models(clean, models).withColumn("model_key", F.col("aircraft_type"))
-    return attach_region(with_models, dimension, broadcast_limit).select(
+    return attach_region(with_models, dimension).select(
         *[F.col(c) if c != "manufacturer" else F.col(c).cast("string") for c in ENRICHED_COLUMNS]
     )
 

@@ -22,7 +22,6 @@ Design notes
 from __future__ import annotations
 
 import itertools
-import os
 import math
 from fractions import Fraction
 
@@ -99,6 +98,10 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 # --- K-means ---------------------------------------------------------------
 
+# Once no centre moves by more than this, no airline is nearer another centre by more than 1e-9.
+STILL = 4e-10
+
+
 def _sq_dist(centre: np.ndarray) -> Column:
     terms = [(F.col(z) - F.lit(float(c))) * (F.col(z) - F.lit(float(c))) for z, c in zip(ZCOLS, centre)]
     out = terms[0]
@@ -127,11 +130,11 @@ def _cluster_means(assigned: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]
     return means, counts
 
 
-def polish_partition(z: DataFrame, centres: np.ndarray, max_steps: int = 100) -> tuple[np.ndarray, DataFrame]:
+def polish_partition(z: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, DataFrame]:
     """Lloyd steps until stable; empty clusters are re-seeded with the farthest point."""
     k = len(centres)
     centres = np.array(centres, dtype=float)
-    for _ in range(max_steps):
+    while True:
         assigned = _assign(z, centres)
         means, counts = _cluster_means(assigned, k)
         empty = np.where(counts == 0)[0]
@@ -144,10 +147,9 @@ def polish_partition(z: DataFrame, centres: np.ndarray, max_steps: int = 100) ->
             for j, r in zip(empty, far):
                 centres[j] = [r[c] for c in ZCOLS]
             continue
-        if np.allclose(means, centres, rtol=0, atol=1e-12):
+        if np.allclose(means, centres, rtol=0, atol=STILL):
             return centres, assigned
         centres = means
-    return centres, _assign(z, centres)
 
 
 def _sq_dist_to(centre) -> Column:
@@ -165,7 +167,7 @@ def _uniform(seed: int, *parts) -> Column:
     return (F.abs(h % F.lit(1 << 52)) + F.lit(1)).cast("double") / F.lit(float((1 << 52) + 2))
 
 
-def kmeans_multi(z: DataFrame, ks: list[int], starts: int = 10, seed: int = 42, max_iter: int = 100,
+def kmeans_multi(z: DataFrame, ks: list[int], starts: int = 10, seed: int = 42,
                  tol: float = 1e-3, initial: dict[int, np.ndarray] | None = None) -> dict[int, tuple[float, np.ndarray]]:
     """Best-of-``starts`` K-means for every k in ``ks``, all fits advancing together.
 
@@ -221,12 +223,8 @@ def kmeans_multi(z: DataFrame, ks: list[int], starts: int = 10, seed: int = 42,
             centres[r].append(got.get(r, centres[r][0]))
     # Lloyd steps for all unconverged runs at once.
     cost: dict[int, float] = {}
-    iterations = 0
     active = set(centres)
-    for _ in range(max_iter):
-        if not active:
-            break
-        iterations += 1
+    while active:
         d = with_distances(rep.where(F.col("_run").isin(sorted(active))), {r: centres[r] for r in active})
         stats = d.groupBy("_run", "_cluster").agg(
             F.count("*").alias("_n"), F.sum("_d2").alias("_sse"), *[F.avg(c).alias(c) for c in ZCOLS]).collect()
@@ -236,13 +234,13 @@ def kmeans_multi(z: DataFrame, ks: list[int], starts: int = 10, seed: int = 42,
             new[row["_run"]][row["_cluster"]] = [row[c] for c in ZCOLS]
             sse[row["_run"]] += row["_sse"]
         for r in list(active):
+            # Each step lowers the cost until the partition is stable, so every run ends.
+            settled = sse[r] >= cost.get(r, np.inf) * (1 - 1e-13)
             cost[r] = sse[r]
-            if np.max(np.abs(np.array(new[r]) - np.array(centres[r]))) <= max(tol, 1e-12):
+            if settled or np.max(np.abs(np.array(new[r]) - np.array(centres[r]))) <= max(tol, STILL):
                 active.discard(r)
             centres[r] = new[r]
     rep.unpersist()
-    if os.environ.get("FLEETSCOPE_TRACE"):
-        print(f"kmeans runs={len(runs)} iterations={iterations}", flush=True)
     best: dict[int, tuple[float, np.ndarray]] = {}
     for r, k, _ in runs:
         if k not in best or cost[r] < best[k][0]:

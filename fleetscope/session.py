@@ -2,13 +2,14 @@
 
 Jobs that cut lineage or keep streaming progress write under the folder the
 cluster names in ``spark.checkpoint.dir``. That folder is read from the
-session; only when it is unset (a local run) is a private temporary folder
-used instead.
+session. A local run may leave it unset and then uses a private temporary
+folder; on a cluster, where machines do not share those, that is an error.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -50,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         # getCheckpointDir returns a per-application subfolder; jobs write beside it.
         return os.path.dirname(root.rstrip("/"))
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         key = sc.applicationId
         if key not in _LOCAL_FALLBACK:

@@ -1,15 +1,18 @@
 """Designator-to-name sources: JSON lists, a headerless CSV feed and stored HTML pages.
 
-Each source is a stored table of raw payloads. Parsing stays in Spark SQL
-(``from_json``, ``from_csv``, regular expressions and higher-order array
-functions), so every payload is handled by the executor that holds it and no
+Each source is a stored table of raw payloads, parsed by Spark SQL functions
+(HTML character references by a pandas function), so every payload is handled by the executor that holds it and no
 payload passes through the driver.
 """
 
 from __future__ import annotations
 
+import html
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetscope.functions.text import strip_ws
 
@@ -25,15 +28,12 @@ def designator_names(lists: DataFrame) -> DataFrame:
     entry needs a non-empty description and a code of 3-4 letters or digits.
     Earlier lists win, then earlier positions within a list.
     """
-    elements = lists.select(
-        "list_id",
-        F.posexplode(F.when(F.ltrim(F.col("body")).startswith("["),
-                            F.from_json(F.col("body"), "array<string>"))).alias("pos", "element"),
-    )
-    entries = elements.select(
-        "list_id", "pos",
-        F.upper(strip_ws(F.get_json_object("element", "$.icaoCode"))).alias("code"),
-        strip_ws(F.get_json_object("element", "$.description")).alias("name"),
+    # The parser ignores what follows a value, so the body is parsed as a member, where nothing may follow it.
+    body = F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit("}")))
+    elements = lists.select("list_id", F.posexplode(F.try_variant_get(body, "$.body", "array<variant>")).alias("pos", "element"))
+    text = lambda path: strip_ws(F.try_variant_get("element", path, "string"))
+    entries = elements.where(F.schema_of_variant("element").startswith("OBJECT")).select(
+        "list_id", "pos", F.upper(text("$.icaoCode")).alias("code"), text("$.description").alias("name"),
     ).where(
         F.col("code").rlike(DESIGNATOR_PATTERN) & F.col("name").isNotNull() & (F.col("name") != "")
     )
@@ -42,15 +42,17 @@ def designator_names(lists: DataFrame) -> DataFrame:
     )
 
 
-# Quoted fields, doubled quotes inside quotes, and \N for a missing field.
-FEED_CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\\N", "emptyValue": ""}
+# Quoted fields and doubled quotes inside quotes. An unquoted \N is a missing field; a quoted one is text.
+MISSING = "\x01"
+FEED_CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": MISSING, "emptyValue": ""}
+UNQUOTED_MISSING = r'(?<=^|,)\s*\\N\s*(?=,|$)(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def feed_names(feed_lines: DataFrame) -> DataFrame:
     """First line per ICAO code of the headerless ``"name","iata","icao"`` planes feed."""
     parsed = feed_lines.where(strip_ws("line") != "").select(
         "line_no",
-        F.from_csv(F.col("line"), "name string, iata string, icao string", FEED_CSV_OPTIONS).alias("f"),
+        F.from_csv(F.regexp_replace("line", UNQUOTED_MISSING, MISSING), "name string, iata string, icao string", FEED_CSV_OPTIONS).alias("f"),
     )
     rows = parsed.select(
         "line_no",
@@ -67,16 +69,15 @@ def feed_names(feed_lines: DataFrame) -> DataFrame:
     )
 
 
-_ENTITIES = [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")]
+def _cell_markup(c):
+    """An HTML cell without its tags; a line break becomes a space."""
+    return F.regexp_replace(F.regexp_replace(c, r"(?is)<br\s*/?>", " "), r"(?s)<[^>]*>", "")
 
 
-def _cell_text(c):
-    """Text of an HTML cell: tags removed, common entities decoded, ends trimmed."""
-    x = F.regexp_replace(c, r"(?is)<br\s*/?>", " ")
-    x = F.regexp_replace(x, r"(?s)<[^>]*>", "")
-    for ent, ch in _ENTITIES:
-        x = F.replace(x, F.lit(ent), F.lit(ch))
-    return strip_ws(x)
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _plain_text(rows: pd.Series) -> pd.Series:
+    """Cells with their character references resolved."""
+    return rows.map(lambda cells: [html.unescape(c) for c in cells])
 
 
 def html_table_cells(pages: DataFrame) -> DataFrame:
@@ -87,13 +88,13 @@ def html_table_cells(pages: DataFrame) -> DataFrame:
     )
     rows = tables.select(
         "page_id", "table_no",
-        F.posexplode(F.regexp_extract_all("table", F.lit(r"(?is)<tr\b.*?</tr>"), 0)).alias("row_no", "tr"),
+        F.posexplode(F.regexp_extract_all("table", F.lit(r"(?is)<tr\b.*?(?=<tr\b|</tr>|</table>)"), 0)).alias("row_no", "tr"),
     )
     return rows.select(
         "page_id", "table_no", "row_no",
-        F.transform(
-            F.regexp_extract_all("tr", F.lit(r"(?is)<t[hd]\b[^>]*>(.*?)</t[hd]>"), 1), _cell_text
-        ).alias("cells"),
+        # A cell ends at its closing tag, at the next cell or with its row.
+        F.transform(_plain_text(F.transform(
+            F.regexp_extract_all("tr", F.lit(r"(?is)<t[hd]\b[^>]*>(.*?)(?=</?t[hd]\b|$)"), 1), _cell_markup)), strip_ws).alias("cells"),
     )
 
 

@@ -14,11 +14,11 @@ def raw_rows(spark, rows):
 
 
 def test_header_mapping_takes_leftmost_synonym():
-    mapping = clean.header_mapping(["Operator", "Airline", "Aircraft Type", "Tail-Number", "Fleet Size", "x"])
-    assert mapping == {"Operator": "airline_name", "Aircraft Type": "aircraft_type",
-                       "Tail-Number": "registration", "Fleet Size": "total_fleet_size"}
-    forced = clean.header_mapping(["Operator", "Airline"], forced={"Airline": "airline_name"})
-    assert forced == {"Airline": "airline_name"}
+    mapping = clean.match_headers(["Operator", "Airline", "Aircraft Type", "Tail-Number", "Fleet Size", "x"])
+    assert mapping == {"airline_name": "Operator", "aircraft_type": "Aircraft Type",
+                       "registration": "Tail-Number", "total_fleet_size": "Fleet Size"}
+    forced = clean.match_headers(["Operator", "Airline"], forced={"Airline": "airline_name"})
+    assert forced == {"airline_name": "Airline"}
 
 
 def test_missing_required_columns_are_listed(spark):

@@ -65,3 +65,24 @@ def test_csv_round_trip(spark, scratch):
     sinks.write_csv_table(df, path, single_file=True)
     back = sinks.read_csv_table(spark, path, df.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_designator_lists_must_be_whole_arrays_of_objects(spark):
+    # Made-up payloads.
+    entry = lambda code: json.dumps({"icaoCode": code, "description": "Name"})
+    bodies = [f"\n [{entry('AAA1')}]", f"[{entry('BBB1')}] trailing", json.dumps([entry("CCC1")]), entry("DDD1"), "null"]
+    df = spark.createDataFrame(list(enumerate(bodies)), "list_id long, body string")
+    assert [r.aircraft_type for r in designators.designator_names(df).collect()] == ["AAA1"]
+
+
+def test_quoted_missing_mark_is_text(spark):
+    df = spark.createDataFrame([(1, '"\\N","a,\\N,b","AAA1"'), (2, '\\N,\\N,"AAA2"')], "line_no long, line string")
+    got = {r.aircraft_type: (r.model_name_openflights, r.iata_code) for r in designators.feed_names(df).collect()}
+    assert got == {"AAA1": ("\\N", "a,\\N,b"), "AAA2": (None, None)}
+
+
+def test_page_cells_without_closing_tags_and_with_character_references(spark):
+    page = "<table><tr><th>ICAO<th>Model</tr><tr><td>AAA1<td>Caf&eacute; &#8211; X<tr><td>AAA2</td><td>&lt;b&gt;</td></tr></table>"
+    df = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    got = {r.aircraft_type: r.model_name_wikipedia for r in designators.page_designator_names(df).collect()}
+    assert got == {"AAA1": "Café – X", "AAA2": "<b>"}
