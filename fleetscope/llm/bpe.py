@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from fleetscope.llm.words import ragged, small_batches
 
 # White space as Unicode defines it; contractions, letters, digits and other signs split as the vocabulary was built.
-WHITE = r"\t-\r \x85\xa0  -     　"
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+"
                 rf"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 NO_RANK = np.int64(1 << 40)
