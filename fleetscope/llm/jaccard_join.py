@@ -29,6 +29,7 @@ from fleetscope.session import fresh_dir
 
 COUNTED_SHARE = 0.4
 BLOCK = 100
+SALTS = 256
 
 
 def prefix_size(n, percent: int):
@@ -100,10 +101,12 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", shin
     texts = store(candidate_sets(docs, key, text, shingle_words, percent), f"{folder}/sets")
     similar = lambda both, m, n: 100 * both >= percent * (m + n - both)
 
-    # Equal sets: one text stands for all.
-    named = texts.where("shingles is not null and key is not null").withColumn("name", F.xxhash64("shingles"))
-    first = named.groupBy("name", "n_shingles").agg(F.min("key").alias("first"))
-    copies = named.select("key", "name", "n_shingles").join(first, ["name", "n_shingles"]).select(F.col("key").alias("a"), F.col("first").alias("b")).where("a != b")
+    # Equal sets: one text stands for all. A large group of copies is dealt by salt, so that no task holds all of it.
+    named = texts.where("shingles is not null and key is not null").withColumns({"name": F.xxhash64("shingles"), "salt": F.pmod(F.xxhash64("key"), F.lit(SALTS))})
+    salted = named.groupBy("name", "n_shingles", "salt").agg(F.min("key").alias("least"))
+    first = salted.groupBy("name", "n_shingles").agg(F.min("least").alias("first"))
+    copies = named.select("key", "name", "n_shingles", "salt").join(
+        salted.join(first, ["name", "n_shingles"]), ["name", "n_shingles", "salt"]).select(F.col("key").alias("a"), F.col("first").alias("b")).where("a != b")
     sets = named.join(first.select(F.col("first").alias("key"), "name", "n_shingles"), ["key", "name", "n_shingles"]).select("key", "n_shingles", "shingles")
 
     # The rarest shingles of a text decide which regions it joins; similar texts share at least one of them.
