@@ -13,19 +13,18 @@ Design notes
   centre, every centre the mean of its members).
 * k-NN is exact without an all-pairs join. Training points are deduplicated
   by vector (keeping the k smallest names per vector, which is all a query can
-  ever use), then searched on a multi-level grid: each query vector looks at
-  the 3^4 cells around it, and it is resolved once its k-th distance is within
-  one cell width, which proves no unsearched point can be closer. Unresolved
-  queries move to a grid twice as coarse.
+  ever use) and cut at medians into small leaves, wherever they crowd. Each
+  query vector searches its own leaf, then only the leaves whose bounds lie
+  within the distance of its k-th neighbour so far.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -360,28 +359,49 @@ def cluster_holdout_split(clusters: DataFrame, test_share: float = 0.2, seed: in
 
 # --- k nearest neighbours -------------------------------------------------------
 
-_OFFSETS = list(itertools.product((-1, 0, 1), repeat=len(ZCOLS)))
+# Training vectors that place the cuts between leaves; every vector is then searched.
+CUT_SAMPLE = 100_000
 
 
-def _cells(h: float, lo: list[float]) -> list[Column]:
-    return [F.floor((F.col(z) - F.lit(lo[i])) / F.lit(h)).cast("long").alias(f"_c{i}") for i, z in enumerate(ZCOLS)]
+def median_cuts(points: np.ndarray, leaf_rows: int) -> np.ndarray:
+    """A tree that halves the points at the median of their widest axis until a leaf holds at most ``leaf_rows``.
+
+    One row per node: axis (-1 for a leaf), cut, node below the cut, node at or above it.
+    """
+    nodes, pending = [(-1, 0.0, 0, 0)], [(0, points)]
+    while pending:
+        at, p = pending.pop()
+        if len(p) <= leaf_rows or not np.ptp(p, axis=0).any():
+            continue
+        axis = int(np.argmax(np.ptp(p, axis=0)))
+        x = p[:, axis]
+        cut = max(float(np.median(x)), float(x[x > x.min()].min()))
+        nodes[at] = (axis, cut, len(nodes), len(nodes) + 1)
+        pending += [(len(nodes), p[x < cut]), (len(nodes) + 1, p[x >= cut])]
+        nodes += [(-1, 0.0, 0, 0)] * 2
+    return np.array(nodes)
+
+
+def leaf_of(x: np.ndarray, tree: np.ndarray) -> np.ndarray:
+    """The leaf that each vector falls in."""
+    at = np.zeros(len(x), dtype=np.int64)
+    while (inner := np.flatnonzero(tree[at, 0] >= 0)).size:
+        axis, cut, below, above = tree[at[inner]].T
+        at[inner] = np.where(x[inner, axis.astype(int)] < cut, below, above)
+    return at
 
 
-def _neighbour_candidates(queries: DataFrame, train: DataFrame, h: float, lo: list[float], kk: int) -> DataFrame:
-    """Top-kk training rows per query vector among the 3^4 cells around it, with their distances."""
-    tcells = train.select("_t_name", "_t_label", *[F.col(z).alias(f"_t{z}") for z in ZCOLS],
-                          *_cells(h, lo))
-    offsets = F.array(*[F.array(*[F.lit(o) for o in combo]) for combo in _OFFSETS])
-    q = queries.select("_qid", *ZCOLS, *_cells(h, lo)).withColumn("_off", F.explode(offsets))
-    q = q.select("_qid", *ZCOLS, *[(F.col(f"_c{i}") + F.col("_off")[i]).alias(f"_c{i}") for i in range(len(ZCOLS))])
-    pairs = q.join(tcells, [f"_c{i}" for i in range(len(ZCOLS))])
-    d2 = None
-    for z in ZCOLS:
-        term = (F.col(z) - F.col(f"_t{z}")) * (F.col(z) - F.col(f"_t{z}"))
-        d2 = term if d2 is None else d2 + term
-    pairs = pairs.select("_qid", "_t_name", "_t_label", d2.alias("_d2"))
-    w = Window.partitionBy("_qid").orderBy("_d2", "_t_name")
-    return pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= kk)
+def _nearest(queries: DataFrame, train: DataFrame, kk: int) -> DataFrame:
+    """The kk nearest training rows of every query vector among those of the leaves it visits."""
+    points = train.select("_leaf", "_t_name", "_t_label", *[F.col(z).alias(f"_t{z}") for z in ZCOLS])
+    d2 = sum(((F.col(z) - F.col(f"_t{z}")) * (F.col(z) - F.col(f"_t{z}")) for z in ZCOLS[1:]),
+             (F.col(ZCOLS[0]) - F.col(f"_t{ZCOLS[0]}")) * (F.col(ZCOLS[0]) - F.col(f"_t{ZCOLS[0]}")))
+    return _k_smallest(queries.join(points, "_leaf").select("_qid", "_t_name", "_t_label", d2.alias("_d2")), kk)
+
+
+def _k_smallest(found: DataFrame, kk: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("_qid").orderBy("_d2", "_t_name"))
+    return found.withColumn("_r", rank).where(F.col("_r") <= kk).drop("_r")
 
 
 def knn_neighbours(train: DataFrame, queries: DataFrame, k: int = 5, approximate: bool = False) -> DataFrame:
@@ -389,52 +409,48 @@ def knn_neighbours(train: DataFrame, queries: DataFrame, k: int = 5, approximate
 
     ``train`` has airline_name, cluster and z columns; ``queries`` has z
     columns. Returns ``_qid`` (a struct of the query vector), the neighbour's
-    label and its distance. Exact unless ``approximate``, which accepts the
-    first grid level that yields k candidates.
+    label and its distance. Exact unless ``approximate``, which visits only
+    leaves within half the distance of the k-th neighbour found first.
     """
     spark = train.sparkSession
     tr = train.select(F.col("airline_name").alias("_t_name"), F.col("cluster").alias("_t_label"), *ZCOLS)
     # No query ever needs more than k rows of one identical vector: keep the k smallest names.
-    tr = tr.withColumn("_r", F.row_number().over(Window.partitionBy(*ZCOLS).orderBy("_t_name"))).where(
-        F.col("_r") <= k).drop("_r")
-    tr = tr.persist()
-    persisted = [tr]
-    qv = queries.select(*ZCOLS).distinct().withColumn("_qid", F.struct(*ZCOLS))
-    stats = tr.agg(F.count("*").alias("n"), *[F.min(z).alias(f"lo{i}") for i, z in enumerate(ZCOLS)],
-                   *[F.max(z).alias(f"hi{i}") for i, z in enumerate(ZCOLS)]).first()
-    n = int(stats["n"])
+    tr = _checkpointed(tr.withColumn("_r", F.row_number().over(Window.partitionBy(*ZCOLS).orderBy("_t_name"))).where(
+        F.col("_r") <= k))
+    n, distinct = tr.agg(F.count("*"), F.count_if(F.col("_r") == 1)).first()
     if n == 0:
         return spark.createDataFrame([], "_qid struct<z_fleet_size:double,z_diversity_score:double,"
                                          "z_modernity_index:double,z_new_gen_share:double>, _t_label int, _d2 double")
     kk = min(k, n)
-    lo = [float(stats[f"lo{i}"]) for i in range(len(ZCOLS))]
-    span = max(float(stats[f"hi{i}"]) - lo[i] for i in range(len(ZCOLS))) or 1.0
-    # Start near one training vector per cell for evenly spread data.
-    h = span / (2 ** max(1, math.ceil(math.log2(max(n, 2)) / len(ZCOLS))))
-    pending = qv.persist()
-    persisted.append(pending)
-    found: list[DataFrame] = []
-    per_query = Window.partitionBy("_qid")
-    while not pending.isEmpty():
-        cand = _neighbour_candidates(pending, tr, h, lo, kk)
-        cand = cand.withColumn("_n", F.count("*").over(per_query)).withColumn("_dk", F.max("_d2").over(per_query))
-        # Resolved once k candidates are found and the k-th lies within one cell width:
-        # every unsearched training vector is farther than that.
-        ok = (F.col("_n") >= kk) & ((F.col("_dk") <= F.lit((h * (1 - 1e-9)) ** 2)) | F.lit(approximate))
-        cand = cand.withColumn("_ok", ok).persist()
-        found.append(cand.where("_ok").select("_qid", "_t_label", "_d2"))
-        pending = pending.join(cand.where("_ok").select("_qid").distinct(), "_qid", "left_anti").persist()
-        persisted.extend([cand, pending])
-        h *= 2
-        approximate = False  # later levels are exact
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    # Write the neighbours once, then release the cached search levels.
-    out = _checkpointed(out)
-    for df in persisted:
-        df.unpersist()
-    return out
+    sample = tr.where(F.col("_r") == 1).select(*ZCOLS).orderBy(F.xxhash64(*ZCOLS)).limit(CUT_SAMPLE).toPandas().to_numpy()
+    # A query scans the bounds of all leaves and the rows of a few: both stay near the root of the table's size.
+    leaf_rows = max(16, math.isqrt(distinct) // 3)
+    tree = median_cuts(sample, max(1, leaf_rows * len(sample) // distinct))
+
+    @F.pandas_udf("long")
+    def leaf(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series) -> pd.Series:
+        return pd.Series(leaf_of(np.column_stack([a, b, c, d]), tree))
+
+    tr = _checkpointed(tr.withColumn("_leaf", leaf(*ZCOLS)))
+    bounds = tr.groupBy("_leaf").agg(*[F.min(z).alias(f"lo{z}") for z in ZCOLS], *[F.max(z).alias(f"hi{z}") for z in ZCOLS]).toPandas()
+    leaves, low, high = (bounds[c].to_numpy() for c in ("_leaf", [f"lo{z}" for z in ZCOLS], [f"hi{z}" for z in ZCOLS]))
+
+    @F.pandas_udf("array<long>")
+    def other_leaves(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series, home: pd.Series, reach: pd.Series) -> pd.Series:
+        def within(x: np.ndarray, own: int, limit: float) -> np.ndarray:
+            gap = np.maximum(np.maximum(low - x, x - high), 0.0)
+            # Added up in the order of the distances themselves, so that rounding cannot hide a leaf.
+            near = gap[:, 0] ** 2 + gap[:, 1] ** 2 + gap[:, 2] ** 2 + gap[:, 3] ** 2 <= limit
+            return leaves[near & (leaves != own)]
+        return pd.Series([within(*q) for q in zip(np.column_stack([a, b, c, d]), home, reach)], dtype=object)
+
+    qv = _checkpointed(queries.select(*ZCOLS).distinct().withColumns({"_qid": F.struct(*ZCOLS), "_leaf": leaf(*ZCOLS)}))
+    first = _checkpointed(_nearest(qv, tr, kk))
+    reach = first.groupBy("_qid").agg(F.when(F.count("*") >= kk, F.max("_d2")).alias("_reach"))
+    limit = F.coalesce(F.col("_reach") / (4 if approximate else 1), F.lit(math.inf))
+    visits = qv.join(reach, "_qid", "left").withColumn("_leaf", F.explode(other_leaves(*ZCOLS, "_leaf", limit)))
+    found = first.unionByName(_nearest(visits, tr, kk))
+    return _checkpointed(_k_smallest(found, kk).select("_qid", "_t_label", "_d2"))
 
 
 def knn_vote(neighbours: DataFrame) -> DataFrame:

@@ -93,6 +93,26 @@ def test_knn_matches_brute_force_with_ties_and_hot_vectors(spark):
     assert got == want
 
 
+def test_knn_is_exact_beside_a_far_outlier(spark):
+    rng = np.random.default_rng(11)
+    points = rng.normal(size=(900, 4))
+    points[0] = 1e4  # one airline far from all others must not coarsen the search
+    rows = [(f"a{i:03d}", int(i % 4), *map(float, p)) for i, p in enumerate(points)]
+    df = spark.createDataFrame(rows, "airline_name string, cluster int, " + ", ".join(f"{z} double" for z in segment.ZCOLS))
+    train, queries = df.where("airline_name < 'a700'"), df.where("airline_name >= 'a700'").drop("cluster")
+    got = {r.airline_name: r.prediction for r in segment.knn_predict(train, queries, "airline_name", 5).collect()}
+    want = brute_force_knn({r[0]: (r[2:], r[1]) for r in rows[:700]}, {r[0]: r[2:] for r in rows[700:]}, 5)
+    assert got == want
+
+
+def test_median_cuts_bound_every_leaf():
+    points = np.random.default_rng(5).normal(size=(1000, 4))
+    points[:400, 0] = 0.0
+    points[0] = 1e6
+    leaves = segment.leaf_of(points, segment.median_cuts(points, 16))
+    assert np.bincount(leaves).max() <= 16
+
+
 def test_confusion_matrix_has_full_grid(spark):
     preds = spark.createDataFrame([("a", 0, 0), ("b", 0, 2), ("c", 2, 2)], "airline_name string, label int, prediction int")
     cm = {(r.label, r.prediction): r["count"] for r in segment.knn_confusion_matrix(preds).collect()}
