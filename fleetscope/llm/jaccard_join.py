@@ -105,9 +105,9 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", shin
     named = texts.where("shingles is not null and key is not null").withColumns({"name": F.xxhash64("shingles"), "salt": F.pmod(F.xxhash64("key"), F.lit(SALTS))})
     salted = named.groupBy("name", "n_shingles", "salt").agg(F.min("key").alias("least"))
     first = salted.groupBy("name", "n_shingles").agg(F.min("least").alias("first"))
-    copies = named.select("key", "name", "n_shingles", "salt").join(
-        salted.join(first, ["name", "n_shingles"]), ["name", "n_shingles", "salt"]).select(F.col("key").alias("a"), F.col("first").alias("b")).where("a != b")
-    sets = named.join(first.select(F.col("first").alias("key"), "name", "n_shingles"), ["key", "name", "n_shingles"]).select("key", "n_shingles", "shingles")
+    copies = store(named.select("key", "name", "n_shingles", "salt").join(
+        salted.join(first, ["name", "n_shingles"]), ["name", "n_shingles", "salt"]).where("key != first").select("key", "name", "n_shingles", "first"), f"{folder}/copies")
+    sets = named.join(copies.select("key", "name", "n_shingles").distinct(), ["key", "name", "n_shingles"], "left_anti").select("key", "n_shingles", "shingles")
 
     # The rarest shingles of a text decide which regions it joins; similar texts share at least one of them.
     shingles = sets.select("key", "n_shingles", F.explode("shingles").alias("shingle"))
@@ -117,6 +117,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", shin
                                                      F.row_number().over(of_text.orderBy("texts", "shingle")).alias("rank"))
     allowed = F.expr(f"n_shingles - (n_shingles * {percent} + 99) div 100 + 1")
     members = ranked.where(F.col("rank") <= allowed - (F.col("n_shingles") - F.col("repeated"))).where("key != pivot").select("pivot", "key").distinct()
+    members = store(members, f"{folder}/members")
 
     pivots = sets.select(F.col("key").alias("pivot"), F.col("n_shingles").alias("m"), F.col("shingles").alias("of_pivot"))
     both = F.size(F.array_intersect("shingles", "of_pivot"))
@@ -125,7 +126,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", shin
     placed = store(placed, f"{folder}/placed")
     within = store(region_links(placed, sets, percent), f"{folder}/links")
 
-    links = copies.unionByName(placed.where("linked").select(F.col("key").alias("a"), F.col("pivot").alias("b"))).unionByName(within)
+    links = copies.select(F.col("key").alias("a"), F.col("first").alias("b")).unionByName(placed.where("linked").select(F.col("key").alias("a"), F.col("pivot").alias("b"))).unionByName(within)
     groups = connected_components(links)
     return texts.join(groups, F.col("key") == F.col("node"), "left").select(
         F.col("key").alias(key), "n_shingles", F.coalesce("component", "key").alias("component_id"))
