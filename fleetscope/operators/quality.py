@@ -40,6 +40,19 @@ def distinct_countries(clean: DataFrame) -> DataFrame:
     )
 
 
+def declared_fleet_gaps(clean: DataFrame) -> DataFrame:
+    """Per airline, its listed aircraft against the fleet size it declares: a gap shows an incomplete export.
+
+    ``declared_min`` and ``declared_max`` differ where the airline's rows contradict each other; without a declared
+    size the gap is null.
+    """
+    per = clean.groupBy("airline_name").agg(
+        F.count("*").alias("aircraft_rows"), F.min("total_fleet_size").alias("declared_min"),
+        F.max("total_fleet_size").alias("declared_max"))
+    gap = F.greatest(F.col("declared_max") - F.col("aircraft_rows"), F.lit(0))
+    return per.withColumn("missing_aircraft", F.when(F.col("declared_max").isNotNull(), gap).cast("long"))
+
+
 def types_missing_name(resolved: DataFrame) -> DataFrame:
     """Sorted looked-up designators whose model name is null or blank."""
     return resolved.where(is_blank("model_name")).select("aircraft_type").distinct().orderBy("aircraft_type")

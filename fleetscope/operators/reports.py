@@ -104,6 +104,11 @@ def fleet_base_estimated(enriched: DataFrame, as_of_year: int | None = None) ->
     )
 
 
+def fleet_base_estimated_by_category(estimated: DataFrame) -> DataFrame:
+    """The category measures with an estimated entry year where the real one is missing."""
+    return modernity_by_category(estimated.withColumn("entry_year", F.col("entry_year_used")))
+
+
 def modernity_by_oem(estimated: DataFrame) -> DataFrame:
     """Per major commercial maker: all aircraft, those with a used year, and modern shares of the latter."""
     y = F.col("entry_year_used")

@@ -113,6 +113,17 @@ def upsert_year_cache(w: FleetWorkload, cache_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("model_name_norm", "entry_year", "source")
 
 
+def type_entry_years_next_run(w: FleetWorkload, cache_dir: str) -> DataFrame:
+    """Write the year cache that this run leaves, then resolve all types again from it.
+
+    Names that this run dated are found in the cache and need no further lookup.
+    """
+    from fleetscope.operators import lookup
+
+    cache = upsert_year_cache(w, cache_dir).withColumn("row_id", F.monotonically_increasing_id())
+    return lookup.type_entry_years(lookup.resolve_types(w.type_names, cache, w.tables.api_responses))
+
+
 METRICS_SCHEMA = T.StructType([
     T.StructField("k", T.ArrayType(T.IntegerType())),
     T.StructField("inertia", T.ArrayType(T.DoubleType())),
@@ -151,9 +162,8 @@ def segment_airlines(w: FleetWorkload, out_dir: str) -> DataFrame:
     base = out_dir.rstrip("/")
     sinks.write_parquet_table(w.features, f"{base}/airline_features")
     sinks.write_parquet_table(w.scores, f"{base}/airline_scores")
-    sinks.write_parquet_table(w.scaler, f"{base}/scaler")
+    save_segment_model(w, base)
     sinks.write_parquet_table(w.centroids, f"{base}/centroids")
-    sinks.write_parquet_table(w.training_points, f"{base}/knn_training_points")
     record = segmentation_record(w.elbow, w.accuracy, w.confusion)
     write_segmentation_metrics(record, f"{base}/metrics")
     table = (w.scores.join(w.clusters.select("airline_name", "new_gen_share", "cluster"), "airline_name")
@@ -162,6 +172,13 @@ def segment_airlines(w: FleetWorkload, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/airline_clusters")
 
 
+def save_segment_model(w: FleetWorkload, model_dir: str) -> None:
+    """Store what scoring new profiles needs: the scaler and the k-NN training points."""
+    base = model_dir.rstrip("/")
+    sinks.write_parquet_table(w.scaler, f"{base}/scaler")
+    sinks.write_parquet_table(w.training_points, f"{base}/knn_training_points")
+
+
 def load_segment_model(spark: SparkSession, model_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored scaler and the stored k-NN training points of a segmentation run."""
     base = model_dir.rstrip("/")

@@ -344,8 +344,29 @@ def cluster_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster of each submitted airline profile, from the stored scaler and classifier."""
+    from fleetscope.plans import jobs
+
     w = _w(spark, tables_dir)
-    return segment.score_profiles(w.tables.airline_profiles, w.scaler, w.training_points, w.knn_k)
+    model = jobs.run_dir(spark, "segment-model")
+    jobs.save_segment_model(w, model)
+    return jobs.score_profiles_with_model(w.tables.airline_profiles, model, w.knn_k)
+
+
+def declared_fleet_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed aircraft of every airline against its declared fleet size."""
+    return quality.declared_fleet_gaps(_w(spark, tables_dir).clean)
+
+
+def fleet_base_estimated_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Modernity per aircraft category, estimated entry years included."""
+    return reports.fleet_base_estimated_by_category(_w(spark, tables_dir).estimated)
+
+
+def type_entry_years_next_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry years of all types as the next run finds them, from the cache that this run leaves."""
+    from fleetscope.plans import jobs
+
+    return jobs.type_entry_years_next_run(_w(spark, tables_dir), jobs.run_dir(spark, "year-cache"))
 
 
 # --- jobs with sinks ----------------------------------------------------------------------

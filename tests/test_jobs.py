@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from fleetscope.operators import segment
 from fleetscope.plans import jobs
 from fleetscope.plans.workload import FleetWorkload
 from fleetscope.sources import sinks
@@ -55,3 +56,25 @@ def test_metrics_record_round_trip(spark, scratch):
     assert back.k == [1, 2, 3] and back.inertia == [9.0, 5.0, 2.5]
     assert back.confusion_matrix == [[1, 1], [0, 1]] and back.accuracy == 2 / 3
     assert tuple(back) == tuple(record.first())
+
+
+def test_next_run_finds_dated_names_in_the_cache(workload, scratch):
+    first = {r.aircraft_type: r for r in workload.resolved.collect()}
+    again = {r.aircraft_type: r for r in jobs.type_entry_years_next_run(workload, scratch).collect()}
+    assert first.keys() == again.keys()
+    assert not {"found", "wiki_lead"} & {r.status for r in again.values()}
+    dated = [t for t, r in first.items() if r.entry_year is not None]
+    assert dated and all(again[t].status == "cache_hit" for t in dated)
+
+
+def test_scores_profiles_with_the_stored_model(spark, scratch):
+    z = ", ".join(f"{c} double" for c in segment.ZCOLS)
+    points = [(f"a{i}", i % 2, *[float(i % 2 * 4)] * 4) for i in range(12)]
+    spark.createDataFrame(points, f"airline_name string, cluster int, {z}").write.parquet(f"{scratch}/knn_training_points")
+    features = spark.createDataFrame([(f"a{i}", *[float(i)] * 4) for i in range(5)], "airline_name string, " + ", ".join(f"{f} double" for f in segment.FEATURES))
+    segment.scaler_stats(features).write.parquet(f"{scratch}/scaler")
+    profiles = spark.createDataFrame(
+        [(1, None, None, None, None), (2, 1e9, 1e9, 1e9, 1e9), (3, float("nan"), 0.0, 0.0, float("nan"))],
+        "profile_id long, fleet_size double, diversity_score double, modernity_index double, new_gen_share double")
+    got = {r.profile_id: r.cluster for r in jobs.score_profiles_with_model(profiles, scratch).collect()}
+    assert got == {1: 0, 2: 1, 3: 0}

@@ -118,3 +118,17 @@ def test_global_rank_matches_sorted_order(spark):
     got = [(r.rank, r.airline_name) for r in ranked.orderBy("rank").collect()]
     want = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert got == [(i + 1, r[0]) for i, r in enumerate(want)]
+
+
+def test_declared_fleet_gaps(spark):
+    rows = [("A", 5), ("A", 3), ("A", None), ("B", None), ("C", 1), ("C", 1)]
+    clean = spark.createDataFrame(rows, "airline_name string, total_fleet_size int")
+    got = {r[0]: tuple(r)[1:] for r in quality.declared_fleet_gaps(clean).collect()}
+    assert got == {"A": (3, 3, 5, 2), "B": (1, None, None, None), "C": (2, 1, 1, 0)}
+
+
+def test_category_report_counts_estimated_years(spark):
+    rows = [("B738", None, 2016), ("B738", None, 2012), ("B738", None, None)]
+    estimated = spark.createDataFrame(rows, "model_key string, manufacturer string, entry_year_used int")
+    row, = reports.fleet_base_estimated_by_category(estimated).collect()
+    assert tuple(row)[1:] == (2, 2014.0, 50.0, 100.0)
