@@ -116,16 +116,14 @@ def dedup_fleet(df: DataFrame, order_column: str = "row_id") -> DataFrame:
     without one by (airline, aircraft type). Comparisons are exact. ``min`` of
     a struct led by the unique order column picks the whole first row, and as a
     declarative aggregate it is combined map-side, so hot keys are reduced
-    before the shuffle.
+    before the shuffle. Airline and registration are grouping columns, so
+    filters on them reach the scan; all other columns of ``df`` are shuffled.
     """
-    has_reg = F.col("registration").isNotNull()
-    key = F.when(has_reg, F.col("registration")).otherwise(F.col("aircraft_type"))
-    others = [c for c in df.columns if c != order_column]
-    return (
-        df.groupBy(F.col("airline_name").alias("_airline"), has_reg.alias("_has_reg"), key.alias("_key"))
-        .agg(F.min(F.struct(order_column, *others)).alias("_first"))
-        .select("_first.*")
-    )
+    unregistered_type = F.when(F.col("registration").isNull(), F.col("aircraft_type"))
+    others = [c for c in df.columns if c not in (order_column, "airline_name", "registration")]
+    first = df.groupBy("airline_name", "registration", unregistered_type.alias("_type")).agg(
+        F.min(F.struct(order_column, *others)).alias("_first"))
+    return first.select("airline_name", "registration", "_first.*").select(df.columns)
 
 
 def stamp_cleaned_at(df: DataFrame, now: _dt.datetime | Column | None = None) -> DataFrame:
@@ -141,10 +139,14 @@ def stamp_cleaned_at(df: DataFrame, now: _dt.datetime | Column | None = None) ->
 
 def clean_fleet(raw: DataFrame, now: _dt.datetime | Column | None = None,
                 synonyms: Mapping[str, Sequence[str]] = HEADER_SYNONYMS,
-                forced: Mapping[str, str] | None = None) -> DataFrame:
-    """Scraped rows -> clean fleet: canonical columns, tidy text, no blank keys, no duplicates."""
+                forced: Mapping[str, str] | None = None, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """Scraped rows -> clean fleet: canonical columns, tidy text, no blank keys, no duplicates.
+
+    Only ``columns`` and those that tell aircraft apart are read and shuffled.
+    """
     tidy = drop_blank_keys(tidy_fleet_rows(conform_columns(raw, synonyms, forced)))
-    return stamp_cleaned_at(dedup_fleet(tidy), now).select(*CLEAN_COLUMNS)
+    needed = {"row_id", "airline_name", "aircraft_type", "registration", *columns}
+    return stamp_cleaned_at(dedup_fleet(tidy.select([c for c in tidy.columns if c in needed])), now).select(*columns)
 
 
 # The clean fleet in DuckDB SQL (without cleaned_at), the shared start of the

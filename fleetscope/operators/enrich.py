@@ -62,12 +62,20 @@ def enrich_fleet(clean: DataFrame, models: DataFrame, dimension: DataFrame) -> D
     """Clean fleet + per-type model metadata + region.
 
     ``model_key`` is the designator and ``manufacturer`` stays null because no
-    source supplies it.
+    source supplies it. Columns that ``clean`` was made without are left out.
     """
     with_models = attach_models(clean, models).withColumn("model_key", F.col("aircraft_type"))
-    return attach_region(with_models, dimension).select(
-        *[F.col(c) if c != "manufacturer" else F.col(c).cast("string") for c in ENRICHED_COLUMNS]
-    )
+    located = attach_region(with_models, dimension).withColumn("manufacturer", F.col("manufacturer").cast("string"))
+    return located.select([c for c in (*ENRICHED_COLUMNS, "aircraft") if c in located.columns])
+
+
+def enrich_groups(clean: DataFrame, models: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The enriched fleet as groups of one airline, country and type; ``aircraft`` is the size of each.
+
+    Reports that only count need no more, and models, countries and regions are then looked up per group.
+    """
+    groups = clean.groupBy("airline_name", "country", "aircraft_type").agg(F.count("*").alias("aircraft"))
+    return enrich_fleet(groups, models, dimension)
 
 
 def unmapped_countries(enriched: DataFrame) -> DataFrame:

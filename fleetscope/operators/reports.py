@@ -4,13 +4,15 @@ Each view is a DataFrame function that Catalyst inlines into its callers.
 Aggregates are plain group-bys (partial aggregation before the shuffle, so
 hot airlines or types are pre-combined on every partition) and every rounded
 figure is computed from integer counts and sums with exact arithmetic.
+
+A row stands for one aircraft, or for as many as its column ``aircraft`` says.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.numeric import exact_mean, exact_pct, floor_div, pct_hundredths, round_half_even_ratio
@@ -20,6 +22,9 @@ from fleetscope.operators.ranking import top_k, with_rank
 
 MODERN_THRESHOLDS = (2015, 2010)
 FIRST_VALID_YEAR = 1900
+BASE_COLUMNS = (
+    "row_id", "airline_name", "country", "region", "aircraft_type", "registration", "total_fleet_size", "manufacturer", "model_key",
+)
 
 
 def current_year() -> int:
@@ -30,28 +35,34 @@ def _valid_year(col, as_of_year: int):
     return F.when(col.between(FIRST_VALID_YEAR, as_of_year), col).cast("int")
 
 
+def with_valid_years(enriched: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Entry years outside 1900..as_of_year blanked, no row dropped."""
+    return enriched.withColumn("entry_year", _valid_year(F.col("entry_year"), as_of_year or current_year()))
+
+
 def fleet_base(enriched: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    """Reporting base: entry years outside 1900..as_of_year blanked, no row dropped."""
-    year = as_of_year or current_year()
-    return enriched.select(
-        "row_id", "airline_name", "country", "region", "aircraft_type", "registration", "total_fleet_size",
-        "manufacturer", "model_key", _valid_year(F.col("entry_year"), year).alias("entry_year"),
-    )
+    """Reporting base: one row per aircraft, with a valid entry year or none."""
+    return with_valid_years(enriched, as_of_year).select(*BASE_COLUMNS, "entry_year")
 
 
-def _modernity_measures(year_col: str = "entry_year", count_name: str = "aircraft_count"):
-    """Aggregate expressions: count, exact mean year, and counts at each threshold."""
-    y = F.col(year_col)
-    return [
-        F.count("*").alias(count_name),
-        F.sum(y.cast("long")).alias("_year_sum"),
-        *[F.count_if(y >= t).alias(f"modern_count_{t}") for t in MODERN_THRESHOLDS],
-    ]
+def _aircraft(df: DataFrame) -> Column:
+    """How many aircraft a row stands for."""
+    return F.col("aircraft") if "aircraft" in df.columns else F.lit(1).cast("long")
+
 
+def _aircraft_where(df: DataFrame, condition: Column) -> Column:
+    """Number of aircraft in the rows that meet the condition."""
+    return F.sum(F.when(condition, _aircraft(df)).otherwise(0))
 
-def _finish(df: DataFrame, count_name: str = "aircraft_count") -> DataFrame:
-    n = F.col(count_name)
-    out = df.withColumn("avg_entry_year", exact_mean("_year_sum", n, 4))
+
+def _modernity(base: DataFrame, *labels: Column | str) -> DataFrame:
+    """Per label, over rows with a year: count, exact mean year, and count and share at each threshold."""
+    y, n = F.col("entry_year"), F.col("aircraft_count")
+    out = base.where(y.isNotNull()).groupBy(*labels).agg(
+        F.sum(_aircraft(base)).alias("aircraft_count"),
+        F.sum(y.cast("long") * _aircraft(base)).alias("_year_sum"),
+        *[_aircraft_where(base, y >= t).alias(f"modern_count_{t}") for t in MODERN_THRESHOLDS],
+    ).withColumn("avg_entry_year", exact_mean("_year_sum", n, 4))
     for t in MODERN_THRESHOLDS:
         out = out.withColumn(f"pct_modern_{t}", exact_pct(f"modern_count_{t}", n))
     return out.drop("_year_sum")
@@ -59,23 +70,15 @@ def _finish(df: DataFrame, count_name: str = "aircraft_count") -> DataFrame:
 
 def modernity_by_airline(base: DataFrame) -> DataFrame:
     """Per (airline, region, country), over rows with a valid year: count, mean year, modern counts and shares."""
-    agg = base.where(F.col("entry_year").isNotNull()).groupBy("airline_name", "region", "country").agg(
-        *_modernity_measures()
-    )
-    return _finish(agg).select(
+    return _modernity(base, "airline_name", "region", "country").select(
         "airline_name", "region", "country", "aircraft_count", "avg_entry_year",
         "modern_count_2015", "pct_modern_2015", "modern_count_2010", "pct_modern_2010",
     )
 
 
-def _by_label(base: DataFrame, label) -> DataFrame:
-    agg = base.where(F.col("entry_year").isNotNull()).groupBy(label).agg(*_modernity_measures())
-    return _finish(agg)
-
-
 def modernity_by_region(base: DataFrame) -> DataFrame:
     """Per region (null included), weighted by aircraft: count, mean year, modern shares."""
-    return _by_label(base, "region").select(
+    return _modernity(base, "region").select(
         "region", "aircraft_count", "avg_entry_year", "pct_modern_2015", "pct_modern_2010"
     )
 
@@ -86,22 +89,21 @@ def with_category(base: DataFrame) -> DataFrame:
 
 def modernity_by_category(base: DataFrame) -> DataFrame:
     """The region measures per rule-based aircraft category."""
-    return _by_label(with_category(base), "aircraft_category").select(
+    return _modernity(with_category(base), "aircraft_category").select(
         "aircraft_category", "aircraft_count", "avg_entry_year", "pct_modern_2015", "pct_modern_2010"
     )
 
 
-def fleet_base_estimated(enriched: DataFrame, as_of_year: int | None = None) -> DataFrame:
+def with_estimated_years(enriched: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """Real year where valid, a family estimate from the model key, and the year to use."""
-    year = as_of_year or current_year()
-    real = _valid_year(F.col("entry_year"), year)
+    real = _valid_year(F.col("entry_year"), as_of_year or current_year())
     est = estimated_entry_year("model_key")
-    return enriched.select(
-        "row_id", "airline_name", "country", "region", "aircraft_type", "registration", "total_fleet_size",
-        "manufacturer", "model_key",
-        real.alias("entry_year_real"), est.alias("entry_year_est"),
-        F.coalesce(real, est).cast("int").alias("entry_year_used"),
-    )
+    return enriched.withColumns({"entry_year_real": real, "entry_year_est": est, "entry_year_used": F.coalesce(real, est).cast("int")})
+
+
+def fleet_base_estimated(enriched: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Reporting base with the three years of ``with_estimated_years``."""
+    return with_estimated_years(enriched, as_of_year).select(*BASE_COLUMNS, "entry_year_real", "entry_year_est", "entry_year_used")
 
 
 def fleet_base_estimated_by_category(estimated: DataFrame) -> DataFrame:
@@ -115,9 +117,9 @@ def modernity_by_oem(estimated: DataFrame) -> DataFrame:
     agg = estimated.withColumn("oem", commercial_oem("manufacturer")).where(F.col("oem").isNotNull()).groupBy(
         "oem"
     ).agg(
-        F.count("*").alias("aircraft_count_total"),
-        F.count(y).alias("aircraft_with_year"),
-        *[F.count_if(y >= t).alias(f"_hits_{t}") for t in MODERN_THRESHOLDS],
+        F.sum(_aircraft(estimated)).alias("aircraft_count_total"),
+        _aircraft_where(estimated, y.isNotNull()).alias("aircraft_with_year"),
+        *[_aircraft_where(estimated, y >= t).alias(f"_hits_{t}") for t in MODERN_THRESHOLDS],
     )
     return agg.select(
         "oem", "aircraft_count_total", "aircraft_with_year",

@@ -359,7 +359,7 @@ def declared_fleet_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fleet_base_estimated_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Modernity per aircraft category, estimated entry years included."""
-    return reports.fleet_base_estimated_by_category(_w(spark, tables_dir).estimated)
+    return reports.fleet_base_estimated_by_category(_w(spark, tables_dir).estimated_groups)
 
 
 def type_entry_years_next_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -187,30 +187,44 @@ class FleetWorkload:
     def enriched(self) -> DataFrame:
         return enrich.enrich_fleet(self.clean, self.catalog, self.region_map)
 
+    @cached_property
+    def groups(self) -> DataFrame:
+        """The enriched fleet counted per airline, country and type, which the reports sum up."""
+        fleet = clean.clean_fleet(self.tables.fleet_rows, columns=("airline_name", "country", "aircraft_type"))
+        return enrich.enrich_groups(fleet, self.catalog, self.region_map)
+
     # --- report views ---------------------------------------------------------
     @cached_property
     def base(self) -> DataFrame:
         return reports.fleet_base(self.enriched, self.as_of_year)
 
+    @cached_property
+    def dated_groups(self) -> DataFrame:
+        return reports.with_valid_years(self.groups, self.as_of_year)
+
     @cached_property
     def by_airline(self) -> DataFrame:
-        return reports.modernity_by_airline(self.base)
+        return reports.modernity_by_airline(self.dated_groups)
 
     @cached_property
     def by_region(self) -> DataFrame:
-        return reports.modernity_by_region(self.base)
+        return reports.modernity_by_region(self.dated_groups)
 
     @cached_property
     def by_category(self) -> DataFrame:
-        return reports.modernity_by_category(self.base)
+        return reports.modernity_by_category(self.dated_groups)
 
     @cached_property
     def estimated(self) -> DataFrame:
         return reports.fleet_base_estimated(self.enriched, self.as_of_year)
 
+    @cached_property
+    def estimated_groups(self) -> DataFrame:
+        return reports.with_estimated_years(self.groups, self.as_of_year)
+
     @cached_property
     def by_oem(self) -> DataFrame:
-        return reports.modernity_by_oem(self.estimated)
+        return reports.modernity_by_oem(self.estimated_groups)
 
     @cached_property
     def oem_coverage(self) -> DataFrame:

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from fleetscope.operators import airlines, enrich, quality, reports
+from fleetscope.plans.workload import FleetWorkload
 
 ENRICHED = ("row_id long, airline_name string, country string, region string, aircraft_type string, "
             "registration string, msn string, total_fleet_size int, cleaned_at timestamp, model_key string, "
@@ -132,3 +133,22 @@ def test_category_report_counts_estimated_years(spark):
     estimated = spark.createDataFrame(rows, "model_key string, manufacturer string, entry_year_used int")
     row, = reports.fleet_base_estimated_by_category(estimated).collect()
     assert tuple(row)[1:] == (2, 2014.0, 50.0, 100.0)
+
+
+def test_counted_groups_give_the_reports_of_single_aircraft(spark):
+    rows = sample(spark)
+    groups = rows.groupBy("airline_name", "country", "region", "aircraft_type", "model_key", "manufacturer", "entry_year").agg(
+        F.count("*").alias("aircraft"))
+    base, counted = (reports.with_valid_years(df, 2025) for df in (rows, groups))
+    for report in (reports.modernity_by_airline, reports.modernity_by_region, reports.modernity_by_category):
+        assert sorted(map(str, report(counted).collect())) == sorted(map(str, report(base).collect()))
+    single, several = (reports.modernity_by_oem(reports.with_estimated_years(df, 2025)) for df in (rows, groups))
+    assert sorted(map(str, several.collect())) == sorted(map(str, single.collect()))
+
+
+def test_reports_read_only_what_they_count(spark, data_root):
+    plan = FleetWorkload(spark, f"{data_root}/sf0.001").by_region._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "fleet_rows.parquet" in line)
+    assert "tail_number" in scan
+    assert "serial" not in scan
+    assert "fleet_size" not in scan
