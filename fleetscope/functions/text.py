@@ -69,6 +69,13 @@ def nfkc(c: Column | str) -> Column:
     return F.when(c.isNotNull(), composed)
 
 
+def fold_key(c: Column | str) -> Column:
+    """Text without letter case and accents, the marks that canonical decomposition splits off."""
+    c = _col(c)
+    apart = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), F.coalesce(c, F.lit("")), F.lit(False))
+    return F.when(c.isNotNull(), F.lower(F.regexp_replace(apart, r"\p{M}+", "")))
+
+
 def normalize_key(c: Column | str) -> Column:
     """Normalise a join key such as a country name.
 

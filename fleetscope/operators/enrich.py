@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions.text import normalize_key, strip_ws
+from fleetscope.functions.text import fold_key, normalize_key, strip_ws
 from fleetscope.operators.clean import require_columns
+from fleetscope.operators.ranking import global_rank
 
 ENRICHED_COLUMNS = (
     "row_id", "airline_name", "country", "region", "aircraft_type", "registration", "msn", "total_fleet_size",
@@ -83,6 +84,10 @@ def unmapped_countries(enriched: DataFrame) -> DataFrame:
     counts = enriched.where(F.col("region").isNull() & F.col("country").isNotNull()).groupBy("country").agg(
         F.count("*").alias("rows")
     )
-    from fleetscope.operators.ranking import with_rank
+    return global_rank(counts, [F.col("rows").desc(), F.col("country").asc()]).select("country", "rows", "rank")
 
-    return with_rank(counts, [F.col("rows").desc(), F.col("country").asc()]).select("country", "rows", "rank")
+
+def region_map_repairs(unmapped: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Mapped countries, with their regions, that an unmapped one misses only by letter case or accents."""
+    mapped = dimension.select(F.col("country").alias("mapped_country"), "region", fold_key("country").alias("_folded"))
+    return unmapped.withColumn("_folded", fold_key("country")).join(mapped, "_folded").select("country", "mapped_country", "region", "rows")

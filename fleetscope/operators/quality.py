@@ -179,9 +179,7 @@ def type_profile(inventory: DataFrame, enriched: DataFrame, resolved: DataFrame)
     meta = resolved.select("aircraft_type", "model_name", "manufacturer", "entry_year", "source")
     prof = inventory.select("aircraft_type").join(rows, "aircraft_type", "left").join(meta, "aircraft_type", "left")
     prof = prof.withColumn("rows", F.coalesce(F.col("rows"), F.lit(0)).cast("long"))
-    from pyspark.sql import Window
-
-    total = F.sum("rows").over(Window.partitionBy(F.lit(1)))
+    total = prof.agg(F.sum("rows")).scalar()
     return prof.select(
         "aircraft_type", "rows", "model_name", "manufacturer", "entry_year", "source",
         (F.col("model_name").isNotNull() & (F.col("model_name") != "")).alias("has_model_name"),

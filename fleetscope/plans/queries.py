@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import airlines, enrich, lookup, quality, reports, segment
+from fleetscope.plans import curation
 from fleetscope.plans.workload import FleetWorkload
+from fleetscope.session import fresh_dir
 
 
 def _w(spark: SparkSession, tables_dir: str) -> FleetWorkload:
@@ -457,3 +459,24 @@ def prepare_fleet_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     from fleetscope.plans import jobs
 
     return jobs.prepare_fleet_tables(_w(spark, tables_dir), jobs.run_dir(spark, "prepared"))
+
+
+def export_curation_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every file a curation round of types and countries works from; returns rows per file."""
+    return curation.export_curation_files(_w(spark, tables_dir), fresh_dir(spark, "curation"))
+
+
+def fill_manufacturers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched fleet with makers read from model names, so that the maker reports have rows."""
+    return curation.fill_manufacturers(_w(spark, tables_dir), fresh_dir(spark, "manufacturers"))
+
+
+def region_map_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mapped spellings for countries that the region map misses by letter case or accents."""
+    w = _w(spark, tables_dir)
+    return enrich.region_map_repairs(enrich.unmapped_countries(w.enriched), w.region_map)
+
+
+def scraped_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which preparation step dropped each scraped row, or that it counts towards a scored airline."""
+    return curation.audit_scraped_rows(_w(spark, tables_dir), fresh_dir(spark, "audit"))
