@@ -56,7 +56,8 @@ def diverse(vectors: np.ndarray, places: np.ndarray, near: np.ndarray, keep: int
         chosen[:, i] = ~shadowed & (near[:, i] > NONE) & (chosen.sum(1) < keep)
     rank = np.where(near > NONE, np.where(chosen, 0, 1), 2) * places.shape[1] + np.arange(places.shape[1])
     order = np.argsort(rank, axis=1)[:, :keep]
-    return np.where(np.take_along_axis(near, order, 1) > NONE, np.take_along_axis(places, order, 1), len(vectors) - 1)
+    best = np.where(np.take_along_axis(near, order, 1) > NONE, np.take_along_axis(places, order, 1), len(vectors) - 1)
+    return np.pad(best, ((0, 0), (0, keep - best.shape[1])), constant_values=len(vectors) - 1)
 
 
 class Graph:
