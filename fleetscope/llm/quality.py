@@ -60,20 +60,25 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
 
 
-def train(texts: list[bytes | None], labels: list[int], dim: int = 16, epochs: int = 6, rate: float = 2.0,
+def bags(texts: list[bytes | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The distinct buckets of each text and the share of its features in each."""
+    out = []
+    for a, b in chunks(texts, PIECE_BYTES):
+        keys, owner = features(texts[a:b])
+        pair, count = np.unique(owner * BUCKETS + keys, return_counts=True)
+        ends = np.searchsorted(pair // BUCKETS, np.arange(b - a + 1))
+        buckets, count = (pair % BUCKETS).astype(np.uint16), count.astype(np.float32)
+        out += [(buckets[i:j], count[i:j] / max(1, count[i:j].sum())) for i, j in zip(ends, ends[1:], strict=False)]
+    return out
+
+
+def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[int], dim: int = 16, epochs: int = 6, rate: float = 2.0,
           seed: int = 1) -> QualityModel:
     """Fit vectors and output layer; with one class only, the model always predicts that class."""
     y = np.array(labels, dtype=np.int64)
     if len(set(labels)) < 2:
         return QualityModel(np.zeros(BUCKETS), 0.0 if not labels else 5.0 if y[0] else -5.0)
     rng = np.random.default_rng(seed)
-    bags = []
-    for a, b in chunks(texts, PIECE_BYTES):
-        keys, owner = features(texts[a:b])
-        pair, count = np.unique(owner * BUCKETS + keys, return_counts=True)
-        ends = np.searchsorted(pair // BUCKETS, np.arange(b - a + 1))
-        buckets, count = (pair % BUCKETS).astype(np.int32), count.astype(np.float32)
-        bags += [(buckets[i:j], count[i:j] / max(1, count[i:j].sum())) for i, j in zip(ends, ends[1:], strict=False)]
     vectors = rng.uniform(-1 / dim, 1 / dim, (BUCKETS, dim))
     output, bias = np.zeros((dim, 2)), np.zeros(2)
     # Both classes weigh the same in the gradient, then the bias takes the share of the classes back in.
@@ -96,21 +101,28 @@ def train(texts: list[bytes | None], labels: list[int], dim: int = 16, epochs: i
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-        max_rows: int = 4_000, max_chars: int = 4_000) -> QualityModel:
-    """Train on at most ``max_rows`` labelled rows, chosen by a hash of the key, and their first ``max_chars`` characters.
+        max_rows: int = 4_000) -> QualityModel:
+    """Train on the whole texts of at most ``max_rows`` labelled rows, chosen by a hash of the key.
 
-    These two limits bound what reaches the driver. Rows without a label are not used; of repeated labels the larger
-    one counts.
+    The driver receives no text, only the buckets of each row: at most ``BUCKETS`` of 6 bytes. Rows without a label are
+    not used; of repeated labels the larger one counts.
     """
-    known = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).alias("label"))
+    known = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).cast("int").alias("label"))
     sample = known.orderBy(F.xxhash64(key), key).limit(max_rows)
-    rows = (docs.select(key, F.substring(text, 1, max_chars).alias("text")).join(F.broadcast(sample), key)
-            .orderBy(F.xxhash64(key), key).limit(max_rows).select("text", "label").toLocalIterator())
-    texts, marks = [], []
-    for r in rows:
-        texts.append((r["text"] or "").encode())
+    rows = docs.select(key, F.col(text).alias("text")).join(F.broadcast(sample), key).select(F.col(key).alias("key"), "label", "text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", PIECE_BYTES):
+            found = bags(batch.column("text").cast(pa.binary()).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("label"), *(pa.array([x.tobytes() for x in part], pa.binary()) for part in zip(*found, strict=True))],
+                                             names=["key", "label", "buckets", "shares"])
+
+    schema = T.StructType([*rows.schema.fields[:2], T.StructField("buckets", T.BinaryType()), T.StructField("shares", T.BinaryType())])
+    held, marks = [], []
+    for r in rows.mapInArrow(count, schema).orderBy(F.xxhash64("key"), "key").limit(max_rows).toLocalIterator():
+        held.append((np.frombuffer(r["buckets"], np.uint16), np.frombuffer(r["shares"], np.float32)))
         marks.append(r["label"])
-    return train(texts, marks)
+    return train(held, marks)
 
 
 def score(docs: DataFrame, model: QualityModel, text: str = "text", out: str = "score") -> DataFrame:

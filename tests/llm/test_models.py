@@ -18,9 +18,20 @@ def test_quality_separates_classes_and_scores_odd_texts(spark):
     assert got[900] == got[901]
 
 
+def test_quality_learns_from_the_end_of_long_texts(spark):
+    # Made up for the test: texts differ only after a long common part.
+    start = "the same plain words again and so on " * 150
+    rows = [(i, start + (GOOD[i % 2] if i % 2 else JUNK[i % 3]) * 40) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, quality int")
+    model = quality.fit(docs, labels)
+    ends = model.score([(GOOD[1] * 40).encode(), *((x * 40).encode() for x in JUNK)])
+    assert ends[0] > 0.5 and (ends[1:] < 0.5).all()
+
+
 def test_quality_without_two_classes():
     assert quality.train([], []).score([b"x"])[0] == 0.5
-    assert quality.train([b"x"], [1]).score([b"y", None]).min() > 0.9
+    assert quality.train(quality.bags([b"x"]), [1]).score([b"y", None]).min() > 0.9
 
 
 def test_language_by_smallest_encoding(spark):
