@@ -24,14 +24,17 @@ PIECE_BYTES = 1_000
 
 def fit_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = 400,
                      bytes_per_text: int = 600, max_languages: int = 200) -> dict[str, bytes]:
-    """Dictionary content of every language: the openings of at most ``docs_per_language`` of its texts.
+    """Dictionary content of every language: a piece of at most ``docs_per_language`` of its texts.
 
-    The sample is bounded by the three limits and chosen by a hash of the text. Rows without text or language are
-    not used; more than ``max_languages`` languages raise an error.
+    The sample is bounded by the three limits. A hash of the text says where its piece starts; equal pieces count once,
+    and a hash of the piece chooses among them. Rows without text or language are not used; more than ``max_languages``
+    languages raise an error.
     """
     rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and length(trim(text)) > 0")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (rows.select("lang", F.substring("text", 1, bytes_per_text).alias("text"))
+    places = F.greatest(F.length("text") - bytes_per_text, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("text"), places) + 1).cast("int")
+    sample = (rows.select("lang", F.col("text").substr(start, F.lit(bytes_per_text)).alias("text")).distinct()
               .withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_language))
     texts: dict[str, list[str]] = {}
     for r in sample.limit(docs_per_language * (max_languages + 1)).toLocalIterator():

@@ -34,6 +34,15 @@ def test_quality_without_two_classes():
     assert quality.train(quality.bags([b"x"]), [1]).score([b"y", None]).min() > 0.9
 
 
+def test_dictionaries_hold_different_pieces_from_anywhere(spark):
+    # Made up for the test: many copies of a few texts, and texts that share their opening.
+    copies = [(f"copy{i} kalo", "aa") for i in range(20) for _ in range(50)]
+    docs = spark.createDataFrame([*copies, *((f"single{i}", "aa") for i in range(30)), *(("mitra " * 100 + f"senu{i} " * 400, "bb") for i in range(60))], "text string, lang string")
+    model = langid.fit_dictionaries(docs, docs_per_language=50)
+    assert len(set(model["aa"].split(b"\n"))) == 50
+    assert len({w for w in model["bb"].split() if w.startswith(b"senu")}) > 40
+
+
 def test_language_by_smallest_encoding(spark):
     words = {"aa": "kalo mitra senu pavi", "bb": "wurz blenk grosch thimm"}
     rng = np.random.default_rng(3)
