@@ -7,6 +7,8 @@ over any number of steps. An explicit allow anywhere among them wins.
 
 from __future__ import annotations
 
+from urllib.parse import urljoin
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +43,34 @@ def canonical_address(url: Column) -> Column:
     return F.when(url_host(url) != "", F.concat(host, F.regexp_replace(url_path(url), r"(\.html?|/+)$", "")))
 
 
+def tag_attribute(tag: Column, name: str) -> Column:
+    """The value of an attribute of an HTML tag, quoted or not; else empty."""
+    pattern = rf"""(?is)[\s"']{name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+    return F.trim(F.concat(*(F.regexp_extract(tag, pattern, i) for i in (1, 2, 3))))
+
+
+def first_tag(html: Column, name: str, attribute: str, word: str) -> Column:
+    """The first tag ``name`` of which the attribute holds the word, or null."""
+    tags = F.regexp_extract_all(html, F.lit(rf"(?is)<{name}\b[^>]*>"), F.lit(0))
+    return F.get(F.filter(tags, lambda t: tag_attribute(t, attribute).rlike(rf"(?i)(^|\s){word}(\s|$)")), F.lit(0))
+
+
+def absolute(page: str | None, target: str | None) -> str | None:
+    """The address that a link on a page leads to; null if there is none or it is malformed."""
+    try:
+        return urljoin(page, target) if page and target else None
+    except ValueError:
+        return None
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Edges (a, b) from each page's address to its canonical address, canonical link and refresh target, if any."""
-    link = F.coalesce(F.regexp_extract(html, r"""(?is)<link\b[^>]*\brel=["']?canonical\b[^>]*\bhref=["']?([^"'\s>]+)""", 1), F.lit(""))
-    move = F.coalesce(F.regexp_extract(html, r"""(?is)<meta\b[^>]*\bhttp-equiv=["']?refresh\b[^>]*\burl=([^"'\s>]+)""", 1), F.lit(""))
-    targets = F.array(canonical_address(F.col(url)), F.when(link != "", link), F.when(move != "", move))
-    return pages.select(F.col(url).alias("a"), F.explode(targets).alias("b")).where("a is not null and b is not null")
+    link = tag_attribute(first_tag(F.col(html), "link", "rel", "canonical"), "href")
+    move = F.regexp_extract(tag_attribute(first_tag(F.col(html), "meta", "http-equiv", "refresh"), "content"), r"""(?is)\burl\s*=\s*["']?([^"'\s]+)""", 1)
+    ends = F.array(F.struct(canonical_address(F.col(url)).alias("b"), F.lit(None).cast("string").alias("target")),
+                   *(F.struct(F.lit(None).cast("string").alias("b"), F.nullif(t, F.lit("")).alias("target")) for t in (link, move)))
+    found = pages.select(F.col(url).alias("a"), F.explode(ends).alias("e")).select("a", "e.*").where("a is not null and (b is not null or target is not null)")
+    return found.select("a", F.coalesce("b", F.udf(absolute, "string")("a", "target")).alias("b")).where("b is not null")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], links: DataFrame | None = None, url: str = "url") -> DataFrame:

@@ -53,6 +53,19 @@ def test_rules_and_aliases(spark):
     assert (got[5].host, got[5].path, got[6].host, got[6].path) == ("", "", "", "")
 
 
+def test_links_of_pages(spark):
+    # Made-up pages.
+    rows = [("http://a.info/d/x", '<link rel="stylesheet" href="/s.css"><link href="/index.html" rel="canonical">'),
+            ("http://b.info/d/x", "<LINK REL=canonical HREF=../index.html>"), ("http://c.info/x", "<link rel='canonical' href='http://b.net/y'>"),
+            ("http://d.info/x", """<meta content="0; url='//e.info/z'" http-equiv="refresh">"""), ("http://f.info/x", None), (None, "<link rel=canonical href=/q>"),
+            ("http://g.info/x", '<link rel="canonical" href="http://[bad/">')]
+    got = {(r.a, r.b) for r in url_filter.page_links(spark.createDataFrame(rows, "url string, html string")).collect()}
+    own = {(f"http://{h}.info/{p}", f"{h}.info/{p}") for h, p in [("a", "d/x"), ("b", "d/x"), ("c", "x"), ("d", "x"), ("f", "x"), ("g", "x")]}
+    assert got - own == {("http://a.info/d/x", "http://a.info/index.html"), ("http://b.info/d/x", "http://b.info/index.html"),
+                         ("http://c.info/x", "http://b.net/y"), ("http://d.info/x", "http://e.info/z")}
+    assert own <= got
+
+
 def test_archives_round_trip(spark, scratch):
     long = "é<p>" * 50
     rows = [(3, "http://a/\n x", long), (1, "http://b", long), (2, None, "short"), (4, "u", "short"), (5, "v", None), (6, "w", ""), (7, "x", "\x1f\x8b" + "z" * 300_000), (8, "y", long)]
