@@ -4,7 +4,8 @@ Items are partitioned by size. For each partition, documents are cut into
 overlapping windows about as long as its items, so that an item inside a long
 document still makes up a large part of some window. A window and an item that
 share a MinHash value are a candidate pair; exact containment of the item's word
-shingles in the whole document decides.
+shingles in the whole document decides. Items of few shingles make up too little of
+any window, so theirs are looked up one by one.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from fleetscope.llm.words import LOWER_CODES, Words, small_batches
 
 HASHES = 48
 MARK_BITS = 18
+FEW = 3  # shingles: items with no more are looked up exactly
 
 
 def permuted(hashes: np.ndarray, i: int) -> np.ndarray:
@@ -46,9 +48,18 @@ class ItemIndex:
         self.shingle_words = shingle_words
         words = Words([(t or "").encode() for t in texts], LOWER_CODES)
         hashes, first = words.shingle_sets(shingle_words)
-        long_enough = np.diff(words.first) >= shingle_words
-        self.sets = [hashes[a:b] if ok else hashes[:0] for a, b, ok in zip(first, first[1:], long_enough, strict=False)]
+        self.sets = [hashes[a:b] for a, b in zip(first, first[1:], strict=False)]
         sizes = np.array([len(s) for s in self.sets], dtype=np.int64)
+        # An item shorter than a shingle is looked up whole, among the document's runs of as many words.
+        self.lengths = np.minimum(np.diff(words.first), shingle_words)
+        self.few = {}
+        for n in np.unique(self.lengths[(sizes > 0) & (sizes <= FEW)]):
+            runs, at = words.windows(int(n))
+            item = np.searchsorted(words.first, at, side="right") - 1
+            keep = (self.lengths[item] == n) & (sizes[item] <= FEW)
+            order = np.argsort(runs[keep])
+            self.few[int(n)] = runs[keep][order], item[keep][order]
+        sizes[sizes <= FEW] = 0
         self.partitions = []
         classes = np.ceil(np.log2(np.maximum(sizes, 8))).astype(int)
         for c in np.unique(classes[sizes > 0]):
@@ -82,8 +93,16 @@ class ItemIndex:
         owner = np.searchsorted(words.first, at, side="right") - 1
         out: list[list[tuple[int, float]]] = [[] for _ in texts]
         ends = np.searchsorted(owner, np.arange(len(texts) + 1))
-        for text, item in sorted(self.candidates(hashes, owner)):
-            share = float(np.isin(self.sets[item], hashes[ends[text]:ends[text + 1]]).mean())
+        pairs = self.candidates(hashes, owner)
+        for n, (values, items) in self.few.items():
+            runs, at = words.windows(n)
+            low, high = np.searchsorted(values, runs, "left"), np.searchsorted(values, runs, "right")
+            hit = np.flatnonzero(high > low)
+            text_of = np.searchsorted(words.first, at[hit], side="right") - 1
+            pairs |= {(int(t), int(items[j])) for t, a, b in zip(text_of, low[hit], high[hit], strict=True) for j in range(a, b)}
+        for text, item in sorted(pairs):
+            whole = self.lengths[item] < self.shingle_words
+            share = 1.0 if whole else float(np.isin(self.sets[item], hashes[ends[text]:ends[text + 1]]).mean())
             if share >= least:
                 out[text].append((item, share))
         return out
@@ -93,8 +112,8 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_key:
                least: float = 0.75, shingle_words: int = 5, out: str = "found_items", block_chars: int = 20_000_000) -> DataFrame:
     """Add to each row the items that its text contains, as a list of (item, containment).
 
-    An item is found if at least ``least`` of its distinct shingles, A-Z in lower case, are in the text. Items shorter
-    than a shingle and null items are never found; null texts contain none. Of repeated items each row is listed. The
+    An item is found if at least ``least`` of its distinct shingles, A-Z in lower case, are in the text; one shorter
+    than a shingle if it is there word for word. Null and empty items are never found; null texts contain none. Of repeated items each row is listed. The
     items pass through the driver in blocks of about ``block_chars`` characters, each searched in one pass over the
     texts. A column already named ``out`` is replaced.
     """
