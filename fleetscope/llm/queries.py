@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import bpe, langid, quality, url_filter, warc
+from fleetscope.llm import bpe, langid, personal_data, quality, url_filter, warc
 from fleetscope.llm.decontaminate import find_items
 from fleetscope.llm.jaccard_join import similar_texts
 from fleetscope.llm.suffix_dedup import remove_earlier_strings
@@ -107,3 +107,14 @@ def page_archive_records(spark: SparkSession, tables: str) -> DataFrame:
     key = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).try_cast("long")
     return warc.read_archives(spark, folder).select(
         key("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", key("refers_to").alias("refers_to"), "digest_ok")
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the well-formed finds, and all spans with those of the model."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit(docs))
+    formed = F.filter("personal_data", lambda s: s["by_pattern"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(formed, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS),
+                        F.sha2(listed(formed).cast("binary"), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"))
