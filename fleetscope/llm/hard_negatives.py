@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from fleetscope.llm.steps import store
 from fleetscope.session import fresh_dir
 
+EXACT = 1 << 24  # whole numbers below it are exact in single precision
 LARGEST = 4_000_000  # of a component, so that inner products of up to 512 of them are exact in double precision
 ANY_SCORE = np.array([[-np.inf, np.inf]])
 
@@ -48,7 +49,7 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 class MultiIndex:
-    """The vectors of one shard, ordered by cell; a cell is a pair of codewords."""
+    """The vectors of one shard, ordered by cell and label; a cell is a pair of codewords."""
 
     def __init__(self, keys: np.ndarray, labels: np.ndarray, vectors: np.ndarray, books: tuple[np.ndarray, np.ndarray]):
         half = vectors.shape[1] // 2
@@ -62,10 +63,24 @@ class MultiIndex:
             self.books.append(book[used])
             self.radii.append(radius)
             codes.append(code)
-        cell = codes[0] * len(self.books[1]) + codes[1]
-        order = np.lexsort((keys, cell))
-        self.keys, self.labels, self.vectors = keys[order], labels[order], vectors[order]
-        self.start = np.searchsorted(cell[order], np.arange(len(self.books[0]) * len(self.books[1]) + 1))
+        self.marks, mark = np.unique(labels, return_inverse=True)
+        self.group = (codes[0] * len(self.books[1]) + codes[1]) * len(self.marks) + mark
+        order = np.lexsort((keys, self.group))
+        self.keys, self.group, vectors = keys[order], self.group[order], vectors[order]
+        self.length = np.linalg.norm(vectors, axis=1).max()
+        self.vectors = vectors.astype(np.float32) if np.abs(vectors).max() < EXACT else vectors
+
+    def parts(self, label, same: bool) -> list[list[tuple[int, int]]]:
+        """For every cell, the ranges of its vectors with this label, or of those with another."""
+        cells, n = np.arange(len(self.books[0]) * len(self.books[1]) + 1), len(self.marks)
+        start = np.searchsorted(self.group, cells * n).tolist()
+        at = int(np.searchsorted(self.marks, label))
+        if at == n or self.marks[at] != label:
+            return [[]] * len(cells) if same else [[(a, b)] for a, b in zip(start, start[1:], strict=False)]
+        low, high = (np.searchsorted(self.group, cells * n + at + i).tolist() for i in (0, 1))
+        if same:
+            return [[(i, j)] for i, j in zip(low, high, strict=True)]
+        return [[(a, i), (j, b)] for a, i, j, b in zip(start, low, high, start[1:], strict=False)]
 
     def cells(self, query: np.ndarray) -> Iterator[tuple[float, int]]:
         """Every cell after an upper bound of the inner product of ``query`` with its vectors, highest bound first."""
@@ -85,46 +100,58 @@ class MultiIndex:
             if j == 0 and i + 1 < len(first):
                 heapq.heappush(heap, (-(first[i + 1] + second[0]), i + 1, 0))
 
-    def search(self, query: np.ndarray, allowed: np.ndarray, windows: np.ndarray, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each window (least, highest) of scores, the places and scores of the first ``count`` allowed vectors.
+    def search(self, query: np.ndarray, parts: list[list[tuple[int, int]]], windows: np.ndarray, count: int, but=None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each window (least, highest) of scores, the places and scores of the first ``count`` vectors in ``parts``.
 
-        Higher scores come first, then smaller keys. Cells are scored several at a time, as few large products are faster.
+        Higher scores come first, then smaller keys; the key ``but`` is left out. Results are merged after more and more cells.
         """
         places, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
         least, highest = windows[:, 0], windows[:, 1]
-        waiting, held, enough = [], 0, 256
+        needed, top = least.min(), highest.max()
+        # Single precision is exact while no sum can leave its range of whole numbers.
+        vectors = self.vectors if self.length * np.linalg.norm(query) < EXACT else self.vectors.astype(np.float64)
+        asked = query.astype(vectors.dtype)
+        new, ranges, held, enough = [], [], 0, 256
         for bound, cell in chain(self.cells(query), [(-np.inf, None)]):
             if cell is not None:
-                waiting.append(np.arange(self.start[cell], self.start[cell + 1]))
-                held += len(waiting[-1])
+                for a, b in parts[cell]:
+                    if a < b:
+                        new.append(vectors[a:b] @ asked)
+                        ranges.append((a, b))
+                        held += b - a
                 bound += 1e-3  # of rounding; scores are whole numbers
-                if held < enough and bound >= least.min():
+                if held < enough and bound >= needed:
                     continue
-            new = np.concatenate(waiting) if waiting else np.zeros(0, dtype=np.int64)
-            new = new[allowed[new]]
-            score = self.vectors[new] @ query
-            inside = (score >= least.min()) & (score <= highest.max())
-            places, scores = np.concatenate([places, new[inside]]), np.concatenate([scores, score[inside]])
-            order = np.lexsort((self.keys[places], -scores))
-            places, scores = places[order], scores[order]
-            keep = np.unique(np.searchsorted(-scores, -highest)[:, None] + np.arange(count))
-            places, scores = places[keep[keep < len(scores)]], scores[keep[keep < len(scores)]]
-            first = np.searchsorted(-scores, -highest)
-            worst = np.append(scores, np.full(count, -np.inf))[first + count - 1]
+            if new:
+                score = np.concatenate(new)
+                inside = np.flatnonzero((score >= needed) & (score <= top))
+                start, end = np.array(ranges).T
+                ends = np.cumsum(end - start)
+                of = np.searchsorted(ends, inside, side="right")
+                places, scores = np.concatenate([places, inside - ends[of] + end[of]]), np.concatenate([scores, score[inside].astype(np.float64)])
+                if but is not None:
+                    other = self.keys[places] != but
+                    places, scores = places[other], scores[other]
+                order = np.lexsort((self.keys[places], -scores))
+                places, scores = places[order], scores[order]
+                keep = np.unique(np.searchsorted(-scores, -highest)[:, None] + np.arange(count))
+                places, scores = places[keep[keep < len(scores)]], scores[keep[keep < len(scores)]]
+            worst = np.append(scores, np.full(count, -np.inf))[np.searchsorted(-scores, -highest) + count - 1]
             # Certified: no cell left has a vector that could enter a window or displace one in it.
             if np.all((least > bound) | (worst > bound)):
                 break
-            waiting, held, enough = [], 0, 2 * enough
+            needed = np.maximum(least, worst).min()
+            new, ranges, held, enough = [], [], 0, 2 * enough
         out = []
-        for a, low in zip(first, least, strict=True):
+        for a, low in zip(np.searchsorted(-scores, -highest), least, strict=True):
             inside = scores[a:a + count] >= low
             out.append((places[a:a + count][inside], scores[a:a + count][inside]))
         return out
 
 
 def mine_hard_negatives(vectors: DataFrame, anchors: Column, key: str = "vec_id", label: str = "label", vector: str = "embedding", scale: int = 256,
-                        positives: int = 5, negatives: int = 3, least_percent: int = 50, most_percent: int = 95, codewords: int = 16,
-                        sample_rows: int = 8_192, shard_rows: int = 8_192, batch_rows: int = 8_192) -> DataFrame:
+                        positives: int = 5, negatives: int = 3, least_percent: int = 50, most_percent: int = 95, codewords: int = 8,
+                        sample_rows: int = 8_192, shard_numbers: int = 1 << 22, batch_rows: int = 8_192) -> DataFrame:
     """One row per hard negative: anchor_id, positive_id, rank, negative_id, positive_score, negative_score.
 
     Scores are inner products of the components times ``scale``, rounded down. An anchor is a row for which the condition
@@ -134,7 +161,7 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, key: str = "vec_id"
     Rows with a null key, label or vector, and vectors that are empty or hold null or non-finite numbers, take no part. Of
     rows with equal keys the one with the least label and vector counts. Only vectors of one length are compared. Scaled
     components are limited to 4,000,000 either way. Keys are whole numbers. The codebooks are fitted to about ``sample_rows``
-    rows of each length; all rows are indexed.
+    rows of each length; all rows are indexed, in shards of about ``shard_numbers`` components.
     """
     spark = vectors.sparkSession
     folder = fresh_dir(spark, "hard-negatives")
@@ -144,8 +171,10 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, key: str = "vec_id"
         F.col(key).alias("key"), F.struct(F.col(label).alias("label"), scaled.alias("vector"), F.coalesce(anchors, F.lit(False)).alias("asks")).alias("row"))
     rows = rows.groupBy("key").agg(F.min("row").alias("row")).select("key", "row.*", F.size("row.vector").alias("length"))
     rows = store(rows, f"{folder}/rows")
-    sizes = store(rows.groupBy("length").agg(F.count("*").alias("total"), F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"),
-                                             F.ceil(F.count_if("asks") / batch_rows).cast("int").alias("batches")).where("batches > 0"), f"{folder}/sizes")
+    sizes = rows.groupBy("length").agg(F.count("*").alias("total"), F.ceil(F.count("*") * F.col("length") / shard_numbers).cast("int").alias("shards"), F.count_if("asks").alias("anchors"))
+    # A table with few shards is asked in more batches, so that all cores have work.
+    batches = F.greatest(F.ceil(F.col("anchors") / batch_rows), F.least(F.ceil(F.col("anchors") / 64), F.ceil(2 * spark.sparkContext.defaultParallelism / F.col("shards"))))
+    sizes = store(sizes.where("anchors > 0").withColumn("batches", batches.cast("int")).drop("anchors"), f"{folder}/sizes")
     rows = rows.join(sizes, "length")
 
     def fit(sample: pa.Table) -> pa.Table:
@@ -182,7 +211,7 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, key: str = "vec_id"
             return table(found, names)
         index = pickle.loads(index["index"][0].as_py())
         for name, mark, query in zip(asking["key"].to_pylist(), asking["label"].to_pylist(), matrix(asking["vector"]), strict=True):
-            places, scores = index.search(query, (index.labels == mark) & (index.keys != name), ANY_SCORE, positives)[0]
+            places, scores = index.search(query, index.parts(mark, same=True), ANY_SCORE, positives, but=name)[0]
             found += [(name, int(index.keys[p]), int(s)) for p, s in zip(places, scores, strict=True)]
         return table(found, names)
 
@@ -194,7 +223,7 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, key: str = "vec_id"
         for name, mark, query, near in zip(asking["key"].to_pylist(), asking["label"].to_pylist(), matrix(asking["vector"]), asking["near"].to_pylist(), strict=True):
             score = [p["positive_score"] for p in near]
             windows = np.array([(-(-least_percent * s // 100), most_percent * s // 100) for s in score], dtype=np.float64)
-            for p, (places, scores) in zip(near, index.search(query, index.labels != mark, windows, negatives), strict=True):
+            for p, (places, scores) in zip(near, index.search(query, index.parts(mark, same=False), windows, negatives), strict=True):
                 found += [(name, p["positive_id"], p["positive_score"], int(index.keys[i]), int(s)) for i, s in zip(places, scores, strict=True)]
         return table(found, names)
 

@@ -40,7 +40,7 @@ def test_equals_comparing_all_rows(spark, spread):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors[300:420] = vectors[300]  # many copies, so scores tie
     rows = [(i, int(rng.integers(0, 4)) if i % 3 else 1, [float(x) for x in v]) for i, v in enumerate(vectors)]
-    got = found(spark, rows, shard_rows=200, batch_rows=7, codewords=6)
+    got = found(spark, rows, shard_numbers=1_600, batch_rows=7, codewords=6)
     assert got and got == expected(rows)
 
 
@@ -62,7 +62,7 @@ def test_search_stops_early_and_stays_exact():
     visited = []
     cells = index.cells
     index.cells = lambda query: (visited.append(c) or c for c in cells(query))
-    places, scores = index.search(index.vectors[0], np.ones(6_000, dtype=bool), hard_negatives.ANY_SCORE, 5)[0]
-    assert scores.tolist() == sorted((index.vectors @ index.vectors[0]).tolist(), reverse=True)[:5]
+    places, scores = index.search(index.vectors[0], index.parts(0, same=True), hard_negatives.ANY_SCORE, 5)[0]
+    assert scores.tolist() == sorted((vectors @ index.vectors[0].astype(float)).tolist(), reverse=True)[:5]
     bounds = [b for b, _ in visited]
     assert bounds == sorted(bounds, reverse=True) and len(visited) < len(list(cells(index.vectors[0]))) / 2
