@@ -95,6 +95,11 @@ def conform_columns(raw: DataFrame, synonyms: Mapping[str, Sequence[str]] = HEAD
     return raw.select(*cols)
 
 
+def country_spellings(raw: DataFrame) -> DataFrame:
+    """The distinct countries of scraped rows as they are after cleaning; reads one column."""
+    return conform_columns(raw).select(clean_text("country").alias("country")).distinct()
+
+
 def tidy_fleet_rows(conformed: DataFrame) -> DataFrame:
     """Clean the text columns and parse the declared fleet size (row by row, no shuffle)."""
     return conformed.select(

@@ -2,11 +2,11 @@
 
 The fleet is the only large input. It is joined to two small dimensions:
 the per-type lookup result (one row per distinct designator) and the
-country-to-region map. Both joins are plain left equi-joins, which lets
-adaptive execution broadcast the dimension once its real size is known and
-fall back to a skew-aware sort-merge join otherwise. The hottest designator
-holds a large share of all rows, so a broadcast (no shuffle of the fleet) is
-the plan we want, and the map side is size-checked before it is hinted.
+countries (one row per distinct spelling and region). Both joins are plain
+left equi-joins, which lets adaptive execution broadcast the dimension once
+its real size is known and fall back to a skew-aware sort-merge join
+otherwise. Filters on the fleet's own columns reach its scan, as country names
+are normalised in the dimension and not per aircraft.
 """
 
 from __future__ import annotations
@@ -52,31 +52,41 @@ def attach_models(clean: DataFrame, models: DataFrame) -> DataFrame:
     return clean.join(dim, "aircraft_type", "left")
 
 
-def attach_region(fleet: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Normalise the country and left join the region; a country with several regions yields several rows."""
-    regions = mapping.select(F.col("country").alias("_map_country"), "region")
-    normalized = fleet.withColumn("country", normalize_key("country"))
-    return normalized.join(regions, normalized["country"] == regions["_map_country"], "left").drop("_map_country")
+def country_places(spellings: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Each distinct ``country`` of ``spellings`` as ``spelling``, with its normalised ``country`` and each of its regions."""
+    distinct = spellings.where("country is not null").select(F.col("country").alias("spelling")).distinct()
+    regions = mapping.select(F.col("country").alias("_mapped"), "region")
+    named = distinct.withColumn("country", normalize_key("spelling"))
+    return named.join(regions, named["country"] == regions["_mapped"], "left").drop("_mapped")
 
 
-def enrich_fleet(clean: DataFrame, models: DataFrame, dimension: DataFrame) -> DataFrame:
+def attach_region(fleet: DataFrame, places: DataFrame) -> DataFrame:
+    """Replace the country by its normalised name and add the region; a country with several regions yields several rows."""
+    return fleet.withColumnRenamed("country", "spelling").join(places, "spelling", "left").drop("spelling")
+
+
+def enrich_fleet(clean: DataFrame, models: DataFrame, dimension: DataFrame, places: DataFrame | None = None) -> DataFrame:
     """Clean fleet + per-type model metadata + region.
 
     ``model_key`` is the designator and ``manufacturer`` stays null because no
     source supplies it. Columns that ``clean`` was made without are left out.
+    ``places`` are the ``country_places`` of all its countries, if the caller
+    has them; else they are worked out from ``clean``.
     """
     with_models = attach_models(clean, models).withColumn("model_key", F.col("aircraft_type"))
-    located = attach_region(with_models, dimension).withColumn("manufacturer", F.col("manufacturer").cast("string"))
+    if places is None:
+        places = country_places(clean.select("country"), dimension)
+    located = attach_region(with_models, places).withColumn("manufacturer", F.col("manufacturer").cast("string"))
     return located.select([c for c in (*ENRICHED_COLUMNS, "aircraft") if c in located.columns])
 
 
-def enrich_groups(clean: DataFrame, models: DataFrame, dimension: DataFrame) -> DataFrame:
+def enrich_groups(clean: DataFrame, models: DataFrame, dimension: DataFrame, places: DataFrame | None = None) -> DataFrame:
     """The enriched fleet as groups of one airline, country and type; ``aircraft`` is the size of each.
 
     Reports that only count need no more, and models, countries and regions are then looked up per group.
     """
     groups = clean.groupBy("airline_name", "country", "aircraft_type").agg(F.count("*").alias("aircraft"))
-    return enrich_fleet(groups, models, dimension)
+    return enrich_fleet(groups, models, dimension, places)
 
 
 def unmapped_countries(enriched: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import airlines, enrich, lookup, quality, reports, segment
-from fleetscope.plans import curation
+from fleetscope.plans import curation, refresh
 from fleetscope.plans.workload import FleetWorkload
 from fleetscope.session import fresh_dir
 
@@ -480,3 +480,12 @@ def region_map_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scraped_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which preparation step dropped each scraped row, or that it counts towards a scored airline."""
     return curation.audit_scraped_rows(_w(spark, tables_dir), fresh_dir(spark, "audit"))
+
+
+def refresh_with_new_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the tables of all exports but the newest, add that one, and report each scored airline that it changed."""
+    w = _w(spark, tables_dir)
+    newest, others = refresh.newest_export(w.tables.fleet_rows)
+    prepared = refresh.PreparedFleet(spark, fresh_dir(spark, "fleet"))
+    prepared.add_export(others, w.catalog, w.region_map, w.now, w.min_fleet)
+    return refresh.changed_scores(prepared.add_export(newest, w.catalog, w.region_map, w.now, w.min_fleet))

@@ -183,15 +183,25 @@ class FleetWorkload:
             return build()
         return stored_table(self.spark, self.tables, "region_map", ("country_regions",), build)
 
+    @cached_property
+    def places(self) -> DataFrame:
+        """Normalised name and regions of every country spelling in the fleet."""
+        def build() -> DataFrame:
+            return enrich.country_places(clean.country_spellings(self.tables.fleet_rows), self.region_map)
+
+        if not self.materialize:
+            return build()
+        return stored_table(self.spark, self.tables, "places", ("fleet_rows", "country_regions"), build)
+
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrich.enrich_fleet(self.clean, self.catalog, self.region_map)
+        return enrich.enrich_fleet(self.clean, self.catalog, self.region_map, self.places)
 
     @cached_property
     def groups(self) -> DataFrame:
         """The enriched fleet counted per airline, country and type, which the reports sum up."""
         fleet = clean.clean_fleet(self.tables.fleet_rows, columns=("airline_name", "country", "aircraft_type"))
-        return enrich.enrich_groups(fleet, self.catalog, self.region_map)
+        return enrich.enrich_groups(fleet, self.catalog, self.region_map, self.places)
 
     # --- report views ---------------------------------------------------------
     @cached_property

@@ -54,6 +54,19 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def numbered_folders(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The numbers n of all folders ``<name>=<n>`` in ``folder``, ascending; none if it does not exist."""
+    fs, p = _fs(spark, folder)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(n[len(name) + 1:]) for n in names if n.startswith(f"{name}=") and n[len(name) + 1:].isdigit())
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the dataset at ``path`` was written to its end."""
+    fs, p = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(p)
+
+
 def _snapshot_numbers(spark: SparkSession, folder: str) -> list[int]:
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
