@@ -31,7 +31,7 @@ HEADER_SYNONYMS: dict[str, list[str]] = {
 }
 
 TEXT_COLUMNS = ("airline_name", "country", "aircraft_type", "registration", "msn")
-REQUIRED_RAW_COLUMNS = ("row_id", "airline_name", "aircraft_type")
+REQUIRED_COLUMNS = ("airline_name", "aircraft_type")
 CLEAN_COLUMNS = (
     "row_id", "airline_name", "country", "aircraft_type", "registration", "msn", "total_fleet_size", "cleaned_at",
 )
@@ -74,19 +74,17 @@ def match_headers(columns: Sequence[str], synonyms: Mapping[str, Sequence[str]]
 
 
 def conform_columns(raw: DataFrame, synonyms: Mapping[str, Sequence[str]] = HEADER_SYNONYMS,
-                    forced: Mapping[str, str] | None = None, order_column: str = "row_id") -> DataFrame:
-    """Rename recognised headers to canonical names and keep only those plus the order column.
+                    forced: Mapping[str, str] | None = None, order: Sequence[str] = ("row_id",)) -> DataFrame:
+    """Rename recognised headers to canonical names and keep only those plus the columns that order the rows.
 
     Canonical columns the input lacks are added as nulls, except the required
     ones, whose absence fails with the full list.
     """
-    by_target = match_headers(raw.columns, synonyms, forced)
-    if order_column in raw.columns:
-        by_target.setdefault(order_column, order_column)
-    missing = [c for c in REQUIRED_RAW_COLUMNS if c not in by_target]
+    by_target = match_headers([c for c in raw.columns if c not in order], synonyms, forced)
+    missing = [c for c in (*order, *REQUIRED_COLUMNS) if c not in by_target and c not in set(order) & set(raw.columns)]
     if missing:
         raise MissingColumnsError(missing, "scraped fleet rows")
-    cols: list[Column] = [F.col(by_target[order_column]).cast("long").alias(order_column)]
+    cols: list[Column] = [F.col(c).cast("long").alias(c) if c == "row_id" else F.col(c) for c in order]
     for target in synonyms:
         if target in by_target:
             cols.append(F.col(f"`{by_target[target]}`").alias(target))
@@ -103,7 +101,7 @@ def country_spellings(raw: DataFrame) -> DataFrame:
 def tidy_fleet_rows(conformed: DataFrame) -> DataFrame:
     """Clean the text columns and parse the declared fleet size (row by row, no shuffle)."""
     return conformed.select(
-        "row_id",
+        *[c for c in conformed.columns if c not in HEADER_SYNONYMS],
         *[clean_text(c).alias(c) for c in TEXT_COLUMNS],
         whole_number("total_fleet_size").alias("total_fleet_size"),
     )
@@ -114,20 +112,20 @@ def drop_blank_keys(df: DataFrame) -> DataFrame:
     return df.where(F.col("airline_name").isNotNull() & F.col("aircraft_type").isNotNull())
 
 
-def dedup_fleet(df: DataFrame, order_column: str = "row_id") -> DataFrame:
-    """Keep one row per aircraft: the lowest ``row_id``.
+def dedup_fleet(df: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
+    """Keep one row per aircraft: the first by the columns ``order``, which tell all rows apart.
 
     Rows with a registration are keyed by (airline, registration); rows
     without one by (airline, aircraft type). Comparisons are exact. ``min`` of
-    a struct led by the unique order column picks the whole first row, and as a
+    a struct led by the order columns picks the whole first row, and as a
     declarative aggregate it is combined map-side, so hot keys are reduced
     before the shuffle. Airline and registration are grouping columns, so
     filters on them reach the scan; all other columns of ``df`` are shuffled.
     """
     unregistered_type = F.when(F.col("registration").isNull(), F.col("aircraft_type"))
-    others = [c for c in df.columns if c not in (order_column, "airline_name", "registration")]
+    others = [c for c in df.columns if c not in (*order, "airline_name", "registration")]
     first = df.groupBy("airline_name", "registration", unregistered_type.alias("_type")).agg(
-        F.min(F.struct(order_column, *others)).alias("_first"))
+        F.min(F.struct(*order, *others)).alias("_first"))
     return first.select("airline_name", "registration", "_first.*").select(df.columns)
 
 
@@ -144,14 +142,16 @@ def stamp_cleaned_at(df: DataFrame, now: _dt.datetime | Column | None = None) ->
 
 def clean_fleet(raw: DataFrame, now: _dt.datetime | Column | None = None,
                 synonyms: Mapping[str, Sequence[str]] = HEADER_SYNONYMS,
-                forced: Mapping[str, str] | None = None, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+                forced: Mapping[str, str] | None = None, columns: Sequence[str] = CLEAN_COLUMNS,
+                order: Sequence[str] = ("row_id",)) -> DataFrame:
     """Scraped rows -> clean fleet: canonical columns, tidy text, no blank keys, no duplicates.
 
-    Only ``columns`` and those that tell aircraft apart are read and shuffled.
+    Of the rows for one aircraft the first by the columns ``order`` stays. Only
+    ``columns`` and those that tell aircraft apart are read and shuffled.
     """
-    tidy = drop_blank_keys(tidy_fleet_rows(conform_columns(raw, synonyms, forced)))
-    needed = {"row_id", "airline_name", "aircraft_type", "registration", *columns}
-    return stamp_cleaned_at(dedup_fleet(tidy.select([c for c in tidy.columns if c in needed])), now).select(*columns)
+    tidy = drop_blank_keys(tidy_fleet_rows(conform_columns(raw, synonyms, forced, order)))
+    needed = {*order, "airline_name", "aircraft_type", "registration", *columns}
+    return stamp_cleaned_at(dedup_fleet(tidy.select([c for c in tidy.columns if c in needed]), order), now).select(*columns)
 
 
 # The clean fleet in DuckDB SQL (without cleaned_at), the shared start of the

@@ -243,3 +243,24 @@ def prepare_fleet_tables(w: FleetWorkload, out_dir: str) -> DataFrame:
          ("dropped_duplicates", int(counts["scraped"]) - int(counts["blank"]) - clean_rows)],
         "table string, rows long")
     return summary.unionByName(dropped)
+
+
+def clean_fleet_from_workbooks(spark: SparkSession, folder: str, path: str, now=None) -> DataFrame:
+    """Clean the first sheets of all workbooks in ``folder`` into the table at ``path``, replacing it; returns the table.
+
+    Each workbook may spell its headers in any known way; those without a required column are named in the error. Rows are
+    ordered by workbook name and sheet row, so of two rows for one aircraft the first stays, whichever workbooks they are in.
+    """
+    from fleetscope.operators import clean
+    from fleetscope.sources import workbooks
+
+    layouts = workbooks.workbook_headers(spark, folder).groupBy("headers").agg(F.min("source_file").alias("first"))
+    for layout in layouts.collect():
+        missing = [c for c in clean.REQUIRED_COLUMNS if c not in clean.match_headers(layout["headers"])]
+        if missing:
+            raise clean.MissingColumnsError(missing, f"workbook {layout['first']}")
+    rows = workbooks.workbook_table(workbooks.read_workbooks(spark, folder, clean.match_headers), list(clean.HEADER_SYNONYMS))
+    order = ("source_file", "sheet_row")
+    cleaned = clean.clean_fleet(rows, now, columns=(*order, *clean.CLEAN_COLUMNS[1:]), order=order)
+    sinks.write_parquet_table(cleaned, path)
+    return spark.read.parquet(path)
