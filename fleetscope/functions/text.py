@@ -18,8 +18,9 @@ EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
 # Text left behind when a missing value was turned into a string upstream.
 MISSING_TEXT_TOKENS = ("nan", "NaN", "None")
 
-# A four-digit year from 1900 to 2099 standing as a whole word.
-YEAR_PATTERN = r"(?U)\b(19[0-9]{2}|20[0-9]{2})\b"
+# A year from 1900 to 2099, and one standing as a whole word.
+YEAR = "19[0-9]{2}|20[0-9]{2}"
+YEAR_PATTERN = rf"(?U)\b({YEAR})\b"
 
 # A parenthesised group together with the white space around it.
 PAREN_GROUP = r"(?U)\s*\([^)]*\)\s*"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions.rules import SUMMARY_YEAR_PATTERNS, autogen_model_name, first_match
+from fleetscope.functions.rules import announced_year_patterns, autogen_model_name, first_match
 from fleetscope.functions.text import extract_year, normalize_model_name, strip_ws
 
 ENTITY_YEAR_PROPERTIES = ("P606", "P729", "P571")  # first flight, service entry, inception
@@ -136,7 +136,7 @@ def search_texts(name, norm):
 
 def summary_year(text):
     """Year announced by the first listed phrase found in the text, else its first year."""
-    found = [F.regexp_extract(text, f"(?i){p}", 1) for p in SUMMARY_YEAR_PATTERNS]
+    found = [F.regexp_extract(text, f"(?i){p}", 1) for p in announced_year_patterns()]
     phrase_year = F.coalesce(*[F.when(y != "", y.try_cast("int")) for y in found])
     return F.coalesce(phrase_year, extract_year(text))
 
@@ -434,7 +434,7 @@ def _failed_sql(endpoint: str) -> str:
 
 def _summary_year_sql(x: str) -> str:
     found = [f"CASE WHEN regexp_extract({x}, '(?i){p}', 1) <> '' THEN CAST(regexp_extract({x}, '(?i){p}', 1) AS INTEGER) END"
-             for p in SUMMARY_YEAR_PATTERNS]
+             for p in announced_year_patterns()]
     return "coalesce(" + ", ".join(found + [_year_sql(x)]) + ")"
 
 

@@ -65,9 +65,9 @@ def fill_missing_names(enriched: DataFrame, patch: DataFrame) -> DataFrame:
         p, F.col("_t_type") == F.col("_p_type"), "left"
     )
     fill = is_blank("model_name") & F.col("_p_name").isNotNull()
-    return joined.withColumn("model_name", F.when(fill, F.col("_p_name")).otherwise(F.col("model_name"))).withColumn(
-        "filled", F.coalesce(fill, F.lit(False))
-    ).drop("_t_type", "_p_type", "_p_name")
+    return joined.withColumns({
+        "model_name": F.when(fill, F.col("_p_name")).otherwise(F.col("model_name")), "filled": F.coalesce(fill, F.lit(False)),
+    }).drop("_t_type", "_p_type", "_p_name")
 
 
 def still_missing_types(filled: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def export_modernity_reports(w: FleetWorkload, out_dir: str) -> DataFrame:
     counts = None
     for name, df in plan:
         path = f"{out_dir.rstrip('/')}/{name}.csv"
-        sinks.write_csv_table(df, path, single_file=name != "score")
+        sinks.write_csv_table(df, path, single_file=True)
         back = sinks.read_csv_table(w.spark, path, df.schema)
         c = back.agg(F.count("*").alias("rows")).select(F.lit(name).alias("report"), "rows")
         counts = c if counts is None else counts.unionByName(c)
@@ -106,7 +106,9 @@ def upsert_year_cache(w: FleetWorkload, cache_dir: str) -> DataFrame:
     base = spark.read.parquet(last) if last else w.tables.year_cache
     if last:
         base = base.withColumn("row_id", F.col("_order"))
-    snap = lookup.year_cache_upsert(base.select("row_id", "model_name_norm", "entry_year", "source"), w.resolved)
+    # Stored first: the whole lookup and the merge in one plan are too large to be compiled.
+    resolved = segment._checkpointed(w.resolved)
+    snap = lookup.year_cache_upsert(base.select("row_id", "model_name_norm", "entry_year", "source"), resolved)
     ordered = snap.withColumn("_order", F.xxhash64("model_name_norm"))
     path = sinks.next_snapshot_path(spark, cache_dir)
     sinks.write_parquet_table(ordered, path)
@@ -121,7 +123,18 @@ def type_entry_years_next_run(w: FleetWorkload, cache_dir: str) -> DataFrame:
     from fleetscope.operators import lookup
 
     cache = upsert_year_cache(w, cache_dir).withColumn("row_id", F.monotonically_increasing_id())
-    return lookup.type_entry_years(lookup.resolve_types(w.type_names, cache, w.tables.api_responses))
+    return lookup.type_entry_years(lookup.resolve_types(w.type_names, cache, w.tables.api_responses)).drop("manufacturer")
+
+
+def save_region_map(w: FleetWorkload, out_dir: str) -> DataFrame:
+    """Write the tidied country-to-region map, and as CSV the countries that it gives several regions; returns the map."""
+    from fleetscope.operators import enrich
+
+    base = out_dir.rstrip("/")
+    sinks.write_parquet_table(w.region_map, f"{base}/region_map")
+    saved = w.spark.read.parquet(f"{base}/region_map")
+    sinks.write_csv_table(enrich.conflicting_countries(saved), f"{base}/conflicting_countries.csv", single_file=True)
+    return saved
 
 
 METRICS_SCHEMA = T.StructType([
@@ -161,6 +174,7 @@ def segment_airlines(w: FleetWorkload, out_dir: str) -> DataFrame:
     spark = w.spark
     base = out_dir.rstrip("/")
     sinks.write_parquet_table(w.features, f"{base}/airline_features")
+    w.features = spark.read.parquet(f"{base}/airline_features")
     sinks.write_parquet_table(w.scores, f"{base}/airline_scores")
     save_segment_model(w, base)
     sinks.write_parquet_table(w.centroids, f"{base}/centroids")
@@ -172,6 +186,29 @@ def segment_airlines(w: FleetWorkload, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/airline_clusters")
 
 
+def score_fleet_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Features, scores and segments of a prepared fleet that is given as CSV, all saved; returns the saved scores."""
+    w = FleetWorkload.over_fleet(read_prepared_fleet(spark, path))
+    segment_airlines(w, out_dir)
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/airline_scores")
+
+
+def read_prepared_fleet(spark: SparkSession, path: str) -> DataFrame:
+    """A prepared fleet from CSV files with a header, in the types that airline features need.
+
+    The columns airline_name, country, region and entry_year must be there. Cells that hold one of the usual marks for a
+    missing value are null, quoted or not. Years may be written as 2015 or 2015.0; any other text there is null.
+    """
+    from fleetscope.functions.numeric import whole_number
+    from fleetscope.operators.clean import require_columns
+
+    text = sinks.read_csv_text(spark, path, sinks.MISSING_TOKENS)
+    require_columns(text, ["airline_name", "country", "region", "entry_year"], "the fleet's CSV file")
+    known = lambda c: F.col(c) if c in text.columns else F.lit(None).cast("string")
+    return text.select("airline_name", "country", "region", whole_number("entry_year").alias("entry_year"), known("aircraft_type").alias("aircraft_type"),
+                       known("registration").alias("registration"), known("row_id").try_cast("long").alias("row_id"))
+
+
 def save_segment_model(w: FleetWorkload, model_dir: str) -> None:
     """Store what scoring new profiles needs: the scaler and the k-NN training points."""
     base = model_dir.rstrip("/")

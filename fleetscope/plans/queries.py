@@ -109,8 +109,10 @@ def enrichment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_region_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The validated country-to-region map."""
-    return _w(spark, tables_dir).region_map
+    """The validated country-to-region map, saved together with a list of countries in several regions."""
+    from fleetscope.plans import jobs
+
+    return jobs.save_region_map(_w(spark, tables_dir), jobs.run_dir(spark, "regions"))
 
 
 def enrich_fleet(spark: SparkSession, tables_dir: str) -> DataFrame:

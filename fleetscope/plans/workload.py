@@ -77,6 +77,13 @@ class FleetWorkload:
         self.test_share = test_share
         self.materialize = materialize
 
+    @classmethod
+    def over_fleet(cls, enriched: DataFrame, **options) -> FleetWorkload:
+        """The stages after enrichment over a fleet that is already enriched; there are no input tables."""
+        w = cls(enriched.sparkSession, "", **options)
+        w.enriched = enriched
+        return w
+
     def _small(self, df: DataFrame) -> DataFrame:
         """Materialise a small dimension once (in the shared checkpoint folder) so joins reuse it.
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # RFC 4180 quoting with doubled quotes inside quoted fields.
@@ -19,23 +22,20 @@ def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> None
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, missing_tokens=None) -> DataFrame:
-    """Read a CSV dataset with a header and an explicit schema.
-
-    With ``missing_tokens``, text columns holding one of those tokens become null.
-    """
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV dataset with a header and an explicit schema."""
     # Nulls are written as empty unquoted fields and empty strings as "", so a
     # null marker that never occurs keeps the two apart on the way back.
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", "\u0000").csv(path)
-    if missing_tokens:
-        from pyspark.sql import functions as F
-
-        df = df.select(*[
-            F.when(~F.col(f.name).isin(*missing_tokens), F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType) else F.col(f.name)
-            for f in schema.fields
-        ])
-    return df
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", "\u0000").csv(path)
+
+
+def read_csv_text(spark: SparkSession, path: str, missing_tokens: Sequence[str] = ()) -> DataFrame:
+    """Read CSV files with a header as text columns, named by it; cells that are one of ``missing_tokens`` become null.
+
+    Quoted cells may hold line feeds, so each file is read by one task.
+    """
+    df = spark.read.options(**CSV_OPTIONS, multiLine="true").csv(path)
+    return df.select(*[F.when(~F.col(f"`{c}`").isin(*missing_tokens), F.col(f"`{c}`")).alias(c) for c in df.columns])
 
 
 def write_parquet_table(df: DataFrame, path: str) -> None:
