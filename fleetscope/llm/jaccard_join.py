@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetscope.llm.graph import connected_components, merge_links
-from fleetscope.llm.parts import PART, all_repeats, deal_into_parts, in_order, repeated_elsewhere
+from fleetscope.llm.parts import PART, all_repeats, by_target, deal_into_parts, in_order, repeated_elsewhere, unpack
 from fleetscope.llm.steps import store
 from fleetscope.llm.words import LOWER_CODES, Words
 from fleetscope.session import fresh_dir
@@ -90,6 +90,68 @@ def overlap(a: list[np.ndarray], b: list[np.ndarray], columns: int = 16_384) ->
     return out.astype(np.int64)
 
 
+def region_members(sets: DataFrame, percent: int, part_shingles: int = 500_000) -> DataFrame:
+    """Rows (pivot, key): the regions of every text, each named by the smallest key that has the shingle they share.
+
+    Each part of the table sends its distinct shingles, packed, to be counted, and gets back the number of texts and the
+    smallest key of those that others have too. It then ranks them by rarity and keeps the few that the join needs.
+    """
+    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    n = max(-(-total // part_shingles), 2 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parted = sets.select("key", "shingles", F.pmod(F.xxhash64("key"), F.lit(n)).cast("int").alias(PART))
+
+    def read(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Keys and set sizes, and for all shingles of the part their text and value."""
+        lists = part["shingles"].combine_chunks()
+        size = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        return np.asarray(part["key"]), size, np.repeat(np.arange(len(size)), size), np.asarray(lists.flatten()).view(np.uint64)
+
+    def send(part: pa.Table) -> pa.Table:
+        keys, _, owner, hashes = read(part)
+        order = np.lexsort((keys[owner], hashes))
+        found, first, count = np.unique(hashes[order], return_index=True, return_counts=True)
+        columns = [found, np.arange(len(found), dtype=np.int32), count.astype(np.int32), keys[owner[order[first]]].astype(np.int64)]
+        bucket, blobs = by_target((found % np.uint64(n)).astype(np.int64), columns)
+        return pa.table({"bucket": bucket.astype(np.int32), "source": np.full(len(bucket), part[PART][0].as_py(), dtype=np.int32),
+                         **{name: pa.array(b, pa.binary()) for name, b in zip(("hashes", "places", "texts", "least"), blobs, strict=True)}})
+
+    def count(bucket: pa.Table) -> pa.Table:
+        blobs = bucket["hashes"].to_pylist()
+        places, texts, least = (unpack(bucket[c].to_pylist(), t) for c, t in (("places", np.int32), ("texts", np.int32), ("least", np.int64)))
+        found, which = np.unique(unpack(blobs, np.uint64), return_inverse=True)
+        total = np.bincount(which, texts, len(found)).astype(np.int32)
+        pivot = np.full(len(found), np.iinfo(np.int64).max)
+        np.minimum.at(pivot, which, least)
+        again = total[which] > 1
+        source = np.repeat(bucket["source"].to_numpy(), [len(b) // 8 for b in blobs])[again]
+        target, answer = by_target(source, [places[again], total[which][again], pivot[which][again]])
+        return pa.table({PART: target.astype(np.int32), **{name: pa.array(b, pa.binary()) for name, b in zip(("places", "texts", "pivots"), answer, strict=True)}})
+
+    def choose(part: pa.Table, answers: pa.Table) -> pa.Table:
+        if not part.num_rows:
+            return pa.table({"pivot": pa.array([], pa.int64()), "key": pa.array([], pa.int64())})
+        keys, size, owner, hashes = read(part)
+        found, which = np.unique(hashes, return_inverse=True)
+        texts, pivots = np.ones(len(found), dtype=np.int32), np.zeros(len(found), dtype=np.int64)
+        places = unpack(answers["places"].to_pylist(), np.int32)
+        texts[places], pivots[places] = unpack(answers["texts"].to_pylist(), np.int32), unpack(answers["pivots"].to_pylist(), np.int64)
+        again = texts[which] > 1
+        owner, which = owner[again], which[again]
+        repeated = np.bincount(owner, minlength=len(size))
+        order = np.lexsort((which, texts[which], owner))
+        owner, which = owner[order], which[order]
+        rank = np.arange(len(owner)) - (np.cumsum(repeated) - repeated)[owner]
+        # Shingles that no other text has come first in the order of rarity.
+        keep = rank < (prefix_size(size, percent) - (size - repeated))[owner]
+        pairs = np.unique(np.stack([pivots[which[keep]], keys[owner[keep]].astype(np.int64)]), axis=1)
+        pairs = pairs[:, pairs[0] != pairs[1]]
+        return pa.table({"pivot": pairs[0], "key": pairs[1]})
+
+    sent = parted.groupBy(PART).applyInArrow(send, "bucket int, source int, hashes binary, places binary, texts binary, least binary")
+    answers = sent.groupBy("bucket").applyInArrow(count, f"{PART} int, places binary, texts binary, pivots binary")
+    return parted.groupBy(PART).cogroup(answers.groupBy(PART)).applyInArrow(choose, "pivot long, key long").distinct()
+
+
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """One row per text: the key, n_shingles and component_id, the smallest key among the texts linked to it.
 
@@ -110,13 +172,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", shin
     sets = named.join(copies.select("key", "name", "n_shingles").distinct(), ["key", "name", "n_shingles"], "left_anti").select("key", "n_shingles", "shingles")
 
     # The rarest shingles of a text decide which regions it joins; similar texts share at least one of them.
-    shingles = sets.select("key", "n_shingles", F.explode("shingles").alias("shingle"))
-    shared = shingles.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("key").alias("pivot")).where("texts > 1")
-    of_text = Window.partitionBy("key")
-    ranked = shingles.join(shared, "shingle").select("key", "n_shingles", "pivot", F.count("*").over(of_text).alias("repeated"),
-                                                     F.row_number().over(of_text.orderBy("texts", "shingle")).alias("rank"))
-    allowed = F.expr(f"n_shingles - (n_shingles * {percent} + 99) div 100 + 1")
-    members = ranked.where(F.col("rank") <= allowed - (F.col("n_shingles") - F.col("repeated"))).where("key != pivot").select("pivot", "key").distinct()
+    members = region_members(sets, percent)
     members = store(members, f"{folder}/members")
 
     pivots = sets.select(F.col("key").alias("pivot"), F.col("n_shingles").alias("m"), F.col("shingles").alias("of_pivot"))
