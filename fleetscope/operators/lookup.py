@@ -305,6 +305,41 @@ def enrichment_stats(resolution: DataFrame) -> DataFrame:
     )
 
 
+def recheck_cached_years(hits: DataFrame, unaided: DataFrame, clean: DataFrame) -> DataFrame:
+    """Cached years against those that the stored lookups give without the cache (``unaided``), with the aircraft concerned.
+
+    ``verdict`` is unconfirmed where the lookups give no year, else same or different.
+    """
+    found = unaided.select("aircraft_type", F.col("entry_year").alias("found_year"), F.col("source").alias("found_source"))
+    aircraft = clean.groupBy("aircraft_type").agg(F.count("*").alias("aircraft_rows"))
+    verdict = F.when(F.col("found_year").isNull(), "unconfirmed").when(F.col("found_year") == F.col("cached_year"), "same").otherwise("different")
+    cached = hits.withColumnsRenamed({"entry_year": "cached_year", "source": "cached_source"})
+    return cached.join(found, "aircraft_type").join(aircraft, "aircraft_type").select(
+        "aircraft_type", "model_name_norm", "cached_year", "cached_source", "found_year", "found_source", verdict.alias("verdict"), "aircraft_rows")
+
+
+def lookups_to_fetch(resolution: DataFrame, responses: DataFrame, clean: DataFrame) -> DataFrame:
+    """The lookups that undated types wait for, with how many types and aircraft wait and whether one failed before.
+
+    A type waits for its first search text without a good response; once matched, for its entity; and if that gives no
+    year but a page title, for the page's summary. A page that was not found needs no second try.
+    """
+    tried = responses.groupBy("endpoint", "request_key").agg(
+        F.max((F.col("http_status") == 200) | ((F.col("endpoint") == "summary") & (F.col("http_status") == 404))).alias("done"))
+    texts = search_candidates(resolution).join(entity_matches(resolution), "aircraft_type", "left_anti").select(
+        "aircraft_type", F.lit("search").alias("endpoint"), F.col("query").alias("request_key"), "position")
+    years = entity_years(resolution)
+    entities = years.select("aircraft_type", F.lit("entity").alias("endpoint"), F.col("qid").alias("request_key"), F.lit(0).alias("position"))
+    # Without a good response an entity has no title, so only those that were read wait for a summary.
+    pages = years.where("entry_year is null and enwiki_title is not null").select(
+        "aircraft_type", F.lit("summary").alias("endpoint"), F.replace("enwiki_title", F.lit(" "), F.lit("_")).alias("request_key"), F.lit(1).alias("position"))
+    open_ = texts.unionByName(entities).unionByName(pages).join(tried, ["endpoint", "request_key"], "left").where("done is null or not done")
+    first = open_.groupBy("aircraft_type").agg(F.min_by(F.struct("endpoint", "request_key", F.col("done").isNotNull().alias("failed_before")), "position").alias("l"))
+    aircraft = clean.groupBy("aircraft_type").agg(F.count("*").alias("n"))
+    return first.select("aircraft_type", "l.*").join(aircraft, "aircraft_type").groupBy("endpoint", "request_key", "failed_before").agg(
+        F.count("*").alias("types"), F.sum("n").alias("aircraft_rows")).select("endpoint", "request_key", "types", "aircraft_rows", "failed_before")
+
+
 # Equivalent SQL (DuckDB) for the lookup steps that need no payload parsing.
 def _with_clean(body: str) -> str:
     from fleetscope.operators.clean import CLEAN_FLEET_SQL_CTE

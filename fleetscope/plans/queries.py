@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscope.operators import airlines, enrich, lookup, quality, reports, segment
+from fleetscope.operators import airlines, aliases, enrich, lookup, quality, reports, segment
 from fleetscope.plans import curation, refresh
 from fleetscope.plans.workload import FleetWorkload
 from fleetscope.session import fresh_dir
@@ -491,3 +491,22 @@ def refresh_with_new_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepared = refresh.PreparedFleet(spark, fresh_dir(spark, "fleet"))
     prepared.add_export(others, w.catalog, w.region_map, w.now, w.min_fleet)
     return refresh.changed_scores(prepared.add_export(newest, w.catalog, w.region_map, w.now, w.min_fleet))
+
+
+def recheck_cached_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cached entry years compared with what the stored lookups say without the cache."""
+    w = _w(spark, tables_dir)
+    unaided = lookup.resolve_types(w.type_names, w.tables.year_cache.limit(0), w.tables.api_responses)
+    return lookup.recheck_cached_years(w.cache_hits, lookup.type_entry_years(unaided), w.clean)
+
+
+def lookups_to_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookups to fetch next so that more types get a year, with the aircraft that wait for each."""
+    w = _w(spark, tables_dir)
+    w.resolution = segment._checkpointed(w.resolution)
+    return lookup.lookups_to_fetch(w.resolution, w.tables.api_responses, w.clean)
+
+
+def airline_name_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airline names that may denote one airline."""
+    return aliases.airline_name_aliases(_w(spark, tables_dir).clean)

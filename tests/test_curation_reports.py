@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetscope.operators import airlines, enrich, funnel, quality, reports
+from fleetscope.operators import airlines, aliases, enrich, funnel, quality, reports
 from fleetscope.sources import sinks
 
 
@@ -104,3 +104,12 @@ def test_airline_filter_reaches_the_scan_of_the_enriched_fleet(spark, scratch, f
     enriched = enrich.enrich_fleet(spark.read.parquet(f"{scratch}/clean"), models, regions).where("airline_name = 'A'")
     assert "PushedFilters: [IsNotNull(airline_name), EqualTo(airline_name,A)]" in enriched._jdf.queryExecution().executedPlan().toString()
     assert sorted(rows(enriched, "country", "region", "entry_year"), key=str) == [("Atlantis", None, None), ("France", "Europe", 1988), ("France", "Europe", 1988)]
+
+
+def test_names_of_one_airline(spark):
+    names = ["Vela Air", "VELA  AIR Holding Ltd", "Vela Airlines", "véla-air", "Vela", "VELA", "Vela Air Holding", "!!", "Air 1", "air 1 x"]
+    fleet = spark.createDataFrame([(n,) for n in [*names, "Vela Air", None]], "airline_name string")
+    got = {tuple(r) for r in aliases.airline_name_aliases(fleet).collect()}
+    same = {("Vela Air", "véla-air", True, 2, 1), ("VELA", "Vela", True, 1, 1)}
+    longer = {(n, m, False, 2 if n == "Vela Air" else 1, 1) for n in ("Vela Air", "véla-air") for m in ("Vela Air Holding", "VELA  AIR Holding Ltd")}
+    assert got == same | longer | {("Vela Air Holding", "VELA  AIR Holding Ltd", False, 1, 1), ("Air 1", "air 1 x", False, 1, 1)}

@@ -46,7 +46,11 @@ def resolution(spark, clean, exclusions, patches):
         ("search", "ATR 72", 200, hits("Q3")), ("entity", "Q3", 503, "busy"),
     ]
     stored = spark.createDataFrame([(i, *r, TIME.format(1 + i % 9)) for i, r in enumerate(responses)], "response_id long, endpoint string, request_key string, http_status int, body string, fetched_at string")
-    return lookup.resolve_types(lookup.type_model_names(types, names), cache, stored.withColumn("fetched_at", stored["fetched_at"].cast("timestamp"))).persist()
+    stored = stored.withColumn("fetched_at", stored["fetched_at"].cast("timestamp"))
+    stored.createOrReplaceTempView("stored_responses")
+    named_types = lookup.type_model_names(types, names)
+    lookup.resolve_types(named_types, cache.limit(0), stored).createOrReplaceTempView("without_cache")
+    return lookup.resolve_types(named_types, cache, stored).persist()
 
 
 def rows(df, *columns):
@@ -92,3 +96,19 @@ def test_cache_after_the_run(spark, resolution):
     cache = spark.createDataFrame([(1, "Airbus A320", 1988, "a"), (2, "Cessna 172", None, None), (3, "Old", 1950, "b")], "row_id long, model_name_norm string, entry_year int, source string")
     assert rows(lookup.year_cache_upsert(cache, lookup.type_entry_years(resolution))) == {
         "Airbus A320": (1988, "a"), "Old": (1950, "b"), "Boeing 737-800": (1998, "wikidata:P729"), "Cessna 172": (1956, "wikipedia:lead")}
+
+
+def test_cached_years_are_compared_with_the_lookups(spark, resolution, clean):
+    hits = spark.createDataFrame([("B738", "x", 1998, "a"), ("C172", "y", 1955, "b"), ("A320", "z", 1988, "c")], "aircraft_type string, model_name_norm string, entry_year int, source string")
+    got = rows(lookup.recheck_cached_years(hits, lookup.type_entry_years(spark.table("without_cache")), clean), "aircraft_type", "cached_year", "found_year", "found_source", "verdict", "aircraft_rows")
+    assert got == {"B738": (1998, 1998, "wikidata:P729", "same", 1), "C172": (1955, 1956, "wikipedia:lead", "different", 1), "A320": (1988, None, None, "unconfirmed", 2)}
+
+
+def test_next_lookups(spark, resolution, clean):
+    responses = spark.table("stored_responses")
+    fetch = lambda r: sorted(map(tuple, lookup.lookups_to_fetch(resolution, r, clean).collect()))
+    assert fetch(responses) == [("entity", "Q3", 1, 1, True), ("search", "MD-11", 1, 1, False)]
+    # Without the page's summary that type waits too, unless the page is known to be missing.
+    assert fetch(responses.where("endpoint != 'summary'"))[2:] == [("summary", "Cessna_172_Skyhawk", 1, 1, False)]
+    gone = responses.withColumn("http_status", responses["http_status"] * 0 + 404).where("endpoint = 'summary'")
+    assert fetch(responses.where("endpoint != 'summary'").unionByName(gone)) == fetch(responses)
