@@ -22,13 +22,13 @@ PART = "part"
 
 
 class PreparedFleet:
-    """The prepared tables under ``folder``; ``parts`` is fixed by the first export."""
+    """The prepared tables under ``folder``; ``parts`` is fixed by the first export (default: one per shuffle partition)."""
 
-    def __init__(self, spark: SparkSession, folder: str, parts: int = 64):
+    def __init__(self, spark: SparkSession, folder: str, parts: int | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         known = sinks.numbered_folders(spark, self.folder, "parts")
-        self.parts = known[0] if known else parts
+        self.parts = known[0] if known else parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.root = f"{self.folder}/parts={self.parts}"
 
     def part_of(self, airline: str = "airline_name") -> Column:
