@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.rules import commercial_oem
 from fleetscope.functions.text import is_blank, strip_ws
-from fleetscope.operators import enrich, lookup, quality, reports
+from fleetscope.operators import airlines, enrich, lookup, quality, repair, reports
 from fleetscope.operators.audit import row_fates
 from fleetscope.plans.workload import FleetWorkload
 from fleetscope.session import fresh_dir
@@ -72,3 +72,12 @@ def audit_scraped_rows(w: FleetWorkload, out_dir: str) -> DataFrame:
     dropped = w.tables.fleet_rows.join(fates.where("fate != 'scored'"), "row_id")
     sinks.write_parquet_table(dropped, f"{out_dir}/quarantine")
     return fates
+
+
+def repair_fleet(w: FleetWorkload, out_dir: str) -> DataFrame:
+    """Write the enriched fleet after all repairs, and the airline scores over it; returns what the repairs may have changed."""
+    fleet = _store(w.enriched, fresh_dir(w.spark, "fleet-to-repair"))
+    types = w.catalog.join(lookup.lookup_types(fleet, w.tables.type_exclusions), "aircraft_type", "left_semi")
+    repaired = _store(repair.repair_fleet(fleet, types, w.region_map), f"{out_dir}/fleet")
+    sinks.write_parquet_table(airlines.airline_scores(airlines.airline_features(repaired), w.min_fleet), f"{out_dir}/airline_scores")
+    return repaired.select("row_id", "airline_name", "country", "region", "aircraft_type", "model_name", "entry_year", "type_repaired", "country_repair")

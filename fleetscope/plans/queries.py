@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscope.operators import airlines, aliases, enrich, lookup, quality, reports, segment
-from fleetscope.plans import curation, refresh
+from fleetscope.operators import airlines, aliases, enrich, lookup, quality, reports, segment, separation
+from fleetscope.plans import curation, refresh, relational
 from fleetscope.plans.workload import FleetWorkload
 from fleetscope.session import fresh_dir
 
@@ -510,3 +510,19 @@ def lookups_to_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def airline_name_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airline names that may denote one airline."""
     return aliases.airline_name_aliases(_w(spark, tables_dir).clean)
+
+
+def repair_fleet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every enriched row after repairs of its type, country spelling and missing country."""
+    return curation.repair_fleet(_w(spark, tables_dir), fresh_dir(spark, "repaired"))
+
+
+def fleet_relational_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the enriched fleet as linked airline, aircraft, country and region tables; returns the rows of each."""
+    return relational.save_relational_tables(_w(spark, tables_dir).enriched, fresh_dir(spark, "relational"))
+
+
+def cluster_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How clearly each airline belongs to its cluster rather than to the next one."""
+    w = _w(spark, tables_dir)
+    return separation.cluster_separation(w.clusters, w.scaled)
