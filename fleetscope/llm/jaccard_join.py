@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetscope.llm.graph import connected_components, merge_links
-from fleetscope.llm.parts import PART, all_repeats, by_target, deal_into_parts, in_order, repeated_elsewhere, unpack
+from fleetscope.llm.parts import PART, address, by_target, deal_into_parts, in_order, marked, marks, pack, unpack
 from fleetscope.llm.steps import store
 from fleetscope.llm.words import LOWER_CODES, Words
 from fleetscope.session import fresh_dir
@@ -37,6 +37,12 @@ def prefix_size(n, percent: int):
     return n - (n * percent + 99) // 100 + 1
 
 
+def _split_address(hashes: np.ndarray, n: int, *columns: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Buckets of the hashes, and what to send there: their names and the given columns."""
+    bucket, names = address(hashes, n)
+    return bucket, [names, *columns]
+
+
 def candidate_sets(docs: DataFrame, key: str, text: str, shingle_words: int, percent: int) -> DataFrame:
     """One row per text: key, n_shingles, and the sorted shingles if the text can have a partner, else null.
 
@@ -51,17 +57,24 @@ def candidate_sets(docs: DataFrame, key: str, text: str, shingle_words: int, per
         hashes, first = Words(part["text"].cast(pa.binary()).to_pylist(), LOWER_CODES).shingle_sets(shingle_words)
         return part, hashes, first, np.flatnonzero(hashes < limit)
 
-    def counted(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def send(part: pa.Table) -> pa.Table:
         _, hashes, _, at = read(part)
-        return hashes[at], at
+        bucket, (names,) = by_target(*_split_address(np.unique(hashes[at]), n))
+        return pa.table({"bucket": bucket, "source": np.full(len(bucket), part[PART][0].as_py(), dtype=np.int32), "names": pa.array(names, pa.binary())})
+
+    def count(bucket: pa.Table) -> pa.Table:
+        blobs = bucket["names"].to_pylist()
+        _, which, parts = np.unique(unpack(blobs, np.uint32), return_inverse=True, return_counts=True)
+        return pa.table({PART: bucket["source"], "bucket": bucket["bucket"], "marks": pa.array(marks(parts[which] > 1, [len(b) // 4 for b in blobs]), pa.binary())})
 
     def choose(part: pa.Table, answers: pa.Table) -> pa.Table:
         if not part.num_rows:
             return to_arrow_schema(schema).empty_table()
         part, hashes, first, at = read(part)
+        found, which, times = np.unique(hashes[at], return_inverse=True, return_counts=True)
+        times[marked(address(found, n)[0], answers)] += 1
         alone = np.zeros(len(hashes) + 1, dtype=np.int64)
-        alone[at + 1] = 1
-        alone[all_repeats((hashes[at], at), answers) + 1] = 0
+        alone[at + 1] = times[which] == 1
         unique = np.diff(np.cumsum(alone)[first])
         size = np.diff(first)
         open_ = (size > 0) & (unique < prefix_size(size, percent))
@@ -71,7 +84,8 @@ def candidate_sets(docs: DataFrame, key: str, text: str, shingle_words: int, per
         return pa.table({"key": part["key"], "n_shingles": size, "shingles": sets})
 
     schema = T.StructType([parted.schema["key"], T.StructField("n_shingles", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))])
-    answers = repeated_elsewhere(parted, n, counted)
+    sent = parted.groupBy(PART).applyInArrow(send, "bucket int, source int, names binary")
+    answers = sent.groupBy("bucket").applyInArrow(count, f"{PART} int, bucket int, marks binary")
     return parted.groupBy(PART).cogroup(answers.groupBy(PART)).applyInArrow(choose, schema)
 
 
@@ -110,22 +124,20 @@ def region_members(sets: DataFrame, percent: int, part_shingles: int = 500_000)
         keys, _, owner, hashes = read(part)
         order = np.lexsort((keys[owner], hashes))
         found, first, count = np.unique(hashes[order], return_index=True, return_counts=True)
-        columns = [found, np.arange(len(found), dtype=np.int32), count.astype(np.int32), keys[owner[order[first]]].astype(np.int64)]
-        bucket, blobs = by_target((found % np.uint64(n)).astype(np.int64), columns)
-        return pa.table({"bucket": bucket.astype(np.int32), "source": np.full(len(bucket), part[PART][0].as_py(), dtype=np.int32),
-                         **{name: pa.array(b, pa.binary()) for name, b in zip(("hashes", "places", "texts", "least"), blobs, strict=True)}})
+        bucket, blobs = by_target(*_split_address(found, n, count.astype(np.int32), keys[owner[order[first]]].astype(np.int64)))
+        return pa.table({"bucket": bucket, "source": np.full(len(bucket), part[PART][0].as_py(), dtype=np.int32),
+                         **{name: pa.array(b, pa.binary()) for name, b in zip(("names", "texts", "least"), blobs, strict=True)}})
 
     def count(bucket: pa.Table) -> pa.Table:
-        blobs = bucket["hashes"].to_pylist()
-        places, texts, least = (unpack(bucket[c].to_pylist(), t) for c, t in (("places", np.int32), ("texts", np.int32), ("least", np.int64)))
-        found, which = np.unique(unpack(blobs, np.uint64), return_inverse=True)
-        total = np.bincount(which, texts, len(found)).astype(np.int32)
+        blobs = bucket["names"].to_pylist()
+        found, which = np.unique(unpack(blobs, np.uint32), return_inverse=True)
+        total = np.bincount(which, unpack(bucket["texts"].to_pylist(), np.int32), len(found)).astype(np.int32)
         pivot = np.full(len(found), np.iinfo(np.int64).max)
-        np.minimum.at(pivot, which, least)
-        again = total[which] > 1
-        source = np.repeat(bucket["source"].to_numpy(), [len(b) // 8 for b in blobs])[again]
-        target, answer = by_target(source, [places[again], total[which][again], pivot[which][again]])
-        return pa.table({PART: target.astype(np.int32), **{name: pa.array(b, pa.binary()) for name, b in zip(("places", "texts", "pivots"), answer, strict=True)}})
+        np.minimum.at(pivot, which, unpack(bucket["least"].to_pylist(), np.int64))
+        sent = [len(b) // 4 for b in blobs]
+        again = [w[total[w] > 1] for w in np.split(which, np.cumsum(sent)[:-1])]
+        return pa.table({PART: bucket["source"], "bucket": bucket["bucket"], "marks": pa.array(marks(total[which] > 1, sent), pa.binary()),
+                         "texts": pa.array([pack(total[w]) for w in again], pa.binary()), "pivots": pa.array([pack(pivot[w]) for w in again], pa.binary())})
 
     def choose(part: pa.Table, answers: pa.Table) -> pa.Table:
         if not part.num_rows:
@@ -133,7 +145,7 @@ def region_members(sets: DataFrame, percent: int, part_shingles: int = 500_000)
         keys, size, owner, hashes = read(part)
         found, which = np.unique(hashes, return_inverse=True)
         texts, pivots = np.ones(len(found), dtype=np.int32), np.zeros(len(found), dtype=np.int64)
-        places = unpack(answers["places"].to_pylist(), np.int32)
+        places = marked(address(found, n)[0], answers)
         texts[places], pivots[places] = unpack(answers["texts"].to_pylist(), np.int32), unpack(answers["pivots"].to_pylist(), np.int64)
         again = texts[which] > 1
         owner, which = owner[again], which[again]
@@ -147,8 +159,8 @@ def region_members(sets: DataFrame, percent: int, part_shingles: int = 500_000)
         pairs = pairs[:, pairs[0] != pairs[1]]
         return pa.table({"pivot": pairs[0], "key": pairs[1]})
 
-    sent = parted.groupBy(PART).applyInArrow(send, "bucket int, source int, hashes binary, places binary, texts binary, least binary")
-    answers = sent.groupBy("bucket").applyInArrow(count, f"{PART} int, places binary, texts binary, pivots binary")
+    sent = parted.groupBy(PART).applyInArrow(send, "bucket int, source int, names binary, texts binary, least binary")
+    answers = sent.groupBy("bucket").applyInArrow(count, f"{PART} int, bucket int, marks binary, texts binary, pivots binary")
     return parted.groupBy(PART).cogroup(answers.groupBy(PART)).applyInArrow(choose, "pivot long, key long").distinct()
 
 

@@ -37,7 +37,7 @@ def in_order(part: pa.Table, key: str, text: str) -> pa.Table:
 
 def pack(values: np.ndarray) -> bytes:
     """An integer array byte by byte: all lowest bytes first, so that compression finds the empty high ones."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
 
 
 def unpack(blobs: list[bytes], dtype: type) -> np.ndarray:
@@ -115,3 +115,25 @@ def span_column(start: np.ndarray, end: np.ndarray, text_start: np.ndarray) -> p
 
 
 SPAN_TYPE = "array<struct<start: bigint, end: bigint>>"
+
+
+def address(hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket out of ``n`` that each hash goes to, and four bytes that name it there.
+
+    A bucket holds a bounded share of all hashes however many there are, so the few that share a name do not become more
+    in a larger table. Only for steps that stay right when two hashes are taken for one.
+    """
+    return (hashes % np.uint64(n)).astype(np.int32), (hashes // np.uint64(n)).astype(np.uint32)
+
+
+def marks(chosen: np.ndarray, sent: list[int]) -> list[bytes]:
+    """For each sender, who sent that many of the values, one bit per value: whether it is chosen."""
+    return [np.packbits(x).tobytes() for x in np.split(chosen, np.cumsum(sent)[:-1])]
+
+
+def marked(bucket: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """Places of the marked ones among the values that a part sent to ``bucket``, in the order of the answers."""
+    order = np.argsort(bucket, kind="stable")
+    found = [np.flatnonzero(np.unpackbits(np.frombuffer(b, dtype=np.uint8))) for b in answers["marks"].to_pylist()]
+    first = np.searchsorted(bucket[order], answers["bucket"].to_numpy())
+    return order[np.concatenate([np.zeros(0, dtype=np.int64), *[a + at for a, at in zip(first, found, strict=True)]])]
