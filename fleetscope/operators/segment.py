@@ -6,10 +6,9 @@ Design notes
   (4 means and 4 deviations), K-means centres (k x 4), per-cluster counts,
   the 4 x 4 covariance matrix, and histogram counts for the split. Every
   per-airline computation is a DataFrame job.
-* K-means runs all starts (and, for the elbow curve, all k) together: the
-  small airline table is replicated once per run and every k-means++ seeding
-  step and every Lloyd step is one aggregation over all runs. The winner is
-  polished until the partition is stable (every airline at its nearest
+* K-means runs all starts (and, for the elbow curve, all k) together: every
+  k-means++ seeding step and every Lloyd step is one pass over the airlines
+  that serves all runs. The winner is polished until the partition is stable (every airline at its nearest
   centre, every centre the mean of its members).
 * k-NN is exact without an all-pairs join. Training points are deduplicated
   by vector (keeping the k smallest names per vector, which is all a query can
@@ -21,15 +20,23 @@ Design notes
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.numeric import safe_double
 
+# The functions that run in Python workers are shipped by value, so that
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEATURES = ("fleet_size", "diversity_score", "modernity_index", "new_gen_share")
 ZCOLS = tuple(f"z_{f}" for f in FEATURES)
 
@@ -151,99 +158,110 @@ def polish_partition(z: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, Dat
         centres = means
 
 
-def _sq_dist_to(centre) -> Column:
-    """Squared distance from the row's z vector to an array-valued centre."""
-    out = None
-    for i, zc in enumerate(ZCOLS):
-        term = (F.col(zc) - centre[i]) * (F.col(zc) - centre[i])
-        out = term if out is None else out + term
-    return out
-
-
 def _uniform(seed: int, *parts) -> Column:
     """A deterministic uniform draw in (0, 1) from a seeded hash of ``parts``."""
     h = F.xxhash64(F.lit(seed), *parts)
     return (F.abs(h % F.lit(1 << 52)) + F.lit(1)).cast("double") / F.lit(float((1 << 52) + 2))
 
 
+def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distance of every row of ``x`` to every centre."""
+    return sum((x[:, i, None] - centres[:, i]) ** 2 for i in range(x.shape[1]))
+
+
+def _seed_picks(z: DataFrame, centres: dict[int, np.ndarray], step: int, seed: int) -> dict[int, list[float]]:
+    """The next k-means++ centre of every run: a seeded race that a point wins in proportion to its squared distance."""
+    runs = sorted(centres)
+    draws = F.transform(F.array(*[F.lit(r) for r in runs]), lambda r: _uniform(seed, r, F.lit(step), F.col("airline_name")))
+    def winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = {}
+        for batch in batches:
+            x = np.column_stack([batch[c].to_numpy() for c in ZCOLS])
+            drawn = batch["draws"].flatten().to_numpy().reshape(len(x), len(runs)) if len(x) else np.zeros((0, len(runs)))
+            for i, r in enumerate(runs):
+                time = drawn[:, i]
+                if len(centres[r]):
+                    d2 = _distances(x, centres[r]).min(1)
+                    time = np.where(d2 > 0, -np.log(time) / np.where(d2 > 0, d2, 1), np.inf)
+                if len(x) and time.min() < best.get(r, (np.inf,))[0]:
+                    best[r] = (float(time.min()), x[time.argmin()].tolist())
+        yield pa.RecordBatch.from_pydict({"run": pa.array(best, pa.int32()), "time": pa.array([t for t, _ in best.values()], pa.float64()),
+                                          "point": pa.array([p for _, p in best.values()], pa.list_(pa.float64()))})
+
+    found = z.select(*ZCOLS, draws.alias("draws")).mapInArrow(winners, "run int, time double, point array<double>")
+    return {r["run"]: list(r["point"]) for r in found.groupBy("run").agg(F.min_by("point", "time").alias("point")).collect()}
+
+
+def _lloyd_sums(z: DataFrame, centres: dict[int, np.ndarray]) -> list:
+    """For every run and cluster: its rows, their summed squared distances and their sum, added up within each task first."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = {r: np.zeros((len(c), 2 + len(ZCOLS))) for r, c in centres.items()}
+        for batch in batches:
+            x = np.column_stack([batch[c].to_numpy() for c in ZCOLS])
+            for r, c in centres.items():
+                d = _distances(x, c)
+                cluster = d.argmin(1)
+                columns = [np.ones(len(x)), d[np.arange(len(x)), cluster], *x.T]
+                total[r] += np.column_stack([np.bincount(cluster, weights=w, minlength=len(c)) for w in columns])
+        rows = [(r, j, *t) for r, sums in total.items() for j, t in enumerate(sums.tolist()) if t[0]]
+        names = ("run", "cluster", "n", "sse", *ZCOLS)
+        types = [pa.int32(), pa.int32()] + [pa.float64()] * (len(names) - 2)
+        yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], t) for i, t in enumerate(types)], names=list(names))
+
+    sums = z.select(*ZCOLS).mapInArrow(add, "run int, cluster int, n double, sse double, " + ", ".join(f"{c} double" for c in ZCOLS))
+    return sums.groupBy("run", "cluster").agg(*[F.sum(c).alias(c) for c in ("n", "sse", *ZCOLS)]).collect()
+
+
 def kmeans_multi(z: DataFrame, ks: list[int], starts: int = 10, seed: int = 42,
                  tol: float = 1e-3, initial: dict[int, np.ndarray] | None = None) -> dict[int, tuple[float, np.ndarray]]:
     """Best-of-``starts`` K-means for every k in ``ks``, all fits advancing together.
 
-    Every (k, start) pair is a "run". The airline table is replicated once
-    per run (runs x airlines rows, a small multiple of a small table), so each
-    k-means++ seeding step and each Lloyd step is a single aggregation over
-    all runs. Centres travel in a tiny broadcast table keyed by run. Returns,
-    per k, the lowest within-cluster sum of squares and its centres.
+    Every (k, start) pair is a "run". Each k-means++ seeding step and each
+    Lloyd step is one pass over the airline table in which every task serves
+    all runs and hands on only sums per cluster. Returns, per k, the lowest
+    within-cluster sum of squares and its centres.
 
     A run stops once no centre moves by more than ``tol``; with ``tol=0`` it
     stops only at a fixed point. ``initial`` (k -> centres) skips seeding and
     runs one refinement per k from the given centres.
     """
-    spark = z.sparkSession
     if initial is not None:
         ks, starts = sorted(initial), 1
     runs = [(r, k, s) for r, (k, s) in enumerate((k, s) for k in ks for s in range(starts))]
     if not runs:
         return {}
-    kmax = max(ks)
     k_of = {r: k for r, k, _ in runs}
-    rep = z.select("airline_name", *ZCOLS).withColumn(
-        "_run", F.explode(F.array(*[F.lit(r) for r, _, _ in runs]))).persist()
-    vec = F.array(*[F.col(c) for c in ZCOLS])
-
-    def with_distances(df: DataFrame, centres: dict[int, list[list[float]]]) -> DataFrame:
-        # Centres travel as data in a tiny broadcast table keyed by run, so every
-        # step reuses the same generated code.
-        rows = [(r, [list(map(float, c)) for c in cs]) for r, cs in centres.items()]
-        table = F.broadcast(spark.createDataFrame(rows, "_run int, _centres array<array<double>>"))
-        d = df.join(table, "_run").withColumn("_dists", F.transform("_centres", _sq_dist_to))
-        d = d.withColumn("_d2", F.array_min("_dists"))
-        return d.withColumn("_cluster", (F.array_position("_dists", F.col("_d2")) - 1).cast("int"))
-
-    # k-means++ seeding: the first centre uniformly, then each next one with
-    # probability proportional to the squared distance to the chosen ones.
     if initial is not None:
-        centres = {r: [list(map(float, c)) for c in initial[k]] for r, k, _ in runs}
-        kmax = 1
-    first = [] if initial is not None else rep.groupBy("_run").agg(F.min_by(vec, _uniform(seed, F.col("_run"), F.lit(0), F.col("airline_name")))
-                                    .alias("_c")).collect()
-    if initial is None:
-        centres = {row["_run"]: [list(row["_c"])] for row in first}
-    for step in range(1, kmax):
-        active = [r for r in centres if k_of[r] > step]
-        if not active:
-            break
-        d = with_distances(rep.where(F.col("_run").isin(active)), {r: centres[r] for r in active})
-        race = -F.log(_uniform(seed, F.col("_run"), F.lit(step), F.col("airline_name"))) / F.col("_d2")
-        picks = d.where(F.col("_d2") > 0).groupBy("_run").agg(F.min_by(vec, race).alias("_c")).collect()
-        got = {row["_run"]: list(row["_c"]) for row in picks}
-        for r in active:
-            centres[r].append(got.get(r, centres[r][0]))
+        centres = {r: np.array(initial[k], dtype=float) for r, k, _ in runs}
+    else:
+        # k-means++ seeding: the first centre uniformly, then each next one with
+        # probability proportional to the squared distance to the chosen ones.
+        centres = {r: np.zeros((0, len(ZCOLS))) for r in k_of}
+        for step in range(max(ks)):
+            active = {r: c for r, c in centres.items() if k_of[r] > step}
+            got = _seed_picks(z, active, step, seed)
+            for r, c in active.items():
+                centres[r] = np.vstack([c, got[r] if r in got else c[0]])
     # Lloyd steps for all unconverged runs at once.
     cost: dict[int, float] = {}
     active = set(centres)
     while active:
-        d = with_distances(rep.where(F.col("_run").isin(sorted(active))), {r: centres[r] for r in active})
-        stats = d.groupBy("_run", "_cluster").agg(
-            F.count("*").alias("_n"), F.sum("_d2").alias("_sse"), *[F.avg(c).alias(c) for c in ZCOLS]).collect()
-        new = {r: [list(c) for c in centres[r]] for r in active}
+        new = {r: centres[r].copy() for r in active}
         sse: dict[int, float] = {r: 0.0 for r in active}
-        for row in stats:
-            new[row["_run"]][row["_cluster"]] = [row[c] for c in ZCOLS]
-            sse[row["_run"]] += row["_sse"]
+        for row in _lloyd_sums(z, {r: centres[r] for r in sorted(active)}):
+            new[row["run"]][row["cluster"]] = [row[c] / row["n"] for c in ZCOLS]
+            sse[row["run"]] += row["sse"]
         for r in list(active):
             # Each step lowers the cost until the partition is stable, so every run ends.
             settled = sse[r] >= cost.get(r, np.inf) * (1 - 1e-13)
             cost[r] = sse[r]
-            if settled or np.max(np.abs(np.array(new[r]) - np.array(centres[r]))) <= max(tol, STILL):
+            if settled or np.max(np.abs(new[r] - centres[r])) <= max(tol, STILL):
                 active.discard(r)
             centres[r] = new[r]
-    rep.unpersist()
     best: dict[int, tuple[float, np.ndarray]] = {}
     for r, k, _ in runs:
         if k not in best or cost[r] < best[k][0]:
-            best[k] = (cost[r], np.array(centres[r]))
+            best[k] = (cost[r], centres[r])
     return best
 
 

@@ -131,3 +131,16 @@ def test_pca_components_orthonormal_and_uncorrelated(spark):
     Xc = X - X.mean(axis=0)
     assert np.allclose(P - P.mean(axis=0), Xc @ comps.T, atol=1e-9)
     assert abs(np.cov((P - P.mean(axis=0)).T)[0, 1]) < 1e-9
+
+
+def test_one_pass_adds_up_the_clusters_of_all_runs(spark):
+    x = np.random.default_rng(4).normal(size=(500, 4))
+    z = spark.createDataFrame([(f"a{i}", *map(float, v)) for i, v in enumerate(x)], "airline_name string, " + ", ".join(f"{c} double" for c in segment.ZCOLS))
+    centres = {0: x[:2], 3: x[5:10]}
+    got = {(r["run"], r["cluster"]): [r["n"], r["sse"], *(r[c] for c in segment.ZCOLS)] for r in segment._lloyd_sums(z, centres)}
+    assert len(got) == 7
+    for run, c in centres.items():
+        d = ((x[:, None] - c) ** 2).sum(2)
+        for j in range(len(c)):
+            mine = d.argmin(1) == j
+            assert np.allclose(got[run, j], [mine.sum(), d[mine, j].sum(), *x[mine].sum(0)])
