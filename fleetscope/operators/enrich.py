@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions.text import fold_key, normalize_key, strip_ws
 from fleetscope.operators.clean import require_columns
 from fleetscope.operators.ranking import global_rank
+from fleetscope.operators.segment import _checkpointed
 
 ENRICHED_COLUMNS = (
     "row_id", "airline_name", "country", "region", "aircraft_type", "registration", "msn", "total_fleet_size",
@@ -75,7 +76,8 @@ def enrich_fleet(clean: DataFrame, models: DataFrame, dimension: DataFrame, plac
     """
     with_models = attach_models(clean, models).withColumn("model_key", F.col("aircraft_type"))
     if places is None:
-        places = country_places(clean.select("country"), dimension)
+        # Stored first: a join with a table of known size need not shuffle the fleet by country, where a few hold most rows.
+        places = _checkpointed(country_places(clean.select("country"), dimension))
     located = attach_region(with_models, places).withColumn("manufacturer", F.col("manufacturer").cast("string"))
     return located.select([c for c in (*ENRICHED_COLUMNS, "aircraft") if c in located.columns])
 
