@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.operators import enrich
+from fleetscope.operators.segment import _checkpointed
 
 
 def repair_types(fleet: DataFrame, types: DataFrame) -> DataFrame:
@@ -34,7 +35,8 @@ def repair_spellings(fleet: DataFrame, dimension: DataFrame) -> DataFrame:
     only = enrich.region_map_repairs(unmapped, dimension).groupBy("country").agg(
         F.count("*").alias("_n"), F.min("mapped_country").alias("_country"), F.min("region").alias("_region")).where("_n = 1")
     repaired = F.col("region").isNull() & F.col("_country").isNotNull()
-    return fleet.join(only, "country", "left").withColumns({
+    # Stored first: a join with a table of known size need not shuffle the fleet by country, where a few hold most rows.
+    return fleet.join(_checkpointed(only), "country", "left").withColumns({
         "country": F.when(repaired, F.col("_country")).otherwise(F.col("country")),
         "region": F.when(repaired, F.col("_region")).otherwise(F.col("region")),
         "country_repair": F.when(repaired, F.lit("spelling")),

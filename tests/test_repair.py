@@ -1,6 +1,7 @@
 """Repairs of enriched rows, on rows made up for the tests."""
 
-from fleetscope.operators.repair import repair_fleet
+from fleetscope.operators import enrich
+from fleetscope.operators.repair import repair_fleet, repair_spellings
 
 FLEET = "row_id long, airline_name string, country string, region string, aircraft_type string, model_name string, entry_year int"
 
@@ -38,3 +39,19 @@ def test_repairs_follow_each_other_and_change_nothing_again(spark):
     assert sorted(map(repr, again.select(fleet.columns).collect())) == sorted(map(repr, repaired.collect()))
     assert again.where("type_repaired or country_repair is not null").count() == 0
     assert repair_fleet(fleet.limit(0), types, dimension).count() == 0
+
+
+def test_fleet_is_not_shuffled_by_country(spark, scratch):
+    spark.range(20_000).selectExpr("id as row_id", "'A' as airline_name", "'T' as aircraft_type", "'R' || id as registration", "'France' as country").write.parquet(f"{scratch}/fleet")
+    models = spark.createDataFrame([("T", "Model", None, 2015)], "aircraft_type string, model_name string, manufacturer string, entry_year int")
+    regions = spark.createDataFrame([("france", "Europe")], "country string, region string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")  # far below the fleet's size
+    try:
+        enriched = enrich.enrich_fleet(spark.read.parquet(f"{scratch}/fleet"), models, regions)
+        repaired = repair_spellings(enriched, regions)
+        assert {tuple(r) for r in repaired.select("country", "region").collect()} == {("france", "Europe")}
+        for located, key in ((enriched, "spelling"), (repaired, "country")):
+            assert f"hashpartitioning({key}#" not in located._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
