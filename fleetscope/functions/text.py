@@ -50,9 +50,11 @@ def clean_text(c: Column | str, missing_tokens: tuple[str, ...] = MISSING_TEXT_T
     """Collapse white space, trim, and turn empty or missing-marker text into null.
 
     Case is kept, so only the exact spellings in ``missing_tokens`` are blanked.
+    The tidied text stands once in the expression: filters on it are pushed down
+    to the scan, and there each further mention would be worked out again.
     """
-    x = collapse_ws(_col(c).cast("string"))
-    return F.when((x != "") & ~x.isin(*missing_tokens), x)
+    tidy = F.array(collapse_ws(_col(c).cast("string")))
+    return F.get(F.filter(tidy, lambda x: ~x.isin("", *missing_tokens)), F.lit(0))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -23,6 +23,9 @@ from fleetscope.sources.tables import FleetTables, table_path
 CATALOG_SOURCES = ("type_patches", "designator_lists", "feed_lines", "designator_pages", "type_exclusions",
                    "year_cache", "api_responses")
 
+# What tells aircraft apart and places them.
+AIRCRAFT_COLUMNS = ("row_id", "airline_name", "country", "aircraft_type", "registration")
+
 _STORED: dict[tuple, str] = {}
 
 
@@ -81,9 +84,14 @@ class FleetWorkload:
     def over_fleet(cls, enriched: DataFrame, **options) -> FleetWorkload:
         """The stages after enrichment over a fleet that is already enriched; there are no input tables."""
         w = cls(enriched.sparkSession, "", **options)
-        w.enriched = enriched
+        w.enriched = w.located = enriched
         return w
 
+    def store_clean(self, columns=clean.CLEAN_COLUMNS) -> None:
+        """Write the clean fleet with ``columns`` once; for jobs that go over it several times."""
+        self.clean = segment._checkpointed(clean.clean_fleet(self.tables.fleet_rows, self.now, columns=columns))
+        self.located = self.enriched
+
     def _small(self, df: DataFrame) -> DataFrame:
         """Materialise a small dimension once (in the shared checkpoint folder) so joins reuse it.
 
@@ -204,6 +212,12 @@ class FleetWorkload:
     def enriched(self) -> DataFrame:
         return enrich.enrich_fleet(self.clean, self.catalog, self.region_map, self.places)
 
+    @cached_property
+    def located(self) -> DataFrame:
+        """The enriched fleet with only those columns that airline features need."""
+        fleet = clean.clean_fleet(self.tables.fleet_rows, columns=AIRCRAFT_COLUMNS)
+        return enrich.enrich_fleet(fleet, self.catalog, self.region_map, self.places)
+
     @cached_property
     def groups(self) -> DataFrame:
         """The enriched fleet counted per airline, country and type, which the reports sum up."""
@@ -271,7 +285,7 @@ class FleetWorkload:
     # --- airline features and segments --------------------------------------------
     @cached_property
     def features(self) -> DataFrame:
-        return airlines.airline_features(self.enriched)
+        return airlines.airline_features(self.located)
 
     @cached_property
     def scores(self) -> DataFrame:

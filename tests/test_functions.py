@@ -114,3 +114,10 @@ def test_summary_year_prefers_phrase_order_over_position(spark):
     texts = ["It first flew in 1987 and entered service in 1988.", "Made in 1975; its maiden flight was in 1980.",
              "No phrase here, built 1966 and 1970.", "Nothing at all."]
     assert col_values(spark, texts, summary_year) == [1988, 1980, 1966, None]
+
+
+def test_filters_on_cleaned_text_tidy_it_once(spark):
+    cleaned = spark.createDataFrame([(" a ",)], "v string").select(text.clean_text("v").alias("v")).where("v is not null")
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") <= 2  # once in the filter and once in the result
+    assert [r.v for r in cleaned.collect()] == ["a"]
