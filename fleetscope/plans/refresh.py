@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators import airlines, clean, enrich
+from fleetscope.operators.segment import _checkpointed
 from fleetscope.sources import sinks
 
 PART = "part"
+FEW_AIRLINES = 100_000  # an export of no more is merged without shuffling the rows of other airlines
 
 
 class PreparedFleet:
@@ -59,27 +61,44 @@ class PreparedFleet:
         """
         fresh = clean.stamp_cleaned_at(clean.drop_blank_keys(clean.tidy_fleet_rows(clean.conform_columns(rows))), now)
         touched = {r[0] for r in fresh.select(self.part_of()).distinct().collect()}
+        first = not self.paths("fleet_clean")
         known = self.read("fleet_clean", fresh, touched)
         version = f"{self.root}/version={max(sinks.numbered_folders(self.spark, self.root, 'version'), default=0) + 1}"
 
-        def write(table: str, df: DataFrame) -> DataFrame:
-            """Large parts are split over several tasks and files."""
-            df.withColumn(PART, self.part_of()).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{version}/{table}")
+        # Only airlines of this export can lose or gain a row; the rows of all others are copied.
+        arriving = _checkpointed(fresh.select("airline_name").distinct())
+        few = arriving.count() <= FEW_AIRLINES
+        listed = F.broadcast if few else lambda airlines: airlines
+
+        def write(table: str, new: DataFrame, kept: DataFrame | None = None, in_parts: bool = False) -> DataFrame:
+            """Large parts are split over several tasks and files; rows that are read in parts are not shuffled again."""
+            df = new if kept is None else kept.select(new.columns).unionByName(new)
+            if few and kept is not None:
+                placed = kept.select(new.columns).withColumn(PART, self.part_of()).unionByName(new.withColumn(PART, self.part_of()).hint("rebalance", PART))
+            else:
+                placed = df.withColumn(PART, self.part_of())
+                placed = placed if in_parts else placed.hint("rebalance", PART)
+            placed.write.partitionBy(PART).parquet(f"{version}/{table}")
             return self.spark.read.schema(df.schema).parquet(f"{version}/{table}")
 
-        merged = write("fleet_clean", clean.dedup_fleet(known.unionByName(fresh)))
+        met = known.join(listed(arriving), "airline_name", "left_semi")
+        merged = write("fleet_clean", clean.dedup_fleet(fresh if first else met.select(fresh.columns).unionByName(fresh)),
+                       None if first else known.join(listed(arriving), "airline_name", "left_anti"))
         # Any change of a fleet comes with a row that was not there.
-        changed = merged.join(known.select("row_id"), "row_id", "left_anti").select("airline_name").distinct()
+        added = merged if first else merged.join(listed(arriving), "airline_name", "left_semi").join(met.select("row_id"), "row_id", "left_anti")
+        changed = added.select("airline_name").distinct()
         changed.write.parquet(f"{version}/airlines")
-        changed = self.spark.read.parquet(f"{version}/airlines")
+        changed = listed(self.spark.read.parquet(f"{version}/airlines"))
 
         def renew(table: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
             """Replace the changed airlines of a table by ``df``; returns their old and new rows."""
             old = self.read(table, df, touched)
-            new = write(table, old.join(changed, "airline_name", "left_anti").select(df.columns).unionByName(df))
+            if first:
+                return old, write(table, df, in_parts=table == "fleet_enriched")
+            new = write(table, df, old.join(changed, "airline_name", "left_anti"))
             return old.join(changed, "airline_name"), new.join(changed, "airline_name")
 
-        _, fleet = renew("fleet_enriched", enrich.enrich_fleet(merged.join(changed, "airline_name"), models, regions))
+        _, fleet = renew("fleet_enriched", enrich.enrich_fleet(merged if first else merged.join(changed, "airline_name"), models, regions))
         _, features = renew("airline_features", airlines.airline_features(fleet))
         before, after = renew("airline_scores", airlines.airline_scores(features, min_fleet))
         changed.write.parquet(f"{version}/changed")
