@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import airlines, aliases, enrich, lookup, quality, reports, segment, separation
 from fleetscope.plans import curation, refresh, relational
-from fleetscope.plans.workload import FleetWorkload
+from fleetscope.plans.workload import AIRCRAFT_COLUMNS, FleetWorkload
 from fleetscope.session import fresh_dir
 
 
@@ -267,6 +267,8 @@ def row_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     from fleetscope.operators.funnel import row_funnel as funnel
 
     w = _w(spark, tables_dir)
+    w.store_clean(AIRCRAFT_COLUMNS)
+    w.features = segment._checkpointed(w.features)
     return funnel(w.tables.fleet_rows, w.clean, w.enriched, w.features, w.scores)
 
 
