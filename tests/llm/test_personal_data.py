@@ -94,3 +94,16 @@ def test_fit_on_a_table(spark):
     docs = spark.createDataFrame([(w * 5,) for w in WORDS] + [(None,), ("",)], "text string")
     assert personal_data.fit(docs, pieces=50).decode(np.zeros((4, 2), dtype=np.uint8))[1].shape[0] == 4
     assert personal_data.fit(docs.limit(0), pieces=10)
+
+
+def test_texts_are_read_as_in_learning():
+    x = np.array([-200, -3, -0.01, 0, 0.5, 4, 200], dtype=np.float32)
+    assert np.allclose(personal_data.quick_tanh(x), np.tanh(x), rtol=0, atol=1e-6)
+    rng = np.random.default_rng(0)
+    reader = personal_data.Reader(*(rng.normal(0, 0.5, shape).astype(np.float32) for shape in ((12, 3), (12, 9))))
+    classes = rng.integers(0, 9, (40, 5)).astype(np.uint8)
+    # All states are kept until the end, so none may be overwritten by a later step.
+    read, learnt = list(reader.run(classes)), list(reader.run(classes, keep=True))
+    assert np.allclose([s[0] for s in read], [s[0] for s in learnt], rtol=0, atol=1e-5)
+    for (_, _, _, *before), (state, _, _, _, memory) in zip(learnt[1:], learnt, strict=False):
+        assert np.array_equal(before[0], state) and not np.array_equal(before[1], memory)
