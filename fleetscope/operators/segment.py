@@ -169,56 +169,74 @@ def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return sum((x[:, i, None] - centres[:, i]) ** 2 for i in range(x.shape[1]))
 
 
-def _seed_picks(z: DataFrame, centres: dict[int, np.ndarray], step: int, seed: int) -> dict[int, list[float]]:
-    """The next k-means++ centre of every run: a seeded race that a point wins in proportion to its squared distance."""
+def _weighted_points(z: DataFrame) -> DataFrame:
+    """Every distinct vector with its number of airlines, dealt over all cores.
+
+    Airlines with equal vectors always share a cluster, so K-means steps need no more.
+    """
+    points = z.groupBy(*ZCOLS).agg(F.count("*").cast("double").alias("weight"))
+    return _checkpointed(points.repartition(z.sparkSession.sparkContext.defaultParallelism, *ZCOLS))
+
+
+def _seed_picks(points: DataFrame, centres: dict[int, np.ndarray], step: int, seed: int) -> dict[int, list[float]]:
+    """The next k-means++ centre of every run: a seeded race that an airline wins in proportion to its squared distance."""
     runs = sorted(centres)
-    draws = F.transform(F.array(*[F.lit(r) for r in runs]), lambda r: _uniform(seed, r, F.lit(step), F.col("airline_name")))
+    draws = F.transform(F.array(*[F.lit(r) for r in runs]), lambda r: _uniform(seed, r, F.lit(step), *ZCOLS))
+
     def winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = {}
         for batch in batches:
             x = np.column_stack([batch[c].to_numpy() for c in ZCOLS])
             drawn = batch["draws"].flatten().to_numpy().reshape(len(x), len(runs)) if len(x) else np.zeros((0, len(runs)))
             for i, r in enumerate(runs):
-                time = drawn[:, i]
+                share = batch["weight"].to_numpy()
                 if len(centres[r]):
-                    d2 = _distances(x, centres[r]).min(1)
-                    time = np.where(d2 > 0, -np.log(time) / np.where(d2 > 0, d2, 1), np.inf)
+                    share = share * _distances(x, centres[r]).min(1)
+                time = np.where(share > 0, -np.log(drawn[:, i]) / np.where(share > 0, share, 1), np.inf)
                 if len(x) and time.min() < best.get(r, (np.inf,))[0]:
                     best[r] = (float(time.min()), x[time.argmin()].tolist())
         yield pa.RecordBatch.from_pydict({"run": pa.array(best, pa.int32()), "time": pa.array([t for t, _ in best.values()], pa.float64()),
                                           "point": pa.array([p for _, p in best.values()], pa.list_(pa.float64()))})
 
-    found = z.select(*ZCOLS, draws.alias("draws")).mapInArrow(winners, "run int, time double, point array<double>")
+    found = points.select(*ZCOLS, "weight", draws.alias("draws")).mapInArrow(winners, "run int, time double, point array<double>")
     return {r["run"]: list(r["point"]) for r in found.groupBy("run").agg(F.min_by("point", "time").alias("point")).collect()}
 
 
-def _lloyd_sums(z: DataFrame, centres: dict[int, np.ndarray]) -> list:
-    """For every run and cluster: its rows, their summed squared distances and their sum, added up within each task first."""
+def _lloyd_sums(points: DataFrame, centres: dict[int, np.ndarray]) -> list[dict]:
+    """For every run and filled cluster: its airlines, their summed squared distances and their sum.
+
+    Every task adds up its points for all runs and hands only these sums to the driver.
+    Points without a ``weight`` are one airline each.
+    """
+    weight = F.col("weight") if "weight" in points.columns else F.lit(1.0).alias("weight")
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = {r: np.zeros((len(c), 2 + len(ZCOLS))) for r, c in centres.items()}
         for batch in batches:
-            x = np.column_stack([batch[c].to_numpy() for c in ZCOLS])
+            x, weight = np.column_stack([batch[c].to_numpy() for c in ZCOLS]), batch["weight"].to_numpy()
             for r, c in centres.items():
                 d = _distances(x, c)
                 cluster = d.argmin(1)
                 columns = [np.ones(len(x)), d[np.arange(len(x)), cluster], *x.T]
-                total[r] += np.column_stack([np.bincount(cluster, weights=w, minlength=len(c)) for w in columns])
-        rows = [(r, j, *t) for r, sums in total.items() for j, t in enumerate(sums.tolist()) if t[0]]
-        names = ("run", "cluster", "n", "sse", *ZCOLS)
-        types = [pa.int32(), pa.int32()] + [pa.float64()] * (len(names) - 2)
-        yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], t) for i, t in enumerate(types)], names=list(names))
+                total[r] += np.column_stack([np.bincount(cluster, weights=weight * w, minlength=len(c)) for w in columns])
+        yield pa.RecordBatch.from_pydict({"run": pa.array(total, pa.int32()),
+                                          "sums": pa.array([t.ravel().tolist() for t in total.values()], pa.list_(pa.float64()))})
 
-    sums = z.select(*ZCOLS).mapInArrow(add, "run int, cluster int, n double, sse double, " + ", ".join(f"{c} double" for c in ZCOLS))
-    return sums.groupBy("run", "cluster").agg(*[F.sum(c).alias(c) for c in ("n", "sse", *ZCOLS)]).collect()
+    sums = {r: np.zeros((len(c), 2 + len(ZCOLS))) for r, c in centres.items()}
+    for row in points.select(*ZCOLS, weight).mapInArrow(add, "run int, sums array<double>").collect():
+        sums[row["run"]] += np.reshape(row["sums"], sums[row["run"]].shape)
+    names = ("run", "cluster", "n", "sse", *ZCOLS)
+    return [dict(zip(names, (r, j, *t))) for r, total in sums.items() for j, t in enumerate(total.tolist()) if t[0]]
 
 
-def kmeans_multi(z: DataFrame, ks: list[int], starts: int = 10, seed: int = 42,
+def kmeans_multi(points: DataFrame, ks: list[int], starts: int = 10, seed: int = 42,
                  tol: float = 1e-3, initial: dict[int, np.ndarray] | None = None) -> dict[int, tuple[float, np.ndarray]]:
     """Best-of-``starts`` K-means for every k in ``ks``, all fits advancing together.
 
-    Every (k, start) pair is a "run". Each k-means++ seeding step and each
-    Lloyd step is one pass over the airline table in which every task serves
-    all runs and hands on only sums per cluster. Returns, per k, the lowest
+    ``points`` are the distinct vectors with their ``weight``. Every (k, start)
+    pair is a "run". Each k-means++ seeding step and each Lloyd step is one pass
+    over the points in which every task serves all runs and hands on only sums
+    per cluster. Returns, per k, the lowest
     within-cluster sum of squares and its centres.
 
     A run stops once no centre moves by more than ``tol``; with ``tol=0`` it
@@ -239,7 +257,7 @@ def kmeans_multi(z: DataFrame, ks: list[int], starts: int = 10, seed: int = 42,
         centres = {r: np.zeros((0, len(ZCOLS))) for r in k_of}
         for step in range(max(ks)):
             active = {r: c for r, c in centres.items() if k_of[r] > step}
-            got = _seed_picks(z, active, step, seed)
+            got = _seed_picks(points, active, step, seed)
             for r, c in active.items():
                 centres[r] = np.vstack([c, got[r] if r in got else c[0]])
     # Lloyd steps for all unconverged runs at once.
@@ -248,7 +266,7 @@ def kmeans_multi(z: DataFrame, ks: list[int], starts: int = 10, seed: int = 42,
     while active:
         new = {r: centres[r].copy() for r in active}
         sse: dict[int, float] = {r: 0.0 for r in active}
-        for row in _lloyd_sums(z, {r: centres[r] for r in sorted(active)}):
+        for row in _lloyd_sums(points, {r: centres[r] for r in sorted(active)}):
             new[row["run"]][row["cluster"]] = [row[c] / row["n"] for c in ZCOLS]
             sse[row["run"]] += row["sse"]
         for r in list(active):
@@ -279,8 +297,9 @@ def kmeans_clusters(z: DataFrame, k: int = 4, starts: int = 10, seed: int = 42)
     if kk == 1:
         centres = np.array([[r[c] for c in ZCOLS] for r in z.agg(*[F.avg(c).alias(c) for c in ZCOLS]).collect()])
     else:
-        _, centres = kmeans_multi(z, [kk], starts, seed)[kk]
-        _, centres = kmeans_multi(z, [], initial={kk: centres}, tol=0.0)[kk]
+        points = _weighted_points(z)
+        _, centres = kmeans_multi(points, [kk], starts, seed)[kk]
+        _, centres = kmeans_multi(points, [], initial={kk: centres}, tol=0.0)[kk]
     centres, _ = polish_partition(z, centres)
     centres = _order_centres(centres)
     return _assign(z, centres).drop("_d2"), centres
@@ -295,18 +314,28 @@ def elbow_curve(z: DataFrame, ks=range(1, 10), starts: int = 10, seed: int = 42)
     nonconstant = sum(1 for c in ZCOLS if (stats[c] or 0.0) > 0.0)
     distinct = z.select(*ZCOLS).distinct().limit(max(ks) + 1).count()
     fitted = [k for k in ks if k > 1 and n > 0 and distinct > k]
-    best = kmeans_multi(z, fitted, starts, seed) if fitted else {}
-    if best:
-        # Refine every k's winner to a fixed point in one set of passes.
-        best = kmeans_multi(z, [], initial={k: c for k, (_, c) in best.items()}, tol=0.0)
+    stable: dict[int, float] = {}
+    best = {}
+    if fitted:
+        points = _weighted_points(z)
+        best = kmeans_multi(points, fitted, starts, seed)
+        # Refine every k's winner to a fixed point in one set of passes; one more shows which are stable.
+        best = kmeans_multi(points, [], initial={k: c for k, (_, c) in best.items()}, tol=0.0)
+        sums = _lloyd_sums(points, {k: c for k, (_, c) in best.items()})
+        for k, (_, centres) in best.items():
+            mine = [row for row in sums if row["run"] == k]
+            if len(mine) == k and np.allclose([[row[c] / row["n"] for c in ZCOLS] for row in mine], centres, rtol=0, atol=STILL):
+                stable[k] = sum(row["sse"] for row in mine)
     rows = []
     for k in ks:
         if k == 1 or n == 0:
             inertia = float(n * nonconstant)
         elif k not in best:
             inertia = 0.0
+        elif k in stable:
+            inertia = stable[k]
         else:
-            centres, assigned = polish_partition(z, best[k][1])
+            _, assigned = polish_partition(z, best[k][1])
             inertia = float(assigned.agg(F.sum("_d2")).first()[0] or 0.0)
         rows.append((int(k), inertia))
     return spark.createDataFrame(rows, "k int, inertia double")

@@ -144,3 +144,21 @@ def test_one_pass_adds_up_the_clusters_of_all_runs(spark):
         for j in range(len(c)):
             mine = d.argmin(1) == j
             assert np.allclose(got[run, j], [mine.sum(), d[mine, j].sum(), *x[mine].sum(0)])
+
+
+def test_kmeans_steps_weigh_each_distinct_vector_once(spark):
+    z = z_table(spark, n=60, dup=40)
+    points = segment._weighted_points(z)
+    assert points.count() == 61
+    assert points.where("weight = 40").count() == 1
+    centres = {0: np.zeros((1, 4)), 1: np.array([[0.0] * 4, [3.0] * 4])}
+    for all_rows, distinct in zip(segment._lloyd_sums(z, centres), segment._lloyd_sums(points, centres), strict=True):
+        assert np.allclose(list(all_rows.values()), list(distinct.values()))
+
+
+def test_elbow_counts_every_airline_of_a_shared_vector(spark):
+    z = spark.createDataFrame([(f"a{i}", v, 0.0, 0.0, 0.0) for i, v in enumerate([0.0] * 8 + [1.0] * 2 + [9.0])],
+                              "airline_name string, " + ", ".join(f"{c} double" for c in Z))
+    curve = {r.k: r.inertia for r in segment.elbow_curve(z, ks=range(1, 4)).collect()}
+    assert math.isclose(curve[2], 8 * 0.2**2 + 2 * 0.8**2)
+    assert curve[3] == 0.0
