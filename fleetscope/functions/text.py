@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 WHITESPACE_RUN = r"(?U)\s+"
 EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
 
+# Printable ASCII words with one space between them.
+TIDY_TEXT = r"^[!-~]++(?: [!-~]++)*+\z"
+
 # Text left behind when a missing value was turned into a string upstream.
 MISSING_TEXT_TOKENS = ("nan", "NaN", "None")
 
@@ -46,15 +49,31 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(c != "", c)
 
 
+def is_tidy(c: Column | str) -> Column:
+    """True for plain ASCII text whose only white space is single spaces between words.
+
+    Most text is of this kind, and to see that takes far less time than to replace Unicode white space.
+    """
+    return _col(c).rlike(TIDY_TEXT)
+
+
+def strip_column(name: str) -> Column:
+    """``strip_ws`` of a stored column, which leaves tidy text as it is."""
+    return F.when(is_tidy(name), F.col(name)).otherwise(strip_ws(name))
+
+
 def clean_text(c: Column | str, missing_tokens: tuple[str, ...] = MISSING_TEXT_TOKENS) -> Column:
     """Collapse white space, trim, and turn empty or missing-marker text into null.
 
     Case is kept, so only the exact spellings in ``missing_tokens`` are blanked.
-    The tidied text stands once in the expression: filters on it are pushed down
-    to the scan, and there each further mention would be worked out again.
+    Text that is tidy already is kept without a search for Unicode white space. For
+    other text the tidied text stands once in the expression: filters on it are pushed
+    down to the scan, and there each further mention would be worked out again.
     """
-    tidy = F.array(collapse_ws(_col(c).cast("string")))
-    return F.get(F.filter(tidy, lambda x: ~x.isin("", *missing_tokens)), F.lit(0))
+    c = _col(c).cast("string")
+    missing = ("", *missing_tokens)
+    tidied = F.get(F.filter(F.array(collapse_ws(c)), lambda x: ~x.isin(*missing)), F.lit(0))
+    return F.when(is_tidy(c), F.when(~c.isin(*missing), c)).otherwise(tidied)
 
 
 def is_blank(c: Column | str) -> Column:

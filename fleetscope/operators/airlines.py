@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.numeric import clip, safe_double
-from fleetscope.functions.text import strip_ws
+from fleetscope.functions.text import strip_column
 from fleetscope.operators.clean import require_columns
 from fleetscope.operators.ranking import global_rank, with_rank
 
@@ -27,7 +27,7 @@ FEATURE_COLUMNS = (
 def feature_eligible(enriched: DataFrame) -> DataFrame:
     """Trim names and geography; keep rows with a year and a non-blank country and region."""
     require_columns(enriched, ["airline_name", "country", "region", "entry_year"], "airline features input")
-    df = enriched.withColumns({c: strip_ws(c) for c in ("airline_name", "country", "region")})
+    df = enriched.withColumns({c: strip_column(c) for c in ("airline_name", "country", "region")})
     return df.where(
         F.col("entry_year").isNotNull()
         & F.col("country").isNotNull() & (F.col("country") != "")

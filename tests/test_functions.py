@@ -121,3 +121,19 @@ def test_filters_on_cleaned_text_tidy_it_once(spark):
     plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace") <= 2  # once in the filter and once in the result
     assert [r.v for r in cleaned.collect()] == ["a"]
+
+
+def test_clean_text_tidies_every_kind_of_white_space(spark):
+    raw = ["a b", "a b\n", "a\u00a0b", "\u2003a", "a\x0bb", "a\x85b", "Aérea  Sur", "Aérea Sur", "a\x1fb", "NaN ", "\u00a0"]
+    want = ["a b", "a b", "a b", "a", "a b", "a b", "Aérea Sur", "Aérea Sur", "a\x1fb", None, None]
+    assert col_values(spark, raw, text.clean_text) == want
+
+
+def test_stripping_a_column_keeps_inner_spaces(spark):
+    got = col_values(spark, ["a  b", " a  b\u00a0", "a b", "", None], lambda c: text.strip_column("v"))
+    assert got == ["a  b", "a  b", "a b", "", None]
+
+
+def test_tidy_text_is_kept_without_a_search_for_white_space(spark):
+    rows = spark.createDataFrame([("a b",), (" a",), ("a\n",), ("",)], "v string")
+    assert [r.t for r in rows.select(text.is_tidy("v").alias("t")).collect()] == [True, False, False, False]
