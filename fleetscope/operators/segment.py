@@ -172,16 +172,21 @@ def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _weighted_points(z: DataFrame) -> DataFrame:
     """Every distinct vector with its number of airlines, dealt over all cores.
 
-    Airlines with equal vectors always share a cluster, so K-means steps need no more.
+    Airlines with equal vectors always share a cluster, so Lloyd steps need no more.
     """
     points = z.groupBy(*ZCOLS).agg(F.count("*").cast("double").alias("weight"))
-    return _checkpointed(points.repartition(z.sparkSession.sparkContext.defaultParallelism, *ZCOLS))
+    return _dealt(points, *ZCOLS)
 
 
-def _seed_picks(points: DataFrame, centres: dict[int, np.ndarray], step: int, seed: int) -> dict[int, list[float]]:
+def _dealt(df: DataFrame, *key: str) -> DataFrame:
+    """``df`` stored in as many parts as there are cores, for steps that go over it many times."""
+    return _checkpointed(df.repartition(df.sparkSession.sparkContext.defaultParallelism, *key))
+
+
+def _seed_picks(z: DataFrame, centres: dict[int, np.ndarray], step: int, seed: int) -> dict[int, list[float]]:
     """The next k-means++ centre of every run: a seeded race that an airline wins in proportion to its squared distance."""
     runs = sorted(centres)
-    draws = F.transform(F.array(*[F.lit(r) for r in runs]), lambda r: _uniform(seed, r, F.lit(step), *ZCOLS))
+    draws = F.transform(F.array(*[F.lit(r) for r in runs]), lambda r: _uniform(seed, r, F.lit(step), F.col("airline_name")))
 
     def winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = {}
@@ -189,16 +194,16 @@ def _seed_picks(points: DataFrame, centres: dict[int, np.ndarray], step: int, se
             x = np.column_stack([batch[c].to_numpy() for c in ZCOLS])
             drawn = batch["draws"].flatten().to_numpy().reshape(len(x), len(runs)) if len(x) else np.zeros((0, len(runs)))
             for i, r in enumerate(runs):
-                share = batch["weight"].to_numpy()
+                time = drawn[:, i]
                 if len(centres[r]):
-                    share = share * _distances(x, centres[r]).min(1)
-                time = np.where(share > 0, -np.log(drawn[:, i]) / np.where(share > 0, share, 1), np.inf)
+                    d2 = _distances(x, centres[r]).min(1)
+                    time = np.where(d2 > 0, -np.log(time) / np.where(d2 > 0, d2, 1), np.inf)
                 if len(x) and time.min() < best.get(r, (np.inf,))[0]:
                     best[r] = (float(time.min()), x[time.argmin()].tolist())
         yield pa.RecordBatch.from_pydict({"run": pa.array(best, pa.int32()), "time": pa.array([t for t, _ in best.values()], pa.float64()),
                                           "point": pa.array([p for _, p in best.values()], pa.list_(pa.float64()))})
 
-    found = points.select(*ZCOLS, "weight", draws.alias("draws")).mapInArrow(winners, "run int, time double, point array<double>")
+    found = z.select(*ZCOLS, draws.alias("draws")).mapInArrow(winners, "run int, time double, point array<double>")
     return {r["run"]: list(r["point"]) for r in found.groupBy("run").agg(F.min_by("point", "time").alias("point")).collect()}
 
 
@@ -229,14 +234,14 @@ def _lloyd_sums(points: DataFrame, centres: dict[int, np.ndarray]) -> list[dict]
     return [dict(zip(names, (r, j, *t))) for r, total in sums.items() for j, t in enumerate(total.tolist()) if t[0]]
 
 
-def kmeans_multi(points: DataFrame, ks: list[int], starts: int = 10, seed: int = 42,
+def kmeans_multi(z: DataFrame, points: DataFrame, ks: list[int], starts: int = 10, seed: int = 42,
                  tol: float = 1e-3, initial: dict[int, np.ndarray] | None = None) -> dict[int, tuple[float, np.ndarray]]:
     """Best-of-``starts`` K-means for every k in ``ks``, all fits advancing together.
 
-    ``points`` are the distinct vectors with their ``weight``. Every (k, start)
-    pair is a "run". Each k-means++ seeding step and each Lloyd step is one pass
-    over the points in which every task serves all runs and hands on only sums
-    per cluster. Returns, per k, the lowest
+    Every (k, start) pair is a "run". Each k-means++ seeding step is one pass
+    over the airlines ``z``, each Lloyd step one over ``points``, their distinct
+    vectors with a ``weight``. In both every task serves all runs, and of a Lloyd
+    step it hands on only sums per cluster. Returns, per k, the lowest
     within-cluster sum of squares and its centres.
 
     A run stops once no centre moves by more than ``tol``; with ``tol=0`` it
@@ -257,7 +262,7 @@ def kmeans_multi(points: DataFrame, ks: list[int], starts: int = 10, seed: int =
         centres = {r: np.zeros((0, len(ZCOLS))) for r in k_of}
         for step in range(max(ks)):
             active = {r: c for r, c in centres.items() if k_of[r] > step}
-            got = _seed_picks(points, active, step, seed)
+            got = _seed_picks(z, active, step, seed)
             for r, c in active.items():
                 centres[r] = np.vstack([c, got[r] if r in got else c[0]])
     # Lloyd steps for all unconverged runs at once.
@@ -291,15 +296,15 @@ def _order_centres(centres: np.ndarray) -> np.ndarray:
 
 def kmeans_clusters(z: DataFrame, k: int = 4, starts: int = 10, seed: int = 42) -> tuple[DataFrame, np.ndarray]:
     """Airline -> cluster for the best of ``starts`` K-means fits, polished to a stable partition."""
-    z = _checkpointed(z)
+    z = _dealt(z, "airline_name")
     distinct = z.select(*ZCOLS).distinct().limit(k).count()
     kk = max(1, min(k, distinct))
     if kk == 1:
         centres = np.array([[r[c] for c in ZCOLS] for r in z.agg(*[F.avg(c).alias(c) for c in ZCOLS]).collect()])
     else:
         points = _weighted_points(z)
-        _, centres = kmeans_multi(points, [kk], starts, seed)[kk]
-        _, centres = kmeans_multi(points, [], initial={kk: centres}, tol=0.0)[kk]
+        _, centres = kmeans_multi(z, points, [kk], starts, seed)[kk]
+        _, centres = kmeans_multi(z, points, [], initial={kk: centres}, tol=0.0)[kk]
     centres, _ = polish_partition(z, centres)
     centres = _order_centres(centres)
     return _assign(z, centres).drop("_d2"), centres
@@ -307,7 +312,7 @@ def kmeans_clusters(z: DataFrame, k: int = 4, starts: int = 10, seed: int = 42)
 
 def elbow_curve(z: DataFrame, ks=range(1, 10), starts: int = 10, seed: int = 42) -> DataFrame:
     """Within-cluster sum of squares for each k; k = 1 is n times the number of non-constant features."""
-    z = _checkpointed(z)
+    z = _dealt(z, "airline_name")
     spark = z.sparkSession
     stats = z.agg(F.count("*").alias("n"), *[F.max(F.abs(c)).alias(c) for c in ZCOLS]).first()
     n = int(stats["n"])
@@ -318,9 +323,9 @@ def elbow_curve(z: DataFrame, ks=range(1, 10), starts: int = 10, seed: int = 42)
     best = {}
     if fitted:
         points = _weighted_points(z)
-        best = kmeans_multi(points, fitted, starts, seed)
+        best = kmeans_multi(z, points, fitted, starts, seed)
         # Refine every k's winner to a fixed point in one set of passes; one more shows which are stable.
-        best = kmeans_multi(points, [], initial={k: c for k, (_, c) in best.items()}, tol=0.0)
+        best = kmeans_multi(z, points, [], initial={k: c for k, (_, c) in best.items()}, tol=0.0)
         sums = _lloyd_sums(points, {k: c for k, (_, c) in best.items()})
         for k, (_, centres) in best.items():
             mine = [row for row in sums if row["run"] == k]
